@@ -7,6 +7,7 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 import tempfile
@@ -56,6 +57,8 @@ def duck(base_dir):
 
 
 def _norm(v, digits: int):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
