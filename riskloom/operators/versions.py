@@ -81,3 +81,27 @@ def compact_log(
     append to the stored, already compacted table.
     """
     return latest_per_key(log, keys, order)
+
+
+def combine_single_rows(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side.
+
+    Each frame is widened with nulls for the others' columns, the frames are
+    stacked, and one ``max`` per column collapses them to a single row. This
+    keeps separate global aggregates in one result without a join.
+    """
+    columns: list[str] = []
+    types = {}
+    for f in frames:
+        for field in f.schema.fields:
+            if field.name not in types:
+                columns.append(field.name)
+                types[field.name] = field.dataType
+    widened = [
+        f.select(*[(F.col(c) if c in f.columns else F.lit(None).cast(types[c])).alias(c) for c in columns])
+        for f in frames
+    ]
+    stacked = widened[0]
+    for w in widened[1:]:
+        stacked = stacked.unionByName(w)
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])

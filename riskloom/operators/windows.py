@@ -42,9 +42,7 @@ def sessions(
     """
     w = ordered(keys, [ts, *tiebreak])
     prev = F.lag(ts).over(w)
-    opens = prev.isNull() | (
-        F.unix_micros(F.col(ts)) - F.unix_micros(prev) > F.lit(gap_seconds * 1_000_000)
-    )
+    opens = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col(ts)) > F.lit(gap_seconds * 1_000_000))
     flagged = df.withColumn("_opens", opens)
     start = F.max(F.when(F.col("_opens"), F.col(ts))).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
