@@ -30,19 +30,23 @@ def sessions(
     keys: Sequence[str],
     ts: str,
     tiebreak: Sequence[str],
-    gap_seconds: int,
+    gap_seconds: float,
     name: str = "session",
+    split_at_gap: bool = False,
 ) -> DataFrame:
     """Number activity sessions per key: a new session starts after a gap.
 
     A row opens a session when the time since the previous row of the same
-    key exceeds ``gap_seconds`` (or it is the first row). Session ids are
+    key exceeds ``gap_seconds`` (or equals it, with ``split_at_gap``), or it
+    is the key's first row. Session ids are
     the timestamp of the opening row, so they are stable under re-runs and
     partitioning.
     """
     w = ordered(keys, [ts, *tiebreak])
     prev = F.lag(ts).over(w)
-    opens = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col(ts)) > F.lit(gap_seconds * 1_000_000))
+    gap = F.timestamp_diff("MICROSECOND", prev, F.col(ts))
+    limit = F.lit(int(round(gap_seconds * 1_000_000)))
+    opens = prev.isNull() | ((gap >= limit) if split_at_gap else (gap > limit))
     flagged = df.withColumn("_opens", opens)
     start = F.max(F.when(F.col("_opens"), F.col(ts))).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

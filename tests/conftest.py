@@ -93,7 +93,7 @@ def _close(a, b, tol):
     return a == b
 
 
-def assert_same_rows(actual, expected, key_len: int, digits: int = 6, tol: float = 1e-6):
+def assert_same_rows(actual, expected, key_len: int, digits: int = 9, tol: float = 1e-6):
     """Compare two row lists as sets keyed by their first ``key_len`` fields."""
     a = sorted((tuple(_norm(x, digits) for x in r) for r in actual), key=repr)
     e = sorted((tuple(_norm(x, digits) for x in r) for r in expected), key=repr)
@@ -107,5 +107,5 @@ def assert_same_rows(actual, expected, key_len: int, digits: int = 6, tol: float
     assert not mismatches, f"{len(mismatches)} mismatches, first: {mismatches[:3]}"
 
 
-def check_against_sql(spark_df, con, sql, columns, key_len, digits=6, tol=1e-6):
+def check_against_sql(spark_df, con, sql, columns, key_len, digits=9, tol=1e-6):
     assert_same_rows(rows_of_spark(spark_df, columns), rows_of_duck(con, sql, columns), key_len, digits, tol)
