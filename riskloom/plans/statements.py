@@ -59,13 +59,12 @@ STATEMENT_CURRENT_VERSION_SQL = (
 )
 
 
-def statement_ratios(current: DataFrame) -> DataFrame:
+def statement_ratios(current: DataFrame, keys: tuple[str, ...] = ("company_id", "report_date")) -> DataFrame:
     """Eight guarded ratios; 0 when the denominator is not positive or null."""
     c = F.col
     equity = c("total_assets") - c("total_liabilities")
     return current.select(
-        "company_id",
-        "report_date",
+        *keys,
         guarded_ratio(c("net_income"), c("total_assets")).alias("roa"),
         guarded_ratio(c("net_income"), equity).alias("roe"),
         guarded_ratio(c("current_assets"), c("current_liabilities")).alias("current_ratio"),
