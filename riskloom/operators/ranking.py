@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import shared_dir
+
 DEFAULT_BUCKETS = 512
 
 
@@ -45,6 +47,10 @@ def value_cumulative(
         .groupBy(*by, value)
         .agg(*[F.sum(c).alias(c) for c in sum_columns])
     )
+    # The distinct values feed both the boundary job and the running sums;
+    # a reliable checkpoint in the shared folder computes them once.
+    shared_dir(df.sparkSession)
+    distinct = distinct.checkpoint(eager=True)
     qs = [i / buckets for i in range(1, buckets)]
     # One row of at most `buckets` boundaries comes to the driver.
     row = distinct.agg(F.percentile_approx(value, qs, 10000).alias("b")).first()

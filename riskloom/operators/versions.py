@@ -25,16 +25,26 @@ def latest_per_key(
     keys: Sequence[str],
     order: Sequence[str | Column],
     columns: Sequence[str] | None = None,
+    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: the whole row with the greatest ``order``.
 
     ``order`` is compared left to right (a struct), nulls lowest. Rows that
     tie on the full order must be identical (copies), which the callers'
     tables promise; any of them is then the same row.
+
+    ``cluster_by`` (a prefix of the keys) hash-partitions the rows on those
+    columns first. The aggregate then needs no exchange of its own, and a
+    following window or join on the same columns reuses the partitioning:
+    one shuffle instead of two. Use it when each cluster is bounded (e.g. a
+    company's daily bars) and copies are few; without it the aggregate
+    combines map-side, which is what a hot key needs.
     """
     keep = [c for c in (columns or df.columns) if c not in keys]
     row = F.struct(*[F.col(c) for c in keep])
     winner = F.max_by(row, _order_struct(order)).alias("_row")
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     out = df.groupBy(*keys).agg(winner)
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in keep])
 
@@ -72,6 +82,7 @@ def compact_log(
     log: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
+    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Compact an append log: one row per key, the latest write winning.
 
@@ -80,7 +91,7 @@ def compact_log(
     of a key is the maximum of a total order, so it can be applied after every
     append to the stored, already compacted table.
     """
-    return latest_per_key(log, keys, order)
+    return latest_per_key(log, keys, order, cluster_by=cluster_by)
 
 
 def combine_single_rows(*frames: DataFrame) -> DataFrame:

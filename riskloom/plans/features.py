@@ -24,11 +24,17 @@ STORE_COLUMNS = ["company_id", "feature_name", "feature_ts", "feature_value", "s
 REQUIRED_FEATURES = ("financial_inventory_turnover", "network_supplier_concentration")
 
 
-def compact_features(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per (company, feature, timestamp): the latest write wins."""
+def compact_features(
+    log: DataFrame, columns: list[str] | None = None, cluster_by: list[str] | None = None
+) -> DataFrame:
+    """One row per (company, feature, timestamp): the latest write wins.
+
+    ``cluster_by=["company_id", "feature_name"]`` lets a following
+    per-series window reuse the compaction's partitioning.
+    """
     cols = columns or STORE_COLUMNS
     need = list(dict.fromkeys([*KEY, *cols, "written_at", "feature_value"]))
-    return compact_log(log.select(*need), KEY, WRITE_ORDER).select(*cols)
+    return compact_log(log.select(*need), KEY, WRITE_ORDER, cluster_by=cluster_by).select(*cols)
 
 
 def append_and_compact(store: DataFrame, appended: DataFrame) -> DataFrame:
@@ -243,7 +249,8 @@ def outliers(compacted: DataFrame, history: int = 30, min_history: int = 10, z_t
 def feature_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistical outliers per company and feature against the trailing 30 values."""
     compacted = compact_features(
-        read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"]
+        read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"],
+        cluster_by=["company_id", "feature_name"],
     )
     return outliers(compacted)
 
@@ -280,7 +287,8 @@ def trend_breaks(compacted: DataFrame, window: int = 7, threshold: float = 0.4)
 def feature_trend_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trend breaks: values far from the mean of their previous seven values."""
     compacted = compact_features(
-        read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"]
+        read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"],
+        cluster_by=["company_id", "feature_name"],
     )
     return trend_breaks(compacted)
 

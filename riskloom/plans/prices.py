@@ -31,9 +31,14 @@ BY_DATE = ["trade_date"]
 
 
 def current_bars(prices: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One bar per (company_id, trade_date), the latest ingest winning."""
+    """One bar per (company_id, trade_date), the latest ingest winning.
+
+    Bars are clustered by company (a company has one bar per trading day,
+    plus a few copies), so the per-company windows that follow reuse the
+    same partitioning.
+    """
     cols = columns or BAR_COLUMNS
-    return compact_log(prices.select(*cols), ["company_id", "trade_date"], ["ingested_at"])
+    return compact_log(prices.select(*cols), ["company_id", "trade_date"], ["ingested_at"], cluster_by=["company_id"])
 
 
 def merge_price_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:

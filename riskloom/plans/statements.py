@@ -24,8 +24,12 @@ STATEMENT_COLUMNS = [
 
 
 def current_statements(statements: DataFrame) -> DataFrame:
-    """The winning row per (company_id, report_date), taken whole."""
-    return latest_per_key(statements, KEY, VERSION_ORDER)
+    """The winning row per (company_id, report_date), taken whole.
+
+    Clustered by company: a company files a bounded number of quarters, and
+    the per-company windows that follow reuse the partitioning.
+    """
+    return latest_per_key(statements, KEY, VERSION_ORDER, cluster_by=["company_id"])
 
 
 def merged_statements(statements: DataFrame) -> DataFrame:
