@@ -36,3 +36,25 @@ def safe_number(text: Column, default: float | None = None) -> Column:
     """Parse a trimmed string as a double; ``default`` when it does not parse."""
     parsed = F.trim(text).try_cast("double")
     return parsed if default is None else F.coalesce(parsed, F.lit(default))
+
+
+def epsilon_ratio(num: Column, den: Column, eps: float = 1e-8) -> Column:
+    """num / (den + eps): the pipeline form that never divides by zero."""
+    return num / (den + F.lit(eps))
+
+
+def herfindahl(share: Column, default: float | None = None) -> Column:
+    """Herfindahl concentration aggregate: sum of squared shares.
+
+    ``default`` replaces a null share (for example 0.1 for an unknown spend
+    percentage). Use inside ``groupBy(...).agg``.
+    """
+    s = share if default is None else F.coalesce(share, F.lit(default))
+    return F.sum(s * s)
+
+
+def parse_symbol_list(text: Column, max_length: int = 10) -> Column:
+    """A comma-separated ticker list as an array: trimmed, upper case,
+    blanks and entries longer than ``max_length`` dropped."""
+    parts = F.transform(F.split(text, ","), lambda s: F.upper(F.trim(s)))
+    return F.filter(parts, lambda s: (s != "") & (F.length(s) <= max_length))

@@ -52,3 +52,15 @@ def sessions(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return flagged.withColumn(name, start).drop("_opens")
+
+
+def rolling_features(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Rolling mean over 3 and 7 rows and rolling std over 3 rows (0 for a single row) per column."""
+    w3 = trailing(keys, order, 3)
+    w7 = trailing(keys, order, 7)
+    out = {}
+    for c in columns:
+        out[f"{c}_rolling_mean_3"] = F.avg(c).over(w3)
+        out[f"{c}_rolling_mean_7"] = F.avg(c).over(w7)
+        out[f"{c}_rolling_std_3"] = F.coalesce(F.stddev_samp(c).over(w3), F.lit(0.0))
+    return df.withColumns(out)

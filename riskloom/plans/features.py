@@ -429,3 +429,44 @@ SELECT company_id, day, n_features,
   CASE WHEN n_features = 0 THEN 'empty_features' WHEN a = 0 OR b = 0 THEN 'missing_required' END AS reason
 FROM v
 """
+
+
+# Feature families by name prefix, with a description of each.
+FEATURE_FAMILIES = (
+    ("financial_", "financial", "Ratios from filed financial statements"),
+    ("network_", "network", "Supplier network structure and risk"),
+    ("ts_", "time_series", "Price and volume indicators"),
+    ("nlp_", "text", "News and filing text signals"),
+    ("news_", "text", "News article scores"),
+    ("sec_", "text", "Regulatory filing text features"),
+    ("rt_", "real_time", "Features derived from live message streams"),
+    ("batch_", "batch", "Features of the periodic all-company batch job"),
+)
+
+
+def feature_category(name: Column) -> Column:
+    """The family of a feature name by its prefix; 'other' when none matches."""
+    out = F.lit("other")
+    for prefix, family, _ in reversed(FEATURE_FAMILIES):
+        out = F.when(name.startswith(prefix), F.lit(family)).otherwise(out)
+    return out
+
+
+def feature_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature name in the store with its family, description, rows and time span."""
+    log = read_table(spark, base_dir, "feature_log", ["feature_name", "feature_ts"])
+    names = log.groupBy("feature_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("feature_ts").alias("first_ts"), F.max("feature_ts").alias("last_ts")
+    )
+    described = spark.createDataFrame([(f, d) for _, f, d in FEATURE_FAMILIES], "category string, description string").dropDuplicates(["category"])
+    return names.withColumn("category", feature_category(F.col("feature_name"))).join(
+        F.broadcast(described), "category", "left"  # a fixed list of families
+    )
+
+
+def feature_history(spark: SparkSession, base_dir: str, company_id: str, feature_name: str) -> DataFrame:
+    """One feature's compacted series for one company, oldest first."""
+    log = read_table(spark, base_dir, "feature_log").where(
+        (F.col("company_id") == company_id) & (F.col("feature_name") == feature_name)
+    )
+    return compact_features(log).orderBy("feature_ts")

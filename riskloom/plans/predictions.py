@@ -398,3 +398,35 @@ def risk_factor_top_list(spark: SparkSession, base_dir: str, min_importance: flo
     ).withColumn("impact", F.col("importance") * F.col("value")).where(F.col("importance") > min_importance)
     rank = F.row_number().over(Window.partitionBy("prediction_id").orderBy(F.col("impact").desc(), "factor"))
     return scored.withColumn("rank", rank)
+
+
+def filter_predictions(
+    preds: DataFrame,
+    company_id: str | None = None,
+    min_score: float | None = None,
+    max_score: float | None = None,
+    sentiment: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """The client-side prediction filters as one pushed-down where chain.
+
+    ``sentiment`` is 'positive' (sentiment risk below 0.4), 'negative'
+    (above 0.6) or 'neutral' (in between).
+    """
+    out = preds
+    if company_id:
+        out = out.where(F.col("company_id") == company_id)
+    if min_score is not None:
+        out = out.where(F.col("risk_score") >= min_score)
+    if max_score is not None:
+        out = out.where(F.col("risk_score") <= max_score)
+    if start:
+        out = out.where(F.col("prediction_ts") >= ts_lit(start))
+    if end:
+        out = out.where(F.col("prediction_ts") <= ts_lit(end))
+    if sentiment:
+        s = F.col("sentiment_risk")
+        cond = {"positive": s < 0.4, "negative": s > 0.6, "neutral": (s >= 0.4) & (s <= 0.6)}[sentiment]
+        out = out.where(cond)
+    return out

@@ -321,3 +321,28 @@ SELECT call_id, company_id, call_date, (guidance_eps_low + guidance_eps_high) /
   CASE WHEN (guidance_revenue_low + guidance_revenue_high) / 2 <> 0 THEN (actual_revenue - (guidance_revenue_low + guidance_revenue_high) / 2) / abs((guidance_revenue_low + guidance_revenue_high) / 2) END AS revenue_surprise
 FROM earnings_calls
 """
+
+
+UPDATABLE_AMOUNTS = ("revenue", "stock_price", "market_cap")
+
+
+def merge_financial_updates(stored: DataFrame, updates: DataFrame, columns=UPDATABLE_AMOUNTS) -> DataFrame:
+    """Apply vendor updates on (company_id, filing_date, filing_type).
+
+    Rows with a matching key get only ``columns`` replaced, and only where
+    the update has a value; other columns keep the stored values. Updates
+    without a stored row are inserted. A full outer join on the key, so
+    both sides are shuffled once on the key.
+    """
+    key = ["company_id", "filing_date", "filing_type"]
+    new = updates.select(*key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_has_new"))
+    joined = stored.join(new, key, "full_outer")
+    out = []
+    for c in stored.columns:
+        if c in key:
+            out.append(F.col(c))
+        elif c in columns:
+            out.append(F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out)

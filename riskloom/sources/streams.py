@@ -127,3 +127,19 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+FILINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("accession_no", T.StringType(), False),
+        T.StructField("company_id", T.StringType(), False),
+        T.StructField("cik", T.StringType(), False),
+        T.StructField("form_type", T.StringType(), False),
+        T.StructField("filing_date", T.DateType(), False),
+        T.StructField("period_end_date", T.DateType(), True),
+        T.StructField("url", T.StringType(), False),
+        T.StructField("content", T.StringType(), True),
+        T.StructField("fetched_at", T.TimestampNTZType(), False),
+    ]
+)
+SCHEMAS["filings"] = FILINGS_SCHEMA

@@ -68,37 +68,86 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, Da
     return {n: read_table(spark, base_dir, n) for n in names}
 
 
-def companies_in_range(
+def companies_created_between(
     spark: SparkSession,
     base_dir: str,
     start: str = "2000-01-01",
     end: str = "2024-06-30",
 ) -> DataFrame:
-    """Companies created between two dates (inclusive), ordered by ticker.
+    """Companies created between two dates (inclusive), in no particular order.
 
-    Name and sector are trimmed of surrounding blanks; the range filter is
-    on the creation timestamp so that it reaches the Parquet scan.
+    Name and sector are trimmed of surrounding blanks. The range is applied
+    to the creation timestamp itself (from the start day's midnight to
+    before the day after the end), so it reaches the Parquet scan.
     """
     companies = read_table(spark, base_dir, "company_info")
-    created_day = F.to_date("created_at")
-    return (
-        companies.where(created_day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        .select(
-            "company_id",
-            F.trim("name").alias("name"),
-            F.trim("sector").alias("sector"),
-            "industry",
-            "market_cap",
-            "active",
-            "created_at",
-        )
-        .orderBy("company_id")
+    lo = F.lit(start).cast("date").cast("timestamp_ntz")
+    hi = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
+    return companies.where((F.col("created_at") >= lo) & (F.col("created_at") < hi)).select(
+        "company_id",
+        F.trim("name").alias("name"),
+        F.trim("sector").alias("sector"),
+        "industry",
+        "market_cap",
+        "active",
+        "created_at",
     )
 
 
+def companies_in_range(
+    spark: SparkSession,
+    base_dir: str,
+    start: str = "2000-01-01",
+    end: str = "2024-06-30",
+) -> DataFrame:
+    """Companies created between two dates (inclusive), ordered by ticker."""
+    return companies_created_between(spark, base_dir, start, end).orderBy("company_id")
+
+
 COMPANY_RANGE_SCAN_SQL = """
 SELECT company_id, trim(name) AS name, trim(sector) AS sector, industry, market_cap, active, created_at
 FROM company_info
 WHERE CAST(created_at AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2024-06-30'
 ORDER BY company_id
 """
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a relational table in parallel ranges of a numeric column.
+
+    Each of ``num_partitions`` tasks reads one slice of
+    ``partition_column`` between the bounds, so a large table is never
+    pulled through one connection. Needs the database's JDBC driver on the
+    classpath.
+    """
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
+
+
+def company_lookup(spark: SparkSession, base_dir: str, company_id: str) -> DataFrame:
+    """Attributes of one company (a pushed-down point filter)."""
+    return read_table(spark, base_dir, "company_info").where(F.col("company_id") == company_id)
+
+
+def monitored_companies(spark: SparkSession, base_dir: str, limit: int = 50, active_only: bool = True) -> DataFrame:
+    """The first ``limit`` distinct tickers in order, the set a monitoring job walks."""
+    companies = read_table(spark, base_dir, "company_info", ["company_id", "active"])
+    if active_only:
+        companies = companies.where(F.col("active"))
+    return companies.select("company_id").distinct().orderBy("company_id").limit(limit)

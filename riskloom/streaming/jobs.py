@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.versions import latest_per_key
+from riskloom.plans.text_features import process_new_filings
 from riskloom.sources.streams import read_sink, read_table_stream, run_available
 from riskloom.streaming import messages as msg
 from riskloom.streaming import state
@@ -321,3 +322,47 @@ SELECT company_id, feature_name, CAST(feature_ts AS DATE) AS day,
   arg_max_null(feature_value, (written_at, feature_ts)) AS value, max(written_at) AS written_at
 FROM feature_log WHERE starts_with(feature_name, 'rt_') GROUP BY ALL
 """
+
+
+def filing_ingest(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
+    """Incremental filing job as a stream: new filings in, features and processed ids out.
+
+    Every micro-batch keeps the latest fetch per accession, skips
+    accessions already in ``store``/processed (a left-anti join, not a
+    lookup per filing), appends the four text features per new filing to
+    ``store``/features and records the filings as processed. Re-running
+    over the same input adds nothing. Returns the feature table.
+    """
+    processed_path = f"{store}/processed"
+    features_path = f"{store}/features"
+    processed_schema = T.StructType(
+        [
+            T.StructField("accession_no", T.StringType()),
+            T.StructField("processor_version", T.StringType()),
+            T.StructField("success", T.BooleanType()),
+        ]
+    )
+    feature_schema = T.StructType(
+        [
+            T.StructField("accession_no", T.StringType()),
+            T.StructField("company_id", T.StringType()),
+            T.StructField("feature_name", T.StringType()),
+            T.StructField("value", T.DoubleType()),
+        ]
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        done = read_sink(spark, processed_path, processed_schema)
+        feats, records = process_new_filings(batch, done)
+        feats.write.mode("append").parquet(features_path)
+        records.write.mode("append").parquet(processed_path)
+
+    stream = read_table_stream(spark, base_dir, "filings").select("accession_no", "company_id", "fetched_at", "content")
+    query = (
+        stream.writeStream.option("checkpointLocation", f"{store}/checkpoint")
+        .trigger(availableNow=True)
+        .foreachBatch(each)
+        .start()
+    )
+    query.awaitTermination()
+    return read_sink(spark, features_path, feature_schema)
