@@ -79,7 +79,10 @@ def latest_at_or_before(
         .select(*keys, (F.col("_b") + step).alias("_next"), F.last("_r", ignorenulls=True).over(through).alias("_ff"))
     )
 
-    # 3. Merge each left row with the right rows of its own bucket.
+    # 3. Merge each left row with the right rows of its own bucket. Right rows
+    # from buckets no left row falls in only matter through step 2, so they
+    # are dropped first (a semi-join on the distinct left buckets).
+    r = r.join(lb.distinct(), [*keys, "_b"], "left_semi")
     left_kind, right_kind = (0, 1) if strict else (1, 0)
     lrows = left.select(
         "*",
