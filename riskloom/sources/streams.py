@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,8 +94,9 @@ def run_available(
 
     The sink is a Parquet folder under the shared folder; append mode writes
     it with the file sink (exactly once through the checkpoint), other modes
-    append each micro-batch's updated rows through ``foreachBatch`` with a
-    batch-id guard so that a replayed batch is not written twice.
+    write each micro-batch's updated rows through ``foreachBatch`` into a
+    folder named by the batch id, once, so a replayed batch is not written
+    twice.
     Passing the same ``checkpoint`` and ``sink`` resumes a stopped query.
     """
     base = job_dir(spark, name)
@@ -104,7 +106,7 @@ def run_available(
     if output_mode == "append" and batch_writer is None:
         query = writer.outputMode("append").format("parquet").option("path", sink).start()
     else:
-        write = batch_writer or _append_batch
+        write = batch_writer or write_batch_once
 
         def each(batch: DataFrame, batch_id: int) -> None:
             write(batch, f"{sink}/b{batch_id:012d}")
@@ -114,9 +116,18 @@ def run_available(
     return sink
 
 
-def _append_batch(batch: DataFrame, path: str) -> None:
-    # One folder per batch id: a replayed batch overwrites its own folder.
-    batch.write.mode("overwrite").parquet(path)
+def write_batch_once(batch: DataFrame, path: str) -> None:
+    """Write one micro-batch to its own folder, once.
+
+    A batch replayed after a restart finds its folder already written and
+    is skipped, so the sink holds every batch exactly once and nothing is
+    ever overwritten.
+    """
+    try:
+        batch.write.mode("errorifexists").parquet(path)
+    except AnalysisException as err:
+        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+            raise
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

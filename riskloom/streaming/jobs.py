@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from riskloom.operators.versions import latest_per_key
 from riskloom.plans.text_features import process_new_filings
-from riskloom.sources.streams import read_sink, read_table_stream, run_available
+from riskloom.sources.streams import read_sink, read_table_stream, run_available, write_batch_once
 from riskloom.streaming import messages as msg
 from riskloom.streaming import state
 
@@ -53,7 +53,7 @@ def _run(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
 
 def _write_versioned(batch: DataFrame, path: str) -> None:
     batch_id = int(path.rsplit("/b", 1)[1])
-    batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(path)
+    write_batch_once(batch.withColumn("_batch", F.lit(batch_id)), path)
 
 
 def _run_updates(spark: SparkSession, stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -366,3 +366,8 @@ def filing_ingest(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_sink(spark, features_path, feature_schema)
+
+
+def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined messages per stream and reason, from one run of the reject job."""
+    return reject_counts(stream_message_rejects(spark, base_dir))
