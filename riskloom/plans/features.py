@@ -470,3 +470,13 @@ def feature_history(spark: SparkSession, base_dir: str, company_id: str, feature
         (F.col("company_id") == company_id) & (F.col("feature_name") == feature_name)
     )
     return compact_features(log).orderBy("feature_ts")
+
+
+def purge_expired(store: DataFrame, as_of: str) -> DataFrame:
+    """The store without rows whose time-to-live ran out before ``as_of``.
+
+    The result is written as the store's next version (a rewrite, as Parquet
+    has no row deletes); rows without a TTL and future rows are kept.
+    """
+    exp = expires_at(F.col("feature_ts"), F.col("ttl_seconds"))
+    return store.where(exp.isNull() | (exp >= ts_lit(as_of)))

@@ -82,3 +82,27 @@ def test_incremental_filing_stream_skips_processed(spark, base_dir):
     assert first == 4 * n_filings
     again = jobs.filing_ingest(spark, base_dir, store).count()
     assert again == first
+
+
+def test_purge_and_merges(spark, base_dir):
+    from riskloom.plans import text_features as tf
+
+    store = features.feature_log_compaction(spark, base_dir)
+    kept = features.purge_expired(store, "2024-06-29 12:00:00")
+    assert kept.where("ttl_seconds IS NOT NULL AND timestampadd(SECOND, ttl_seconds, feature_ts) < TIMESTAMP_NTZ'2024-06-29 12:00:00'").count() == 0
+    filings = read_table(spark, base_dir, "filings", tf.FILING_COLUMNS)
+    merged = tf.merge_filings(tf.latest_filings(filings), filings)
+    assert merged.count() == filings.select("accession_no").distinct().count()
+    news = read_table(spark, base_dir, "news_items")
+    rows, seen = tf.process_new_articles(news)
+    again, _ = tf.process_new_articles(news, seen)
+    assert rows.count() == 2 * news.count() and again.count() == 0
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from riskloom.sources.streams import write_batch_once
+
+    path = str(tmp_path / "b000000000001")
+    write_batch_once(spark.range(5), path)
+    write_batch_once(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 5

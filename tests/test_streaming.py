@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.sources.tables import read_table
 from riskloom.streaming import jobs, state
@@ -79,3 +80,32 @@ def test_stream_feature_ingest_shapes_rows(spark, base_dir):
     names = {r["feature_name"] for r in rows.select("feature_name").distinct().collect()}
     assert names <= set(msg.TTL_SECONDS)
     assert rows.where("ttl_seconds IS NULL OR feature_ts IS NULL").count() == 0
+
+
+def test_restart_from_checkpoint_adds_no_duplicates(spark, base_dir, tmp_path):
+    from riskloom.sources.streams import read_sink, run_available
+
+    def rejects():
+        return msg.rejects(msg.parse_messages(jobs.message_stream(spark, base_dir)))
+
+    checkpoint, sink = str(tmp_path / "checkpoint"), str(tmp_path / "sink")
+    run_available(spark, rejects(), "restart", checkpoint=checkpoint, sink=sink)
+    first = read_sink(spark, sink, rejects().schema).count()
+    run_available(spark, rejects(), "restart", checkpoint=checkpoint, sink=sink)
+    again = read_sink(spark, sink, rejects().schema)
+    assert again.count() == first
+    assert again.groupBy("message_id").count().where("count > 1").count() == 0
+
+
+def test_update_mode_restart_keeps_one_version_per_batch(spark, base_dir, tmp_path):
+    from riskloom.sources.streams import run_available
+
+    stream = jobs.message_stream(spark, base_dir)
+    counts = msg.throughput_by_minute(stream, F.window("wm", "1 minute").alias("w")).select(
+        "stream", F.col("w.start").cast("timestamp_ntz").alias("minute"), "messages"
+    )
+    checkpoint, sink = str(tmp_path / "ck"), str(tmp_path / "out")
+    run_available(spark, counts, "restart-update", "update", checkpoint, sink, jobs._write_versioned)
+    before = spark.read.option("recursiveFileLookup", "true").parquet(sink).count()
+    run_available(spark, counts, "restart-update", "update", checkpoint, sink, jobs._write_versioned)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(sink).count() == before
