@@ -63,23 +63,30 @@ def _tick_processor(kind: str, keep: int, gap_us: int, ttl: int):
         batch = pd.concat(list(pdfs), ignore_index=True)
         if batch.empty:
             return
-        batch = batch.sort_values(["event_time", "message_id"], kind="mergesort")
+        batch = batch.sort_values(["event_time", "message_id"], kind="mergesort").reset_index(drop=True)
         times = micros(batch["event_time"])
-        column = batch["price"] if kind == "variance" else batch["volume"]
-        out = []
-        for t, x in zip(times, column.to_numpy(dtype="float64")):
-            if last is not None and t - last > gap_us:
-                values = []
-            if kind == "variance":
-                values = (values + [x])[-keep:]
-                v = float(np.var(values)) if len(values) >= 2 else 0.0
-            else:
-                prev = values[-keep:]
-                m = float(np.mean(prev)) if prev else 0.0
-                v = x / m if prev and m != 0 else 1.0
-                values = (values + [x])[-keep:]
-            out.append(v)
-            last = int(t)
+        x = (batch["price"] if kind == "variance" else batch["volume"]).to_numpy(dtype="float64")
+        # Session of every tick: a gap above the limit starts a new one; id 0
+        # continues the session held in state, whose values are carried in.
+        opens = np.empty(len(times), dtype=bool)
+        opens[0] = last is None or times[0] - last > gap_us
+        opens[1:] = np.diff(times) > gap_us
+        carried = np.asarray([] if opens[0] else values, dtype="float64")
+        series = pd.Series(np.concatenate([carried, x]))
+        groups = np.concatenate([np.zeros(len(carried), dtype=np.int64), np.cumsum(opens)])
+        if kind == "variance":
+            rolling = series.groupby(groups).rolling(keep, min_periods=1)
+            var = rolling.var(ddof=0).reset_index(level=0, drop=True).sort_index().to_numpy()
+            n = rolling.count().reset_index(level=0, drop=True).sort_index().to_numpy()
+            out = np.where(n >= 2, var, 0.0)[len(carried):]
+        else:
+            previous = series.groupby(groups).shift(1)
+            mean = previous.groupby(groups).rolling(keep, min_periods=1).mean()
+            m = mean.reset_index(level=0, drop=True).sort_index().to_numpy()[len(carried):]
+            usable = ~np.isnan(m) & (m != 0)
+            out = np.where(usable, x / np.where(usable, m, 1.0), 1.0)
+        values = series.to_numpy()[groups == groups[-1]][-keep:]
+        last = int(times[-1])
         state.update(([float(v) for v in values], last))
         state.setTimeoutTimestamp(max(last // 1000 + gap_us // 1000, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame(

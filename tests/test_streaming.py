@@ -109,3 +109,52 @@ def test_update_mode_restart_keeps_one_version_per_batch(spark, base_dir, tmp_pa
     before = spark.read.option("recursiveFileLookup", "true").parquet(sink).count()
     run_available(spark, counts, "restart-update", "update", checkpoint, sink, jobs._write_versioned)
     assert spark.read.option("recursiveFileLookup", "true").parquet(sink).count() == before
+
+
+class _State:
+    """A stand-in for the streaming group state, for driving a processor directly."""
+
+    def __init__(self):
+        self.value = None
+        self.hasTimedOut = False
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def setTimeoutTimestamp(self, ms):
+        pass
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+
+@pytest.mark.parametrize("kind,keep,gap", [("variance", 20, 3600), ("surge", 9, 7200)])
+def test_tick_state_carries_across_batches(kind, keep, gap):
+    import numpy as np
+    import pandas as pd
+
+    # Made-up ticks for the test: bursts separated by long pauses, a zero volume.
+    rng = np.random.default_rng(1)
+    steps = rng.choice([30, 60, 600, 5000, 9000], size=120)
+    times = pd.to_datetime("2024-06-01") + pd.to_timedelta(np.cumsum(steps), unit="s")
+    values = rng.uniform(10, 20, size=120)
+    values[7] = 0.0
+    col = "price" if kind == "variance" else "volume"
+    ticks = pd.DataFrame({"message_id": [f"m{i:03d}" for i in range(120)], "company_id": "ABC", "event_time": times, col: values})
+    run = state._tick_processor(kind, keep, gap * 1_000_000, 3600)
+    whole = pd.concat(list(run(("ABC",), iter([ticks]), _State())))
+    st = _State()
+    parts = [pd.concat(list(run(("ABC",), iter([ticks.iloc[a:b]]), st))) for a, b in ((0, 37), (37, 38), (38, 120))]
+    split = pd.concat(parts)
+    assert np.allclose(whole["value"].to_numpy(), split["value"].to_numpy())
