@@ -156,3 +156,19 @@ def test_guidance_model_scores_held_out_calls(spark, base_dir):
     scored = modeling.guidance_miss_model(spark, base_dir).collect()
     assert scored and all(0.0 <= r["probability"] <= 1.0 for r in scored)
     assert all(r["label"] in (0, 1) for r in scored)
+
+
+def test_block_knn_equals_broadcast_knn(spark, base_dir):
+    from riskloom.plans.statements import current_statements
+    from riskloom.sources.tables import read_table
+
+    cur = current_statements(read_table(spark, base_dir, "statements")).select("company_id", "report_date", *STATEMENT_AMOUNTS)
+    keys = ["company_id", "report_date"]
+    broadcast = {(r["company_id"], r["report_date"]): r for r in modeling.knn_fill(cur, STATEMENT_AMOUNTS, 5, keys).collect()}
+    blocks = {(r["company_id"], r["report_date"]): r for r in modeling.knn_fill(
+        cur, STATEMENT_AMOUNTS, 5, keys, max_donor_bytes=0, block_rows=17).collect()}
+    assert broadcast.keys() == blocks.keys()
+    for key, a in broadcast.items():
+        b = blocks[key]
+        assert sorted(a["imputed_columns"]) == sorted(b["imputed_columns"])
+        assert [a[c] for c in STATEMENT_AMOUNTS] == pytest.approx([b[c] for c in STATEMENT_AMOUNTS])
