@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom.operators.ranking import value_cumulative
+
 
 def ordered(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
@@ -64,3 +66,48 @@ def rolling_features(df: DataFrame, keys: Sequence[str], order: Sequence[str], c
         out[f"{c}_rolling_mean_7"] = F.avg(c).over(w7)
         out[f"{c}_rolling_std_3"] = F.coalesce(F.stddev_samp(c).over(w3), F.lit(0.0))
     return df.withColumns(out)
+
+
+def positions(df: DataFrame, keys: Sequence[str], order_value: str, name: str = "_pos") -> DataFrame:
+    """Exact 1-based position of each row within its key, by a column unique per key.
+
+    Uses the range-bucketed running counts of ``ranking.value_cumulative``,
+    so a key with a very long series is still split over many tasks.
+    """
+    counted = df.select(*keys, order_value, F.lit(1).alias("_one"))
+    cum = value_cumulative(counted, order_value, ["_one"], by=keys)
+    return df.join(cum.select(*keys, order_value, F.col("cum__one").alias(name)), [*keys, order_value])
+
+
+def trailing_by_blocks(
+    df: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    history: int,
+    block_rows: int = 100_000,
+) -> DataFrame:
+    """Count, mean and sample std of the previous ``history`` values of each row.
+
+    Rows are cut into blocks of ``block_rows`` consecutive positions per key;
+    every row is also copied, as lead-in, into the later blocks whose first
+    position lies within ``history`` after it, so each window partition holds
+    at most ``block_rows + history`` rows however long the series is. Adds
+    ``n``, ``mean`` and ``std``.
+    """
+    pos = F.col(position)
+    block = F.floor((pos - 1) / block_rows)
+    reach = F.floor((pos - 1 + history) / block_rows)
+    native = df.withColumn("_blk", block).withColumn("_lead_in", F.lit(False))
+    lead_in = df.where(reach > block).select(
+        *df.columns, F.explode(F.sequence(block + 1, reach)).alias("_blk"), F.lit(True).alias("_lead_in")
+    )
+    w = Window.partitionBy(*keys, "_blk").orderBy(position).rowsBetween(-history, -1)
+    stats = native.unionByName(lead_in).select(
+        *df.columns,
+        "_lead_in",
+        F.count(value).over(w).alias("n"),
+        F.avg(value).over(w).alias("mean"),
+        F.stddev_samp(value).over(w).alias("std"),
+    )
+    return stats.where(~F.col("_lead_in")).drop("_lead_in")

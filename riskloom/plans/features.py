@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.timecols import ts_lit
 from riskloom.operators.asof import latest_at_or_before
 from riskloom.operators.versions import compact_log, latest_per_key
-from riskloom.operators.windows import ordered
+from riskloom.operators.windows import positions, trailing_by_blocks
 from riskloom.sources.tables import read_table
 
 KEY = ["company_id", "feature_name", "feature_ts"]
@@ -224,15 +224,25 @@ def _series(compacted: DataFrame) -> DataFrame:
     )
 
 
-def outliers(compacted: DataFrame, history: int = 30, min_history: int = 10, z_threshold: float = 2.5) -> DataFrame:
-    """Values far from the trailing history of their (company, feature) series."""
-    w = ordered(["company_id", "feature_name"], ["feature_ts", "written_at"]).rowsBetween(-history, -1)
-    s = _series(compacted).select(
-        "company_id", "feature_name", "feature_ts", "value",
-        F.count("value").over(w).alias("n"),
-        F.avg("value").over(w).alias("mean"),
-        F.stddev_samp("value").over(w).alias("std"),
+def _series_with_history(compacted: DataFrame, history: int, block_rows: int) -> DataFrame:
+    """Non-null values with count, mean and std of the previous ``history`` values.
+
+    Positions come from the distributed rank helper and the windows run in
+    bounded blocks, so a very long (company, feature) series is not sorted
+    in one task.
+    """
+    series = _series(compacted).withColumn(
+        "_t", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("feature_ts"))
     )
+    placed = positions(series, ["company_id", "feature_name"], "_t")
+    return trailing_by_blocks(placed, ["company_id", "feature_name"], "_pos", "value", history, block_rows)
+
+
+def outliers(
+    compacted: DataFrame, history: int = 30, min_history: int = 10, z_threshold: float = 2.5, block_rows: int = 100_000
+) -> DataFrame:
+    """Values far from the trailing history of their (company, feature) series."""
+    s = _series_with_history(compacted, history, block_rows)
     z = (F.col("value") - F.col("mean")) / F.col("std")
     scored = s.where((F.col("n") >= min_history) & (F.col("std") > 0)).withColumn("z_score", z)
     flagged = scored.where(F.abs("z_score") > z_threshold)
@@ -249,8 +259,7 @@ def outliers(compacted: DataFrame, history: int = 30, min_history: int = 10, z_t
 def feature_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistical outliers per company and feature against the trailing 30 values."""
     compacted = compact_features(
-        read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"],
-        cluster_by=["company_id", "feature_name"],
+        read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"]
     )
     return outliers(compacted)
 
@@ -269,14 +278,9 @@ FROM s WHERE n >= 10 AND std > 0 AND abs((value - mean) / std) > 2.5
 """
 
 
-def trend_breaks(compacted: DataFrame, window: int = 7, threshold: float = 0.4) -> DataFrame:
+def trend_breaks(compacted: DataFrame, window: int = 7, threshold: float = 0.4, block_rows: int = 100_000) -> DataFrame:
     """Values whose relative change to the mean of the previous ``window`` values exceeds ``threshold``."""
-    w = ordered(["company_id", "feature_name"], ["feature_ts", "written_at"]).rowsBetween(-window, -1)
-    s = _series(compacted).select(
-        "company_id", "feature_name", "feature_ts", "value",
-        F.count("value").over(w).alias("n"),
-        F.avg("value").over(w).alias("trailing_mean"),
-    )
+    s = _series_with_history(compacted, window, block_rows).withColumnRenamed("mean", "trailing_mean")
     change = (F.col("value") - F.col("trailing_mean")) / F.abs("trailing_mean")
     full = s.where((F.col("n") == window) & (F.col("trailing_mean") != 0)).withColumn("change", change)
     return full.where(F.abs("change") > threshold).select(
@@ -287,8 +291,7 @@ def trend_breaks(compacted: DataFrame, window: int = 7, threshold: float = 0.4)
 def feature_trend_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trend breaks: values far from the mean of their previous seven values."""
     compacted = compact_features(
-        read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"],
-        cluster_by=["company_id", "feature_name"],
+        read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"]
     )
     return trend_breaks(compacted)
 

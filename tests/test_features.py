@@ -42,3 +42,13 @@ def test_alerts_feed_respects_filters(spark, base_dir):
     assert all(r["severity"] == "high" for r in rows)
     times = [r["detected_at"] for r in rows]
     assert times == sorted(times, reverse=True)
+
+
+@pytest.mark.parametrize("block_rows", [3, 11])
+def test_outliers_and_breaks_do_not_depend_on_blocks(spark, base_dir, block_rows):
+    from riskloom.sources.tables import read_table
+
+    compacted = fs.compact_features(read_table(spark, base_dir, "feature_log"))
+    for fn in (fs.outliers, fs.trend_breaks):
+        whole, blocked = fn(compacted), fn(compacted, block_rows=block_rows)
+        assert whole.exceptAll(blocked).count() == 0 and blocked.exceptAll(whole).count() == 0

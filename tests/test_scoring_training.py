@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.plans import batch_features, modeling, scoring, training
 from riskloom.sources.tables import STATEMENT_AMOUNTS
