@@ -73,3 +73,12 @@ def job_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 200) -> int:
+    """A starting shuffle-partition count for an input of ``input_bytes``.
+
+    About one partition per ``target_bytes`` of input; adaptive execution
+    then coalesces small partitions and splits skewed ones at run time.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
