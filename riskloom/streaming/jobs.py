@@ -39,10 +39,14 @@ def message_stream(spark: SparkSession, base_dir: str, late: str = LATE_MESSAGES
     return marked.dropDuplicatesWithinWatermark(["message_id"])
 
 
+def watermark_features(raw: DataFrame, late: str = LATE_FEATURES) -> DataFrame:
+    """Watermark feature rows on feature time; rows later than ``late`` are dropped by stateful steps."""
+    return raw.withColumn("wm", F.col("feature_ts").cast("timestamp")).withWatermark("wm", late)
+
+
 def feature_stream(spark: SparkSession, base_dir: str, late: str = LATE_FEATURES) -> DataFrame:
     """Feature-log rows as a stream, watermarked on feature time."""
-    raw = read_table_stream(spark, base_dir, "feature_log")
-    return raw.withColumn("wm", F.col("feature_ts").cast("timestamp")).withWatermark("wm", late)
+    return watermark_features(read_table_stream(spark, base_dir, "feature_log"), late)
 
 
 def _run(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.sources.tables import read_table
 from riskloom.streaming import jobs, state
@@ -158,3 +159,37 @@ def test_tick_state_carries_across_batches(kind, keep, gap):
     parts = [pd.concat(list(run(("ABC",), iter([ticks.iloc[a:b]]), st))) for a, b in ((0, 37), (37, 38), (38, 120))]
     split = pd.concat(parts)
     assert np.allclose(whole["value"].to_numpy(), split["value"].to_numpy())
+
+
+def test_late_feature_rows_beyond_watermark_are_ignored(spark, tmp_path):
+    import datetime as dt
+
+    from riskloom.operators.versions import latest_per_key
+    from riskloom.sources.streams import FEATURE_LOG_SCHEMA, read_sink, run_available
+
+    # Made-up feature rows for the test, delivered as two files.
+    src = str(tmp_path / "src")
+    t0 = dt.datetime(2024, 6, 20, 12, 0)
+
+    def row(day_offset, value, written_minutes):
+        ts = t0 + dt.timedelta(days=day_offset)
+        return ("ABC", "rt_news_sentiment", value, "numerical", "real_time_news", ts, 14400, "{}", ts + dt.timedelta(minutes=written_minutes))
+
+    def daily_latest():
+        stream = jobs.watermark_features(spark.readStream.schema(FEATURE_LOG_SCHEMA).parquet(src))
+        latest = stream.groupBy("company_id", F.window("wm", "1 day").alias("w")).agg(
+            F.max_by("feature_value", "written_at").alias("value")
+        )
+        return latest.select("company_id", F.col("w.start").cast("timestamp_ntz").cast("date").alias("day"), "value")
+
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    spark.createDataFrame([row(0, 0.1, 1), row(40, 0.2, 1)], FEATURE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    run_available(spark, daily_latest(), "late", "update", ck, sink, jobs._write_versioned)
+    # The second file holds a correction 40 days behind the watermark and one on time.
+    spark.createDataFrame([row(0, 0.9, 5), row(40, 0.7, 5)], FEATURE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    run_available(spark, daily_latest(), "late", "update", ck, sink, jobs._write_versioned)
+    schema = daily_latest().schema.add("_batch", T.IntegerType())
+    versions = read_sink(spark, sink, schema)
+    final = {r["day"]: r["value"] for r in latest_per_key(versions, ["company_id", "day"], ["_batch"]).collect()}
+    assert final[(t0 + dt.timedelta(days=40)).date()] == 0.7
+    assert final[t0.date()] == 0.1
