@@ -491,3 +491,16 @@ WITH bars AS (
 )
 SELECT company_id, trade_date, closes, volumes FROM w WHERE n >= 30
 """
+
+
+def weekday_seasonality(bars: DataFrame) -> DataFrame:
+    """Per company: how far the mean return of the strongest weekday departs
+    from the overall mean, in standard deviations of daily returns."""
+    rets = _returns_where_defined(bars.select("company_id", "trade_date", "close_price")).where(F.col("ret").isNotNull())
+    overall = rets.groupBy("company_id").agg(F.avg("ret").alias("mu"), F.stddev_samp("ret").alias("sd"))
+    by_day = rets.groupBy("company_id", F.dayofweek("trade_date").alias("weekday")).agg(F.avg("ret").alias("day_mean"))
+    joined = by_day.join(overall, "company_id")
+    score = F.when(F.col("sd") > 0, F.abs(F.col("day_mean") - F.col("mu")) / F.col("sd"))
+    return joined.groupBy("company_id").agg(
+        F.max(score).alias("seasonality"), F.max_by("weekday", score).alias("strongest_weekday")
+    )

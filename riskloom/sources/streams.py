@@ -154,3 +154,22 @@ FILINGS_SCHEMA = T.StructType(
     ]
 )
 SCHEMAS["filings"] = FILINGS_SCHEMA
+
+
+def publish_to_kafka(df: DataFrame, servers: str, topic: str, key: str, checkpoint: str | None = None):
+    """Publish rows as JSON records keyed by ``key`` to a Kafka topic.
+
+    Works for batch frames (one write) and streaming frames (a started query
+    with the given checkpoint). Needs the Kafka connector on the classpath.
+    """
+    records = df.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
+    if df.isStreaming:
+        return (
+            records.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("topic", topic)
+            .option("checkpointLocation", checkpoint)
+            .start()
+        )
+    records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    return None

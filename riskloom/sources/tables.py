@@ -151,3 +151,26 @@ def monitored_companies(spark: SparkSession, base_dir: str, limit: int = 50, act
     if active_only:
         companies = companies.where(F.col("active"))
     return companies.select("company_id").distinct().orderBy("company_id").limit(limit)
+
+
+def read_range(
+    spark: SparkSession,
+    base_dir: str,
+    name: str,
+    column: str,
+    start: str | None = None,
+    end: str | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Scan a table limited to ``start <= column <= end`` (either bound optional).
+
+    The bounds are typed like the column, so the range is pushed into the
+    Parquet scan and skips row groups by their min/max statistics.
+    """
+    df = read_table(spark, base_dir, name, columns)
+    kind = df.schema[column].dataType.simpleString()
+    if start is not None:
+        df = df.where(F.col(column) >= F.lit(start).cast(kind))
+    if end is not None:
+        df = df.where(F.col(column) <= F.lit(end).cast(kind))
+    return df

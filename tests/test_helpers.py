@@ -106,3 +106,20 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     write_batch_once(spark.range(5), path)
     write_batch_once(spark.range(5), path)
     assert spark.read.parquet(path).count() == 5
+
+
+def test_read_range_pushes_bounds(spark, base_dir):
+    from riskloom.sources.tables import read_range
+
+    df = read_range(spark, base_dir, "statements", "filing_date", "2023-01-01", "2023-06-30", ["company_id", "filing_date"])
+    rows = df.collect()
+    assert rows and all(dt.date(2023, 1, 1) <= r["filing_date"] <= dt.date(2023, 6, 30) for r in rows)
+    assert "PushedFilters" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_weekday_seasonality_is_bounded(spark, base_dir):
+    from riskloom.plans.prices import current_bars, weekday_seasonality
+
+    bars = current_bars(read_table(spark, base_dir, "daily_prices"), ["company_id", "trade_date", "close_price", "ingested_at"])
+    rows = weekday_seasonality(bars).collect()
+    assert rows and all(r["strongest_weekday"] in (2, 3, 4, 5, 6) for r in rows if r["seasonality"] is not None)
