@@ -7,14 +7,14 @@ in time buckets (a day by default):
 
 1. the right side is reduced to its latest row per (key, bucket) with a
    map-side combined ``max_by``;
-2. those are forward-filled over a calendar of buckets per key, so every key
-   has the latest right row *through* each bucket; the window runs over
-   calendar rows only, whose count is bounded by the time span, not by the
-   data volume;
+2. for every bucket that holds left rows, the latest right row of the
+   earlier buckets is found by one window per key over the key's distinct
+   buckets with data (reduced right buckets and marked left buckets), whose
+   count is bounded by the time span, not by the data volume;
 3. inside its own bucket, each left row is merged with that bucket's right
    rows by one ordered window per (key, bucket);
-4. the answer is the in-bucket match, else the forward-filled value of the
-   previous bucket.
+4. the answer is the in-bucket match, else the latest row of the earlier
+   buckets.
 
 No step emits pairs of rows and no step gathers a key's whole history.
 """
@@ -49,7 +49,8 @@ def latest_at_or_before(
     The payload struct also holds ``right_ts`` under that name.
     """
     keys = list(keys)
-    step = F.expr(f"INTERVAL {_UNITS[bucket]}")
+    if bucket not in _UNITS:
+        raise ValueError(f"bucket must be one of {tuple(_UNITS)}")
     payload_cols = [right_ts, *[c for c in payload if c != right_ts]]
     r = right.select(
         *keys,
@@ -64,25 +65,22 @@ def latest_at_or_before(
     # 1. Latest right row per key and bucket.
     per_bucket = r.groupBy(*keys, "_b").agg(F.max_by("_r", F.struct("_t", "_tb")).alias("_r"))
 
-    # 2. Forward fill over a calendar of buckets per key.
-    lb = left.select(*keys, F.date_trunc(bucket, F.col(left_ts)).alias("_b"))
-    first_b = per_bucket.groupBy(*keys).agg(F.min("_b").alias("_lo"))
-    last_b = lb.groupBy(*keys).agg(F.max("_b").alias("_hi"))
-    grid = (
-        first_b.join(last_b, keys)
-        .where(F.col("_lo") <= F.col("_hi"))
-        .select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias("_b"))
-    )
-    through = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = (
-        grid.join(per_bucket, [*keys, "_b"], "left")
-        .select(*keys, (F.col("_b") + step).alias("_next"), F.last("_r", ignorenulls=True).over(through).alias("_ff"))
-    )
+    # 2. For every bucket holding left rows, the latest right row of the
+    # buckets before it: the per-bucket right rows and the distinct left
+    # buckets are merged in one window per key, whose rows are the key's
+    # distinct days with data (not a dense calendar).
+    lb = left.select(*keys, F.date_trunc(bucket, F.col(left_ts)).alias("_b")).distinct()
+    marks = lb.select(*keys, "_b", F.lit(0).alias("_k"), F.lit(None).cast(per_bucket.schema["_r"].dataType).alias("_r"))
+    merged_days = marks.unionByName(per_bucket.select(*keys, "_b", F.lit(1).alias("_k"), "_r"))
+    through = Window.partitionBy(*keys).orderBy("_b", "_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = merged_days.select(*keys, "_b", "_k", F.last("_r", ignorenulls=True).over(through).alias("_ff")).where(
+        F.col("_k") == 0
+    ).drop("_k")
 
     # 3. Merge each left row with the right rows of its own bucket. Right rows
     # from buckets no left row falls in only matter through step 2, so they
     # are dropped first (a semi-join on the distinct left buckets).
-    r = r.join(lb.distinct(), [*keys, "_b"], "left_semi")
+    r = r.join(lb, [*keys, "_b"], "left_semi")
     left_kind, right_kind = (0, 1) if strict else (1, 0)
     lrows = left.select(
         "*",
@@ -104,9 +102,7 @@ def latest_at_or_before(
     ).where(F.col("_kind") == left_kind)
 
     # 4. In-bucket match, else the previous bucket's forward-filled latest.
-    joined = merged.join(
-        filled.withColumnRenamed("_next", "_b"), [*keys, "_b"], "left"
-    )
+    joined = merged.join(filled, [*keys, "_b"], "left")
     return joined.select(
         *[F.col(f"_l.{c}").alias(c) for c in left.columns],
         F.coalesce(F.col("_same"), F.col("_ff")).alias(out),
