@@ -35,25 +35,50 @@ def sessions(
     gap_seconds: float,
     name: str = "session",
     split_at_gap: bool = False,
+    bucket: str = "day",
 ) -> DataFrame:
     """Number activity sessions per key: a new session starts after a gap.
 
     A row opens a session when the time since the previous row of the same
     key exceeds ``gap_seconds`` (or equals it, with ``split_at_gap``), or it
-    is the key's first row. Session ids are
-    the timestamp of the opening row, so they are stable under re-runs and
-    partitioning.
+    is the key's first row. Session ids are the timestamp of the opening
+    row, so they are stable under re-runs and partitioning.
+
+    Rows are ordered within (key, day) only; a small per-key table of day
+    boundaries carries the previous day's last time and the current session
+    start across days, so a key with a long history is never sorted as a
+    whole in one task.
     """
-    w = ordered(keys, [ts, *tiebreak])
-    prev = F.lag(ts).over(w)
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col(ts))
     limit = F.lit(int(round(gap_seconds * 1_000_000)))
-    opens = prev.isNull() | ((gap >= limit) if split_at_gap else (gap > limit))
-    flagged = df.withColumn("_opens", opens)
-    start = F.max(F.when(F.col("_opens"), F.col(ts))).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def gap_after(prev: Column, cur: Column) -> Column:
+        g = F.timestamp_diff("MICROSECOND", prev, cur)
+        return (g >= limit) if split_at_gap else (g > limit)
+
+    day_keys = [*keys, "_sday"]
+    rows = df.withColumn("_sday", F.date_trunc(bucket, F.col(ts)))
+    in_day = Window.partitionBy(*day_keys).orderBy(ts, *tiebreak)
+    rows = rows.withColumn("_prev", F.lag(ts).over(in_day))
+
+    # Day boundaries: the last time of the key's previous day with rows.
+    days = rows.groupBy(*day_keys).agg(F.max(ts).alias("_day_last"))
+    by_day = Window.partitionBy(*keys).orderBy("_sday")
+    days = days.select(*day_keys, F.lag("_day_last").over(by_day).alias("_prev_day_last"))
+    rows = rows.join(days, day_keys)
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+    rows = rows.withColumn("_opens", prev.isNull() | gap_after(prev, F.col(ts)))
+
+    # The session start carried into each day: the latest opening before it.
+    opened = rows.groupBy(*day_keys).agg(F.max(F.when(F.col("_opens"), F.col(ts))).alias("_day_open"))
+    carried = opened.select(
+        *day_keys,
+        F.max("_day_open").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+    )
+    rows = rows.join(carried, day_keys)
+    start = F.max(F.when(F.col("_opens"), F.col(ts))).over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn(name, F.coalesce(start, F.col("_carried"))).drop(
+        "_sday", "_prev", "_prev_day_last", "_opens", "_carried"
     )
-    return flagged.withColumn(name, start).drop("_opens")
 
 
 def rolling_features(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
