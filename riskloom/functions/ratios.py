@@ -19,6 +19,7 @@ def guarded_ratio(num: Column, den: Column, extra: Column | None = None) -> Colu
 
 
 def clamp(x: Column, lo: float, hi: float) -> Column:
+    """x limited to the interval [lo, hi]."""
     return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
 
 

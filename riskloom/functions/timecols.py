@@ -17,16 +17,20 @@ def ts_lit(value: str) -> Column:
 
 
 def date_lit(value: str) -> Column:
+    """A date literal."""
     return F.lit(value).cast("date")
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end``."""
     return micros_between(start, end) / 1e6
 
 
 def hours_between(start: Column, end: Column) -> Column:
+    """Hours from ``start`` to ``end``."""
     return micros_between(start, end) / 3.6e9

@@ -17,6 +17,7 @@ from riskloom.operators.ranking import value_cumulative
 
 
 def ordered(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+    """A window per key, ordered."""
     return Window.partitionBy(*keys).orderBy(*order)
 
 

@@ -17,6 +17,7 @@ from riskloom.sources.tables import read_table
 
 
 def guidance_mid(low: str, high: str):
+    """Mid-point of a guidance range."""
     return (F.col(low) + F.col(high)) / 2.0
 
 
@@ -75,6 +76,7 @@ def scored_calls(calls: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def scored_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled calls with their company's latest prediction before the call."""
     calls = read_table(
         spark, base_dir, "earnings_calls",
         ["call_id", "company_id", "call_date", "guidance_eps_low", "guidance_eps_high", "actual_eps"],

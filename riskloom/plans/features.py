@@ -67,6 +67,7 @@ FEATURE_LOG_COMPACTION_SQL = _COMPACTED_SQL + "SELECT * FROM compacted"
 
 
 def expires_at(ts: Column, ttl_seconds: Column) -> Column:
+    """When a row's time-to-live runs out; null without a TTL."""
     return F.when(ttl_seconds.isNotNull(), F.timestamp_add("SECOND", ttl_seconds, ts))
 
 

@@ -29,10 +29,12 @@ LATEST_COLUMNS = [
 
 
 def risk_level(score) -> F.Column:
+    """'high' from 70, 'medium' from 40, else 'low'."""
     return F.when(score >= 70, "high").when(score >= 40, "medium").otherwise("low")
 
 
 def latest_predictions(preds: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current prediction per company (latest time, then greatest id)."""
     cols = columns or LATEST_COLUMNS
     return latest_per_key(preds.select(*cols), ["company_id"], ["prediction_ts", "prediction_id"])
 
@@ -140,6 +142,7 @@ SELECT * FROM (
 
 
 def sector_of(sector_col: str = "sector") -> F.Column:
+    """Sector in lower case without surrounding blanks; 'unknown' when null or blank."""
     s = F.lower(F.trim(F.col(sector_col)))
     return F.when(s.isNull() | (s == ""), "unknown").otherwise(s)
 

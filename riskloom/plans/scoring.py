@@ -133,6 +133,7 @@ def score_vectors(vectors: DataFrame, high: float = 70.0, sqrt_spread: bool = Fa
 
 
 def vectors_with_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily feature maps of the compacted store with their validity and reason."""
     compacted = compact_features(
         read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"]
     )

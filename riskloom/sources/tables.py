@@ -51,6 +51,7 @@ STATEMENT_AMOUNTS = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """The Parquet dataset of a table in a folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -65,6 +66,7 @@ def read_table(
 
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several tables by name."""
     return {n: read_table(spark, base_dir, n) for n in names}
 
 

@@ -53,6 +53,7 @@ def plain_number(text: Column) -> Column:
 
 
 def field(name: str) -> Column:
+    """A payload field by name (null when absent)."""
     return F.col("fields").getItem(name)
 
 
@@ -80,10 +81,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
+    """Rejected messages with their reason."""
     return parsed.where(F.col("reason").isNotNull()).select("message_id", "stream", "reason")
 
 
 def accepted(parsed: DataFrame, stream: str) -> DataFrame:
+    """Valid messages of one stream."""
     return parsed.where((F.col("stream") == stream) & F.col("reason").isNull())
 
 
