@@ -34,3 +34,21 @@ def seconds_between(start: Column, end: Column) -> Column:
 def hours_between(start: Column, end: Column) -> Column:
     """Hours from ``start`` to ``end``."""
     return micros_between(start, end) / 3.6e9
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def event_instant(ts: Column) -> Column:
+    """A zone-less timestamp as an instant whose UTC wall clock equals it.
+
+    Event-time operators (watermarks, windows) need instants; building them
+    from the micros since the epoch, not by a cast, keeps windows aligned to
+    the stored wall clock whatever the session time zone is.
+    """
+    return F.timestamp_micros(micros_between(ts_lit(_EPOCH), ts))
+
+
+def wall_clock(instant: Column) -> Column:
+    """The inverse of ``event_instant``: an instant back to a zone-less timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ts_lit(_EPOCH))

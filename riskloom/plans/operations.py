@@ -189,7 +189,7 @@ def job_runs(feature_log: DataFrame) -> DataFrame:
     written, its features the distinct (company, feature) pairs, its duration
     the span of its writes, and it is partial when some values are null.
     """
-    hour = F.date_trunc("hour", "written_at")
+    hour = F.date_trunc("hour", "written_at").cast("timestamp_ntz")
     runs = feature_log.groupBy(F.col("source").alias("job_type"), hour.alias("run_start")).agg(
         F.count(F.lit(1)).alias("records_processed"),
         F.count_distinct("company_id", "feature_name").alias("features_generated"),

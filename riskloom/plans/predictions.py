@@ -216,7 +216,7 @@ def portfolio_trend(spark: SparkSession, base_dir: str, period: str = "day") ->
     if period not in ("day", "week", "month"):
         raise ValueError("period must be 'day', 'week' or 'month'")
     preds = read_table(spark, base_dir, "predictions", ["company_id", "prediction_ts", "risk_score"])
-    return preds.groupBy(F.date_trunc(period, "prediction_ts").alias("period_start")).agg(
+    return preds.groupBy(F.date_trunc(period, "prediction_ts").cast("timestamp_ntz").alias("period_start")).agg(
         F.avg("risk_score").alias("avg_risk_score"),
         F.count(F.lit(1)).alias("predictions"),
         F.count_if(F.col("risk_score") > 70).alias("high_risk"),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.functions.timecols import event_instant, wall_clock
 from riskloom.operators.versions import latest_per_key
 from riskloom.plans.text_features import process_new_filings
 from riskloom.sources.streams import read_sink, read_table_stream, run_available, write_batch_once
@@ -35,13 +36,13 @@ DEFAULT_ALERT_RULES = [("volatility_spike", "rt_price_volatility", 0.9, 15 * 60)
 def message_stream(spark: SparkSession, base_dir: str, late: str = LATE_MESSAGES) -> DataFrame:
     """Messages as a stream, watermarked on arrival, redeliveries dropped."""
     raw = read_table_stream(spark, base_dir, "stream_messages")
-    marked = raw.withColumn("wm", F.col("received_at").cast("timestamp")).withWatermark("wm", late)
+    marked = raw.withColumn("wm", event_instant(F.col("received_at"))).withWatermark("wm", late)
     return marked.dropDuplicatesWithinWatermark(["message_id"])
 
 
 def watermark_features(raw: DataFrame, late: str = LATE_FEATURES) -> DataFrame:
     """Watermark feature rows on feature time; rows later than ``late`` are dropped by stateful steps."""
-    return raw.withColumn("wm", F.col("feature_ts").cast("timestamp")).withWatermark("wm", late)
+    return raw.withColumn("wm", event_instant(F.col("feature_ts"))).withWatermark("wm", late)
 
 
 def feature_stream(spark: SparkSession, base_dir: str, late: str = LATE_FEATURES) -> DataFrame:
@@ -119,7 +120,7 @@ def stream_throughput_by_minute(spark: SparkSession, base_dir: str) -> DataFrame
     minute = F.window("wm", "1 minute").alias("w")
     counts = msg.throughput_by_minute(stream, minute)
     shaped = counts.select(
-        "stream", F.col("w.start").cast("timestamp_ntz").alias("minute"), "messages", "bad_payload", "mean_delay_s"
+        "stream", wall_clock(F.col("w.start")).alias("minute"), "messages", "bad_payload", "mean_delay_s"
     )
     return _run_updates(spark, shaped, "throughput-by-minute", ["stream", "minute"])
 
@@ -136,7 +137,7 @@ def stream_active_tickers_approx(spark: SparkSession, base_dir: str, lg_k: int =
         F.hll_sketch_agg("ticker", lg_k).alias("sketch")
     )
     shaped = daily.select(
-        "stream", F.col("w.start").cast("timestamp_ntz").cast("date").alias("day"),
+        "stream", F.to_date(wall_clock(F.col("w.start"))).alias("day"),
         F.hll_sketch_estimate("sketch").alias("tickers"),
     )
     return _run_updates(spark, shaped, "active-tickers", ["stream", "day"])
@@ -149,7 +150,7 @@ def stream_latest_daily_feature(spark: SparkSession, base_dir: str) -> DataFrame
         F.max_by(F.struct("feature_value", "written_at"), F.struct("written_at", "feature_ts")).alias("v")
     )
     shaped = latest.select(
-        "company_id", "feature_name", F.col("w.start").cast("timestamp_ntz").cast("date").alias("day"),
+        "company_id", "feature_name", F.to_date(wall_clock(F.col("w.start"))).alias("day"),
         F.col("v.feature_value").alias("value"), F.col("v.written_at").alias("written_at"),
     )
     return _run_updates(spark, shaped, "latest-daily-feature", ["company_id", "feature_name", "day"])

@@ -160,7 +160,7 @@ def throughput_by_minute(messages: DataFrame, minute: Column | None = None) -> D
     """Per-stream, per-minute health counters over de-duplicated messages."""
     parsed = messages.withColumn("fields", F.from_json("payload", T.MapType(T.StringType(), T.StringType())))
     delay = F.timestamp_diff("MICROSECOND", F.col("produced_at"), F.col("received_at")) / 1e6
-    bucket = minute if minute is not None else F.date_trunc("minute", "received_at").alias("minute")
+    bucket = minute if minute is not None else F.date_trunc("minute", "received_at").cast("timestamp_ntz").alias("minute")
     return parsed.groupBy("stream", bucket).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("fields").isNull()).alias("bad_payload"),
