@@ -3,7 +3,7 @@ filters and column pruning reaching the Parquet scan."""
 
 import pytest
 
-from riskloom.plans import evaluation, features, prices, statements
+from riskloom.plans import evaluation, features, network, prices, scoring, statements, training
 from riskloom.streaming import messages as msg
 from riskloom.sources.tables import read_table
 
@@ -16,7 +16,8 @@ def _plan(df):
 @pytest.mark.parametrize(
     "fn",
     [prices.price_technical_indicators, statements.statement_current_version, features.feature_vector_as_of,
-     evaluation.scored_set, features.feature_vectors_daily],
+     evaluation.scored_set, features.feature_vectors_daily, training.training_table_build, scoring.batch_risk_scoring,
+     network.supplier_network_metrics],
     ids=lambda f: f.__name__,
 )
 def test_no_single_partition_exchange(spark, base_dir, fn):
