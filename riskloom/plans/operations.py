@@ -6,6 +6,7 @@ limit, component health and job-run rollups.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from riskloom.operators.versions import combine_single_rows
 from riskloom.operators.windows import ordered, sessions
 from riskloom.sources.tables import read_table
 
+
 def is_error() -> F.Column:
     """An HTTP status of 400 or above."""
     return F.col("status_code") >= 400
@@ -101,16 +103,23 @@ def _admit_burst(limit: int, window_us: int):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["requested_at", "request_id"], kind="mergesort")
         times = pdf["requested_at"].astype("datetime64[us]").astype("int64").to_numpy()
-        admitted = []
-        kept: list[int] = []
-        head = 0
-        for t in times:
-            while head < len(kept) and kept[head] <= t - window_us:
-                head += 1
-            ok = len(kept) - head < limit
-            admitted.append(ok)
-            if ok:
-                kept.append(t)
+        # Earlier requests of any kind inside each request's window: when
+        # none ever reaches the limit, every request is admitted and the
+        # sequential replay is not needed.
+        earlier = np.arange(len(times)) - np.searchsorted(times, times - window_us, side="right")
+        if (earlier < limit).all():
+            admitted = [True] * len(times)
+        else:
+            admitted = []
+            kept: list[int] = []
+            head = 0
+            for t in times:
+                while head < len(kept) and kept[head] <= t - window_us:
+                    head += 1
+                ok = len(kept) - head < limit
+                admitted.append(ok)
+                if ok:
+                    kept.append(t)
         out = pdf[["request_id", "client_id", "requested_at"]].copy()
         out["admitted"] = admitted
         return out
