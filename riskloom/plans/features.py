@@ -103,8 +103,13 @@ def feature_range_scan(
     end: str = "2024-06-30 00:00:00",
     start: str | None = None,
     limit: int = 1000,
+    offset: int = 0,
 ) -> DataFrame:
-    """Feature history of one company in a time range, newest first (top ``limit``)."""
+    """Feature history of one company in a time range, newest first.
+
+    One page of at most ``limit`` rows after skipping ``offset``; a page
+    beyond the data is empty.
+    """
     if not company_id:
         raise ValueError("company_id is required")
     hi = ts_lit(end)
@@ -120,6 +125,7 @@ def feature_range_scan(
     return (
         rows.select("company_id", "feature_name", "feature_ts", "feature_value", "source", "metadata")
         .orderBy(F.col("feature_ts").desc(), F.col("feature_name").asc())
+        .offset(int(offset))
         .limit(limit)
     )
 

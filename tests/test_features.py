@@ -52,3 +52,11 @@ def test_outliers_and_breaks_do_not_depend_on_blocks(spark, base_dir, block_rows
     for fn in (fs.outliers, fs.trend_breaks):
         whole, blocked = fn(compacted), fn(compacted, block_rows=block_rows)
         assert whole.exceptAll(blocked).count() == 0 and blocked.exceptAll(whole).count() == 0
+
+
+def test_range_scan_pages(spark, base_dir):
+    first = fs.feature_range_scan(spark, base_dir, limit=5).collect()
+    second = fs.feature_range_scan(spark, base_dir, limit=5, offset=5).collect()
+    everything = fs.feature_range_scan(spark, base_dir).collect()
+    assert [tuple(r) for r in first + second] == [tuple(r) for r in everything[:10]]
+    assert fs.feature_range_scan(spark, base_dir, offset=len(everything)).count() == 0
