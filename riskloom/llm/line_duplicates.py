@@ -26,8 +26,8 @@ from riskloom.sources.tables import read_table
 WIDTH = 7
 THRESHOLD = 0.8
 MIN_CHARS = 10
-BANDS = 8
-ROWS_PER_BAND = 4
+BANDS = 6
+ROWS_PER_BAND = 3
 _LINE_BREAK = 10
 
 

@@ -1,15 +1,14 @@
 """Linking near-duplicate items: band buckets, exact verification, union-find.
 
 Every step is a Spark job whose rows grow with the input. A bucket never emits
-all its pairs: members are first compared with two pivots, which joins up large
-groups of copies at a cost linear in their size. Only members of one bucket that
-are still in different components after that are compared with each other, so
-no link between unlike items of a bucket is lost.
+all its pairs: its members are compared with pivots, in rounds, each at a cost
+linear in the size of the bucket, until a round joins nothing more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -108,30 +107,47 @@ def link(
     texts: Callable[[DataFrame], DataFrame],
     alike: Callable[[pa.Array, pa.Array], pa.Array],
 ) -> DataFrame:
-    """Components of near-duplicate ``items`` (id, bands): rows (id, root) for items with a partner."""
+    """Components of near-duplicate ``items`` (id, bands): rows (id, root) for items with a partner.
+
+    The first round compares each member of a bucket with its hub (the member that
+    shares the most buckets, so the likely origin of a group of edited copies) and
+    with a random member. Later rounds take buckets that still hold several
+    components and compare each member with a fresh one of another component,
+    until a round finds no link.
+    """
     rows = items.select("id", F.explode("bands").alias("band"))
-    buckets = rows.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    buckets = cut(buckets)
+    buckets = cut(rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     crowded = possible_members(rows, "band", buckets.select("band"), "_shared").where("_shared").drop("_shared")
     members = cut(crowded.join(buckets, "band"))
-    pairs = (
-        members.select(F.col("id").alias("a"), F.col("low").alias("b"))
-        .unionByName(members.select(F.col("id").alias("a"), F.col("high").alias("b")))
-        .where("a <> b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
+    shared = members.groupBy("id").agg(F.sum("n").alias("shared"))
+    pivots = members.join(shared, "id").groupBy("band").agg(
+        F.max(F.struct("shared", "id"))["id"].alias("hub"),
+        F.max_by("id", F.xxhash64("id", "band")).alias("other"),
     )
-    pairs = cut(pairs)
-    edges = cut(verified(pairs, texts, alike))
+    paired = members.join(pivots, "band")
+    tried = cut(_pairs(paired.select("id", "hub"), paired.select("id", "other")))
+    edges = cut(verified(tried, texts, alike))
     groups = cut(components(edges))
-    placed = members.join(groups, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one < other")
-    rest = placed.join(mixed.select("band"), "band", "left_semi")
-    left = rest.select("band", F.col("id").alias("a"), F.col("root").alias("root_a"))
-    right = rest.select("band", F.col("id").alias("b"), F.col("root").alias("root_b"))
-    across = left.join(right, "band").where("root_a > root_b").select("a", "b").distinct()
-    across = cut(across.join(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"], "left_anti"))
-    if across.isEmpty():
-        return groups
-    more = cut(verified(across, texts, alike))
-    return groups if more.isEmpty() else cut(components(edges.unionByName(more)))
+    turn = 0
+    while True:
+        turn += 1
+        placed = members.join(groups, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+        drawn = F.xxhash64("id", "band", F.lit(turn))
+        ends = placed.groupBy("band").agg(
+            F.max_by(F.struct("id", "root"), F.struct("root", drawn)).alias("one"),
+            F.min_by(F.struct("id", "root"), F.struct("root", drawn)).alias("two"),
+        )
+        apart = placed.join(ends.where("one.root <> two.root"), "band")
+        facing = F.when(F.col("root") == F.col("one.root"), F.col("two.id")).otherwise(F.col("one.id"))
+        fresh = cut(_pairs(apart.select("id", facing)).join(tried, ["a", "b"], "left_anti"))
+        found = cut(verified(fresh, texts, alike))
+        if found.isEmpty():
+            return groups
+        tried, edges = tried.unionByName(fresh), edges.unionByName(found)
+        groups = cut(components(edges))
+
+
+def _pairs(*frames: DataFrame) -> DataFrame:
+    """Distinct unordered pairs (a > b) of the two columns of the frames."""
+    every = reduce(DataFrame.union, frames).toDF("x", "y").where("x <> y")
+    return every.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
