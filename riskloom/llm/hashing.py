@@ -69,19 +69,24 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte span, the same wherever the span stands."""
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=total[1:])
-    back = powers(pow(BASE, -1, 2**64), len(data) + 1)
-    return mix((total[ends] - total[starts]) * back[starts])
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """Running polynomial hash of an integer array, from which ``between`` reads any span."""
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(values)), out=total[1:])
+    return total
+
+
+def between(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span, the same wherever the span stands."""
+    back = powers(pow(BASE, -1, 2**64), len(running))
+    return mix((running[ends] - running[starts]) * back[starts])
 
 
 def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, word hashes, index of each row's first word) slice by slice."""
     for row, data, offsets in text_slices(texts):
         starts, ends, at = word_bounds(data, offsets)
-        yield row, span_hashes(data, starts, ends), at
+        yield row, between(running_hash(data), starts, ends), at
 
 
 def shingles(words: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,11 +95,8 @@ def shingles(words: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray,
     A row with fewer words has one shingle of all its words; a row without words has none.
     """
     counts = np.diff(at)
-    total = np.zeros(len(words) + 1, dtype=np.uint64)
-    np.cumsum(words * powers(BASE, len(words)), out=total[1:])
-    back = powers(pow(BASE, -1, 2**64), len(words) + 1)
     runs = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     rows = np.repeat(np.arange(len(counts)), runs)
     starts = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + at[rows]
     ends = np.minimum(starts + width, at[rows + 1])
-    return mix((total[ends] - total[starts]) * back[starts]), rows
+    return between(running_hash(words), starts, ends), rows

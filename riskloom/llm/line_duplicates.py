@@ -57,14 +57,11 @@ def line_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def character_runs(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``width`` characters and the span it belongs to; short spans have one run."""
-    total = np.zeros(len(points) + 1, dtype=np.uint64)
-    np.cumsum((points.astype(np.uint64) + np.uint64(1)) * hashing.powers(hashing.BASE, len(points)), out=total[1:])
-    back = hashing.powers(pow(hashing.BASE, -1, 2**64), len(points) + 1)
     runs = np.maximum(ends - starts - width + 1, 1)
     spans = np.repeat(np.arange(len(starts)), runs)
     at = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs - starts, runs)
     stop = np.minimum(at + width, ends[spans])
-    return hashing.mix((total[stop] - total[at]) * back[at]), spans
+    return hashing.between(hashing.running_hash(points), at, stop), spans
 
 
 def minhash(runs: np.ndarray, spans: np.ndarray, n_spans: int, registers: int) -> np.ndarray:
