@@ -28,6 +28,7 @@ THRESHOLD = 0.8
 MIN_CHARS = 10
 BANDS = 6
 ROWS_PER_BAND = 3
+BAND_BYTES = 5
 _LINE_BREAK = 10
 
 
@@ -77,8 +78,15 @@ def minhash(runs: np.ndarray, spans: np.ndarray, n_spans: int, registers: int) -
     return filled
 
 
+def _packed(bands: np.ndarray) -> pa.Array:
+    """The band keys of each line, ``BAND_BYTES`` of each, in one binary value."""
+    raw = np.ascontiguousarray(bands).view(np.uint8).reshape(len(bands), BANDS, 8)[:, :, :BAND_BYTES]
+    kind = pa.binary(BANDS * BAND_BYTES)
+    return pa.FixedSizeBinaryArray.from_buffers(kind, len(bands), [None, pa.py_buffer(raw.tobytes())]).cast(pa.binary())
+
+
 def signed_lines(docs: DataFrame) -> DataFrame:
-    """One row per line: doc_id, line number from 0, a 128-bit digest, and the band keys."""
+    """One row per line: doc_id, line number from 0, a 128-bit digest, and the packed band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,15 +107,13 @@ def signed_lines(docs: DataFrame) -> DataFrame:
                         pa.array(numbers.astype(np.int32)),
                         pa.array(whole.view(np.int64)),
                         pa.array(other.view(np.int64)),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64))
-                        ),
+                        _packed(bands),
                     ],
                     ["doc_id", "line", "digest", "digest2", "bands"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, line int, digest long, digest2 long, bands array<long>"
+        sign, "doc_id long, line int, digest long, digest2 long, bands binary"
     )
 
 
@@ -143,7 +149,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         line = F.split("text", "\n")[F.col("line")]
         return source.join(places, "doc_id").select("id", line.alias("text")).dropDuplicates(["id"])
 
-    roots = link(items.select("id", F.col("first.bands").alias("bands")), texts, similar_lines)
+    keys = [F.xxhash64(F.lit(i), F.substring("first.bands", i * BAND_BYTES + 1, BAND_BYTES)) for i in range(BANDS)]
+    roots = link(items.select("id", F.explode(F.array(*keys)).alias("band")), texts, similar_lines)
     merged = items.select("id", "digest", "digest2", "first.doc_id", "first.line", "n").join(roots, "id", "left")
     alone = merged.where("root is null and n > 1").select(
         "digest", "digest2", F.struct("doc_id", "line").alias("winner")

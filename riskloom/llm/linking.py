@@ -2,7 +2,7 @@
 
 Every step is a Spark job whose rows grow with the input. A bucket never emits
 all its pairs: its members are compared with pivots, in rounds, each at a cost
-linear in the size of the bucket, until a round joins nothing more.
+linear in the size of the bucket.
 """
 
 from __future__ import annotations
@@ -103,48 +103,41 @@ def verified(
 
 
 def link(
-    items: DataFrame,
+    rows: DataFrame,
     texts: Callable[[DataFrame], DataFrame],
     alike: Callable[[pa.Array, pa.Array], pa.Array],
+    rounds: int = 2,
 ) -> DataFrame:
-    """Components of near-duplicate ``items`` (id, bands): rows (id, root) for items with a partner.
-
-    The first round compares each member of a bucket with its hub (the member that
-    shares the most buckets, so the likely origin of a group of edited copies) and
-    with a random member. Later rounds take buckets that still hold several
-    components and compare each member with a fresh one of another component,
-    until a round finds no link.
+    """Components of near-duplicate items, given as (id, band) rows: (id, root) for items with a partner.
+
+    First each member of a bucket is compared with its hub, the member that shares
+    the most buckets and so the likely origin of a group of edited copies. Buckets
+    that still hold several components go through further rounds, in which a random
+    member is drawn and those outside its component are compared with it. Buckets that are joined up drop
+    out, so a round costs less than the one before. The rounds end early once one
+    finds nothing.
     """
-    rows = items.select("id", F.explode("bands").alias("band"))
     buckets = cut(rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     crowded = possible_members(rows, "band", buckets.select("band"), "_shared").where("_shared").drop("_shared")
     members = cut(crowded.join(buckets, "band"))
     shared = members.groupBy("id").agg(F.sum("n").alias("shared"))
-    pivots = members.join(shared, "id").groupBy("band").agg(
-        F.max(F.struct("shared", "id"))["id"].alias("hub"),
-        F.max_by("id", F.xxhash64("id", "band")).alias("other"),
-    )
-    paired = members.join(pivots, "band")
-    tried = cut(_pairs(paired.select("id", "hub"), paired.select("id", "other")))
+    hubs = members.join(shared, "id").groupBy("band").agg(F.max(F.struct("shared", "id"))["id"].alias("hub"))
+    tried = cut(_pairs(members.join(hubs, "band").select("id", "hub")))
     edges = cut(verified(tried, texts, alike))
     groups = cut(components(edges))
-    turn = 0
-    while True:
-        turn += 1
+    for turn in range(rounds):
         placed = members.join(groups, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-        drawn = F.xxhash64("id", "band", F.lit(turn))
-        ends = placed.groupBy("band").agg(
-            F.max_by(F.struct("id", "root"), F.struct("root", drawn)).alias("one"),
-            F.min_by(F.struct("id", "root"), F.struct("root", drawn)).alias("two"),
-        )
-        apart = placed.join(ends.where("one.root <> two.root"), "band")
-        facing = F.when(F.col("root") == F.col("one.root"), F.col("two.id")).otherwise(F.col("one.id"))
-        fresh = cut(_pairs(apart.select("id", facing)).join(tried, ["a", "b"], "left_anti"))
+        drawn = F.max_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(turn))).alias("drawn")
+        mixed = placed.groupBy("band").agg(drawn, F.min("root").alias("low"), F.max("root").alias("high"))
+        apart = cut(placed.join(mixed.where("low <> high").select("band", "drawn"), "band"))
+        strangers = apart.where("root <> drawn.root").select("id", "drawn.id")
+        fresh = cut(_pairs(strangers).join(tried, ["a", "b"], "left_anti"))
         found = cut(verified(fresh, texts, alike))
         if found.isEmpty():
-            return groups
-        tried, edges = tried.unionByName(fresh), edges.unionByName(found)
+            break
+        members, tried, edges = apart.select("band", "id"), tried.unionByName(fresh), edges.unionByName(found)
         groups = cut(components(edges))
+    return groups
 
 
 def _pairs(*frames: DataFrame) -> DataFrame:

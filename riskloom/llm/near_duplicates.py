@@ -172,7 +172,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .join(ids, "id", "left_semi")
         .dropDuplicates(["id"])
     )
-    roots = link(items.select(F.col("first.doc_id").alias("id"), F.col("first.bands").alias("bands")), texts, similar_texts)
+    rows = items.select(F.col("first.doc_id").alias("id"), F.explode("first.bands").alias("band"))
+    roots = link(rows, texts, similar_texts)
     placed = items.select("digest", "digest2", "n", F.col("first.doc_id").alias("id")).join(roots, "id", "left")
     grouped = placed.where("n > 1 or root is not null").select(
         "digest", "digest2", F.coalesce("root", "id").alias("class_id")
