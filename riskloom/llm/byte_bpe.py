@@ -27,7 +27,7 @@ from riskloom.sources.tables import read_table
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 STEPS = 40
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 SLICE_CHARS = 1_000_000
 
 CONTRACT_SQL = """

@@ -25,7 +25,7 @@ from riskloom.llm.tokenizer_files import tokenizer_file
 from riskloom.session import shared_dir
 from riskloom.sources.tables import read_table
 
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 LAYOUT = {
     "parquet.enable.dictionary": "true",
     "parquet.dictionary.page.size": str(1 << 20),
