@@ -59,3 +59,10 @@ def parse_symbol_list(text: Column, max_length: int = 10) -> Column:
     blanks and entries longer than ``max_length`` dropped."""
     parts = F.transform(F.split(text, ","), lambda s: F.upper(F.trim(s)))
     return F.filter(parts, lambda s: (s != "") & (F.length(s) <= max_length))
+
+
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation over rows with both values; null where either side never varies."""
+    both = x.isNotNull() & y.isNotNull()
+    x, y = F.when(both, x), F.when(both, y)
+    return F.covar_pop(x, y) / F.nullif(F.stddev_pop(x) * F.stddev_pop(y), F.lit(0.0))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.ratios import correlation
 from riskloom.operators.ranking import average_rank
 from riskloom.operators.versions import compact_log
 from riskloom.operators.windows import ordered, trailing
@@ -294,7 +295,7 @@ def market_beta(bars: DataFrame, min_days: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("n_days"),
         F.covar_pop("ret", "idx").alias("cov"),
         F.var_pop("idx").alias("var_idx"),
-        F.corr("ret", "idx").alias("corr"),
+        correlation(F.col("ret"), F.col("idx")).alias("corr"),
     )
     companies = bars.select("company_id").distinct()
     ok = (F.col("n_days") >= min_days) & (F.col("var_idx") > 0)
@@ -346,7 +347,7 @@ def return_autocorrelation(spark: SparkSession, base_dir: str) -> DataFrame:
     both = F.col("ret").isNotNull() & F.col("prev_ret").isNotNull()
     stats = ranked.groupBy("company_id").agg(
         F.count_if(both).alias("pairs"),
-        F.corr(F.when(both, F.col("ret")), F.when(both, F.col("prev_ret"))).alias("ac"),
+        correlation(F.col("ret"), F.col("prev_ret")).alias("ac"),
         F.count(F.lit(1)).alias("n_ret"),
         F.stddev_samp(F.when(F.col("rk") <= 10, F.col("ret"))).alias("sd10"),
         F.stddev_samp(F.when(F.col("rk") <= 30, F.col("ret"))).alias("sd30"),

@@ -50,7 +50,7 @@ def parse_quotes(docs: DataFrame) -> DataFrame:
         F.round(_num(F.regexp_replace(g["10. change percent"], "%$", "")), 2).alias("change_percent"),
         F.round(_num(g["08. previous close"]), 2).alias("previous_close"),
         F.coalesce(F.trim(g["06. volume"]).try_cast("long"), F.lit(0).cast("long")).alias("volume"),
-        F.to_date(g["07. latest trading day"]).alias("trade_date"),
+        F.try_to_date(g["07. latest trading day"]).alias("trade_date"),
     ).where(F.col("price").isNotNull())
 
 
@@ -97,7 +97,7 @@ def parse_daily_series(docs: DataFrame, days: int | None = None) -> DataFrame:
     )
     bars = rows.select(
         "company_id",
-        F.to_date("day").alias("trade_date"),
+        F.try_to_date(F.col("day")).alias("trade_date"),
         _num(F.col("bar")["1. open"]).alias("open_price"),
         _num(F.col("bar")["2. high"]).alias("high_price"),
         _num(F.col("bar")["3. low"]).alias("low_price"),

@@ -51,11 +51,12 @@ def read_table_stream(
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the ``<name>.parquet`` files of a folder with a declared schema."""
-    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``<name>.parquet``, a file or a folder of part files, with a declared schema."""
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    # As a glob, the path may name a single file as well as a folder.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}[.]parquet")
 
 
 def kafka_messages(spark: SparkSession, servers: str, topics: str, max_offsets_per_trigger: int = 100_000) -> DataFrame:
