@@ -29,6 +29,7 @@ MIN_CHARS = 10
 BANDS = 6
 ROWS_PER_BAND = 3
 BAND_BYTES = 5
+OUTLINE_WORDS = 4
 _LINE_BREAK = 10
 
 
@@ -117,22 +118,15 @@ def signed_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def similar_lines(a: pa.Array, b: pa.Array, threshold: float = THRESHOLD) -> pa.Array:
-    """Whether each pair of lines has a Jaccard similarity of at least ``threshold``."""
-
-    def sets(texts: pa.Array) -> list[np.ndarray]:
-        found = []
-        for _, points, offsets in _slices(texts):
-            runs, spans = character_runs(points, offsets[:-1], offsets[1:], WIDTH)
-            cuts = np.searchsorted(spans, np.arange(len(offsets)))
-            found += [np.unique(runs[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
-        return found
-
-    def jaccard(x: np.ndarray, y: np.ndarray) -> float:
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        return shared / (len(x) + len(y) - shared)
-
-    return pa.array([jaccard(x, y) >= threshold for x, y in zip(sets(a), sets(b))], pa.bool_())
+def character_run_bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The set of character runs of each line: sorted elements, each counted once."""
+    found = []
+    for _, points, offsets in _slices(texts):
+        runs, spans = character_runs(points, offsets[:-1], offsets[1:], WIDTH)
+        cuts = np.searchsorted(spans, np.arange(len(offsets)))
+        sets = [np.unique(runs[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
+        found += [(elements, np.ones(len(elements), dtype=np.int64)) for elements in sets]
+    return found
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -150,7 +144,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return source.join(places, "doc_id").select("id", line.alias("text")).dropDuplicates(["id"])
 
     keys = [F.xxhash64(F.lit(i), F.substring("first.bands", i * BAND_BYTES + 1, BAND_BYTES)) for i in range(BANDS)]
-    roots = link(items.select("id", F.explode(F.array(*keys)).alias("band")), texts, similar_lines)
+    rows = items.select("id", F.explode(F.array(*keys)).alias("band"))
+    roots = link(rows, texts, character_run_bags, THRESHOLD, OUTLINE_WORDS)
     merged = items.select("id", "digest", "digest2", "first.doc_id", "first.line", "n").join(roots, "id", "left")
     alone = merged.where("root is null and n > 1").select(
         "digest", "digest2", F.struct("doc_id", "line").alias("winner")

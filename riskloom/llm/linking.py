@@ -1,8 +1,10 @@
 """Linking near-duplicate items: band buckets, exact verification, union-find.
 
 Every step is a Spark job whose rows grow with the input. A bucket never emits
-all its pairs: its members are compared with pivots, in rounds, each at a cost
-linear in the size of the bucket.
+all its pairs. Its members are first compared with pivots, at a cost linear in the
+size of the bucket, which joins up groups of copies. Each pair that is still apart
+is then either ruled out by a bound on its similarity, taken from short outlines
+inside the join, or compared exactly. So no pair that shares a bucket is missed.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,12 @@ from pyspark.sql import functions as F
 from riskloom.session import shared_dir
 
 FILTER_BITS = 1 << 22
+#: Members of a bucket that meet in one task when the pairs left over are looked up.
+SLICE_MEMBERS = 2_000
+
+#: Distinct sorted elements and their counts.
+Bag = tuple[np.ndarray, np.ndarray]
+Bags = Callable[[pa.Array], list[Bag]]
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -76,27 +85,69 @@ def components(edges: DataFrame) -> DataFrame:
     )
 
 
-def verified(
-    pairs: DataFrame,
-    texts: Callable[[DataFrame], DataFrame],
-    alike: Callable[[pa.Array, pa.Array], pa.Array],
-) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts are alike.
+def weighted_jaccard(a: Bag, b: Bag) -> float:
+    """Exact overlap of two multisets: sum of the lesser counts over sum of the greater ones."""
+    if not len(a[0]) or not len(b[0]):
+        return 0.0
+    at = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
+    both = b[0][at] == a[0]
+    shared = np.minimum(a[1][both], b[1][at[both]]).sum()
+    return float(shared / (a[1].sum() + b[1].sum() - shared))
+
+
+def outlines(bags: list[Bag], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Size of each bag, and ``words`` 64-bit words that flag which hash slots its elements fill."""
+    sizes = np.array([counts.sum() for _, counts in bags], dtype=np.int64)
+    slots = np.zeros((len(bags), words * 64), dtype=bool)
+    for row, (elements, _) in zip(slots, bags):
+        row[(elements % np.uint64(words * 64)).astype(np.int64)] = True
+    return sizes, np.packbits(slots, axis=1).view(np.int64)
+
 
-    ``texts`` returns (id, text) for a frame of ids; ``alike`` compares two text
-    columns. Rows of one ``b`` come together, so its text is prepared once.
+def may_be_similar(a: str, b: str, words: int, threshold: float) -> str:
+    """SQL condition that is false only if the outlines ``a`` and ``b`` rule out a similarity of ``threshold``.
+
+    Each slot that only one bag fills holds at least one element the other lacks,
+    which bounds what they share from above.
     """
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    known = cut(texts(ids))
+    lacks = lambda x, y: " + ".join(f"bit_count({x}.flags[{i}] & ~{y}.flags[{i}])" for i in range(words))
+    shared = f"least({a}.size - ({lacks(a, b)}), {b}.size - ({lacks(b, a)}))"
+    return f"{shared} * {1 + threshold}D >= ({a}.size + {b}.size) * {threshold}D - 1e-6D"
+
+
+def outlined(texts: DataFrame, bags: Bags, words: int) -> DataFrame:
+    """Add ``size`` and ``flags``, the outline of each text, to rows (id, text)."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, flags = outlines(bags(batch.column("text")), words)
+            offsets = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * words)
+            flags = pa.ListArray.from_arrays(offsets, pa.array(flags.reshape(-1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("text"), pa.array(sizes), flags], ["id", "text", "size", "flags"]
+            )
+
+    return texts.select("id", "text").mapInArrow(add, "id long, text string, size long, flags array<long>")
+
+
+def verified(pairs: DataFrame, known: DataFrame, bags: Bags, threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose texts in ``known`` (id, text) have a similarity of at least ``threshold``."""
     both = (
         pairs.join(known.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .select("a", "b", "text_a", "text_b")
     )
 
+    def prepared(texts: pa.Array) -> list[Bag]:
+        """One bag per text; a text that recurs is worked out once."""
+        coded = texts.dictionary_encode()
+        distinct = bags(coded.dictionary)
+        return [distinct[i] for i in coded.indices.to_pylist()]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = alike(batch.column("text_a"), batch.column("text_b"))
+            sides = zip(prepared(batch.column("text_a")), prepared(batch.column("text_b")))
+            keep = pa.array([weighted_jaccard(x, y) >= threshold for x, y in sides], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
     return both.mapInArrow(compare, "a long, b long")
@@ -105,41 +156,62 @@ def verified(
 def link(
     rows: DataFrame,
     texts: Callable[[DataFrame], DataFrame],
-    alike: Callable[[pa.Array, pa.Array], pa.Array],
-    rounds: int = 2,
+    bags: Bags,
+    threshold: float,
+    words: int,
+    rounds: int = 1,
 ) -> DataFrame:
     """Components of near-duplicate items, given as (id, band) rows: (id, root) for items with a partner.
 
+    ``texts`` returns (id, text) for a frame of ids, ``bags`` the multisets to compare;
+    ``words`` is the length of their outlines.
+
     First each member of a bucket is compared with its hub, the member that shares
-    the most buckets and so the likely origin of a group of edited copies. Buckets
-    that still hold several components go through further rounds, in which a random
-    member is drawn and those outside its component are compared with it. Buckets that are joined up drop
-    out, so a round costs less than the one before. The rounds end early once one
-    finds nothing.
+    the most buckets and so the likely origin of a group of edited copies. In
+    ``rounds`` further rounds a random member is drawn from buckets that still hold
+    several components, and those outside its component are compared with it. Last,
+    all pairs still apart are looked up (``_pairs_apart``) and compared.
     """
     buckets = cut(rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     crowded = possible_members(rows, "band", buckets.select("band"), "_shared").where("_shared").drop("_shared")
     members = cut(crowded.join(buckets, "band"))
+    known = cut(outlined(texts(members.select("id").distinct()), bags, words))
     shared = members.groupBy("id").agg(F.sum("n").alias("shared"))
     hubs = members.join(shared, "id").groupBy("band").agg(F.max(F.struct("shared", "id"))["id"].alias("hub"))
     tried = cut(_pairs(members.join(hubs, "band").select("id", "hub")))
-    edges = cut(verified(tried, texts, alike))
+    edges = cut(verified(tried, known, bags, threshold))
     groups = cut(components(edges))
-    for turn in range(rounds):
-        placed = members.join(groups, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+    for turn in range(rounds + 1):
+        placed = members.join(groups, "id", "left").select("band", "id", "n", F.coalesce("root", "id").alias("root"))
         drawn = F.max_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(turn))).alias("drawn")
         mixed = placed.groupBy("band").agg(drawn, F.min("root").alias("low"), F.max("root").alias("high"))
         apart = cut(placed.join(mixed.where("low <> high").select("band", "drawn"), "band"))
-        strangers = apart.where("root <> drawn.root").select("id", "drawn.id")
-        fresh = cut(_pairs(strangers).join(tried, ["a", "b"], "left_anti"))
-        found = cut(verified(fresh, texts, alike))
-        if found.isEmpty():
-            break
-        members, tried, edges = apart.select("band", "id"), tried.unionByName(fresh), edges.unionByName(found)
+        if turn < rounds:
+            strangers = _pairs(apart.where("root <> drawn.root").select("id", "drawn.id"))
+        else:
+            strangers = _pairs_apart(apart, known.select("id", "size", "flags"), words, threshold)
+        fresh = cut(strangers.join(tried, ["a", "b"], "left_anti"))
+        found = cut(verified(fresh, known, bags, threshold))
+        members, tried, edges = apart.select("band", "id", "n"), tried.unionByName(fresh), edges.unionByName(found)
         groups = cut(components(edges))
     return groups
 
 
+def _pairs_apart(apart: DataFrame, outline: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Pairs of a bucket that lie in different components and may be similar.
+
+    ``apart`` holds (band, id, n, root, drawn). Members in the component of the drawn
+    one need no comparison with each other, so only the others look for partners.
+    Large buckets are dealt into slices, and each searching member visits all of them.
+    """
+    known = apart.join(outline, "id").withColumn("slices", F.ceil(F.col("n") / SLICE_MEMBERS).cast("int"))
+    homes = known.withColumn("slice", F.pmod(F.xxhash64("id"), "slices").cast("int")).alias("y")
+    seekers = known.where("root <> drawn.root").withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)"))).alias("x")
+    once = "x.root <> y.root and (y.root = y.drawn.root or x.id > y.id)"
+    met = F.expr(f"x.band = y.band and x.slice = y.slice and {once} and {may_be_similar('x', 'y', words, threshold)}")
+    return _pairs(seekers.join(homes, met).select("x.id", "y.id"))
+
+
 def _pairs(*frames: DataFrame) -> DataFrame:
     """Distinct unordered pairs (a > b) of the two columns of the frames."""
     every = reduce(DataFrame.union, frames).toDF("x", "y").where("x <> y")

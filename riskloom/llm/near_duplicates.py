@@ -10,7 +10,8 @@ sum(min of counts) / sum(max of counts). Only points earlier than the time by wh
 all registers are full are drawn, so a signature costs one hash per run of words and
 a fixed number of points, not one hash per run and register.
 
-Signatures are cut into bands; documents that share a band are compared exactly.
+Signatures are cut into bands. Documents that share a band are compared exactly, unless
+a bound on their overlap already rules them out or they are linked through others.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ WIDTH = 5
 THRESHOLD = 0.8
 BANDS = 16
 ROWS_PER_BAND = 5
+OUTLINE_WORDS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ALL = 2**64 - 1
 
@@ -97,15 +99,8 @@ def count_shingles(words: np.ndarray, at: np.ndarray, width: int) -> tuple[np.nd
     return keys & np.uint64((1 << 48) - 1), counts, (keys >> np.uint64(48)).astype(np.int64)
 
 
-def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Exact overlap of two multisets given as sorted elements and counts."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum()
-    total = a[1].sum() + b[1].sum() - shared
-    return float(shared / total) if total else 0.0
-
-
-def _bags(texts: pa.Array, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def word_run_bags(texts: pa.Array, width: int = WIDTH) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The multiset of word runs of each text: sorted elements and their counts."""
     bags = []
     for _, words, at in hashing.word_hashes(texts):
         elements, counts, rows = count_shingles(words, at, width)
@@ -114,11 +109,6 @@ def _bags(texts: pa.Array, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
     return bags
 
 
-def similar_texts(a: pa.Array, b: pa.Array, width: int = WIDTH, threshold: float = THRESHOLD) -> pa.Array:
-    """Whether each pair of texts has a weighted Jaccard similarity of at least ``threshold``."""
-    return pa.array([weighted_jaccard(x, y) >= threshold for x, y in zip(_bags(a, width), _bags(b, width))], pa.bool_())
-
-
 def signed_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Rows (doc_id, digest, digest2, bands): a hash of the whole multiset and the band keys.
 
@@ -173,7 +163,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["id"])
     )
     rows = items.select(F.col("first.doc_id").alias("id"), F.explode("first.bands").alias("band"))
-    roots = link(rows, texts, similar_texts)
+    roots = link(rows, texts, word_run_bags, THRESHOLD, OUTLINE_WORDS)
     placed = items.select("digest", "digest2", "n", F.col("first.doc_id").alias("id")).join(roots, "id", "left")
     grouped = placed.where("n > 1 or root is not null").select(
         "digest", "digest2", F.coalesce("root", "id").alias("class_id")

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -57,6 +58,27 @@ def test_components_match_union_find(spark):
     assert {r.id: r.root for r in found} == {x: root(x) for e in edges if e[0] != e[1] for x in e}
 
 
+def test_no_link_of_a_crowded_bucket_is_missed(spark, monkeypatch):
+    monkeypatch.setattr(linking, "SLICE_MEMBERS", 16)
+    rng = random.Random(6)
+    # All share a passage; every text is an edit of an earlier one, so links are close to the threshold.
+    texts = [words(rng, 60).split() for _ in range(4)]
+    for _ in range(76):
+        copy = list(rng.choice(texts))
+        for at in rng.sample(range(60), rng.choice([1, 1, 2, 3])):
+            copy[at] = words(rng, 1)
+        texts.append(copy)
+    texts = [" ".join(t) for t in texts]
+    bags = near_duplicates.word_run_bags(pa.array(texts))
+    links = [(i, j) for i in range(80) for j in range(i) if linking.weighted_jaccard(bags[i], bags[j]) >= 0.8]
+    expected = linking.components(spark.createDataFrame(links, "a long, b long")).collect()
+    rows = spark.createDataFrame([(i, 1) for i in range(80)], "id long, band long")
+    known = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = linking.link(rows, lambda ids: known.join(ids, "id"), near_duplicates.word_run_bags, 0.8, 16, rounds=0)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in expected}
+    assert len({r.root for r in expected}) > 3
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = np.random.default_rng(0)
     elements = rng.integers(1, 2**40, 400).astype(np.uint64)
