@@ -27,7 +27,7 @@ from riskloom.sources.tables import read_table
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 STEPS = 40
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 SLICE_CHARS = 1_000_000
 
 CONTRACT_SQL = """
@@ -156,12 +156,12 @@ class BytePairCoder:
         return decoded
 
 
-def _slices(column: pa.Array, weigh) -> Iterator[tuple[int, list]]:
-    """Runs of values of about ``SLICE_CHARS`` together."""
+def _slices(column: pa.Array) -> Iterator[tuple[int, list]]:
+    """Runs of values of about ``SLICE_CHARS`` together, null as None."""
     first, held, weight = 0, [], 0
-    for value in column.to_pylist():
-        held.append(value)
-        weight += weigh(value)
+    for value in column:
+        held.append(value.as_py())
+        weight += len(held[-1] or "")
         if weight >= SLICE_CHARS:
             yield first, held
             first, held, weight = first + len(held), [], 0
@@ -169,38 +169,56 @@ def _slices(column: pa.Array, weigh) -> Iterator[tuple[int, list]]:
         yield first, held
 
 
-def _append_column(docs: DataFrame, source: str, name: str, work, ranks_file: bytes) -> DataFrame:
-    """``docs`` with binary column ``name``: ``work(coder, values)`` over the values of ``source``."""
+def _encoded(coder: BytePairCoder, texts: list[str | None]) -> list[bytes]:
+    return coder.encode([t or "" for t in texts])
+
+
+def _decoded(coder: BytePairCoder, ids: list[bytes | None]) -> list[bytes]:
+    return coder.decode([i or b"" for i in ids])
+
+
+def _append_columns(docs: DataFrame, source: str, steps: dict, ranks_file: bytes) -> DataFrame:
+    """``docs`` with a binary column for each of ``steps`` (name: work), each made from the one before.
+
+    All steps run in one pass, so an executor core has one coder in memory, not one per step.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)
-    docs = docs.drop(name)
+    docs = docs.drop(*steps)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = BytePairCoder.of(shared.value)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(source))
-            for first, values in _slices(column, lambda v: len(v or "")):
-                made = pa.array(work(coder, values), pa.binary())
+            for first, values in _slices(column):
+                made = []
+                for work in steps.values():
+                    values = work(coder, values)
+                    made.append(pa.array(values, pa.binary()))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(first, len(values)).columns, made], [*batch.schema.names, name]
+                    [*batch.slice(first, len(values)).columns, *made], [*batch.schema.names, *steps]
                 )
 
-    return docs.mapInArrow(run, docs.select("*", F.lit(b"").alias(name)).schema)
+    return docs.mapInArrow(run, docs.select("*", *[F.lit(b"").alias(name) for name in steps]).schema)
 
 
 def encode_texts(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """``docs`` with ``ids``: the tokens of ``text`` as packed little-endian 32-bit integers; null counts as empty."""
-    return _append_column(docs, "text", "ids", lambda coder, texts: coder.encode([t or "" for t in texts]), ranks_file)
+    return _append_columns(docs, "text", {"ids": _encoded}, ranks_file)
 
 
 def decode_ids(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     """``encoded`` with ``decoded``: the bytes that ``ids`` stand for; null counts as no ids."""
-    return _append_column(encoded, "ids", "decoded", lambda coder, ids: coder.decode([i or b"" for i in ids]), ranks_file)
+    return _append_columns(encoded, "ids", {"decoded": _decoded}, ranks_file)
+
+
+def encode_and_decode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
+    """``docs`` with ``ids`` and, decoded from them again, ``decoded``, in one pass."""
+    return _append_columns(docs, "text", {"ids": _encoded, "decoded": _decoded}, ranks_file)
 
 
 def encode_round_trip(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """Token count of every document and digests of its ids and of what they decode to."""
-    coded = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks_file).drop("text"), ranks_file)
-    return coded.select(
+    return encode_and_decode(docs.select("doc_id", "text"), ranks_file).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
