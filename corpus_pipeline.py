@@ -53,8 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed as 32-bit integers, and whether they decode to its text."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    coded = byte_bpe.encode_and_decode(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return coded.select(
         "doc_id",
         "lang",
