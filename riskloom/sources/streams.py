@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,54 +83,33 @@ def kafka_messages(spark: SparkSession, servers: str, topics: str, max_offsets_p
 
 def run_available(
     spark: SparkSession,
-    stream: DataFrame,
+    rows: DataFrame,
     name: str,
-    output_mode: str = "append",
-    checkpoint: str | None = None,
-    sink: str | None = None,
-    batch_writer: Callable[[DataFrame, str], None] | None = None,
+    store: str | None = None,
+    reduce_batch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
-    """Run a streaming query over everything available now; return the sink path.
-
-    The sink is a Parquet folder under the shared folder; append mode writes
-    it with the file sink (exactly once through the checkpoint), other modes
-    write each micro-batch's updated rows through ``foreachBatch`` into a
-    folder named by the batch id, once, so a replayed batch is not written
-    twice.
-    Passing the same ``checkpoint`` and ``sink`` resumes a stopped query.
-    """
-    base = job_dir(spark, name)
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    sink = sink or f"{base}/table"
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if output_mode == "append" and batch_writer is None:
-        query = writer.outputMode("append").format("parquet").option("path", sink).start()
-    else:
-        write = batch_writer or write_batch_once
-
-        def each(batch: DataFrame, batch_id: int) -> None:
-            write(batch, f"{sink}/b{batch_id:012d}")
-
-        query = writer.outputMode(output_mode).foreachBatch(each).start()
-    query.awaitTermination()
-    return sink
+    """Append everything available now of the streamed ``rows`` to a Parquet table; return its path.
 
+    ``store`` holds the checkpoint and the table. A call with the same ``store`` resumes
+    there; without one, a new folder under the shared folder is used. The file sink
+    writes each row exactly once.
 
-def write_batch_once(batch: DataFrame, path: str) -> None:
-    """Write one micro-batch to its own folder, once.
-
-    A batch replayed after a restart finds its folder already written and
-    is skipped, so the sink holds every batch exactly once and nothing is
-    ever overwritten.
+    ``reduce_batch`` condenses every micro-batch before it is stored. A batch replayed
+    after a crash is then appended again, whole, so readers must fold the stored rows with
+    a function that copies do not change, such as a maximum or a union.
     """
-    try:
-        batch.write.mode("errorifexists").parquet(path)
-    except AnalysisException as err:
-        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
-            raise
+    store = (store or job_dir(spark, name)).rstrip("/")
+    table = f"{store}/table"
+    writer = rows.writeStream.option("checkpointLocation", f"{store}/checkpoint").trigger(availableNow=True)
+    if reduce_batch is None:
+        query = writer.outputMode("append").format("parquet").option("path", table).start()
+    else:
+        query = writer.foreachBatch(lambda batch, _: reduce_batch(batch).write.mode("append").parquet(table)).start()
+    query.awaitTermination()
+    return table
 
 
-def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_sink(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a sink folder; an empty run gives an empty frame of ``schema``."""
     try:
         return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)

@@ -1,77 +1,51 @@
 """Structured Streaming jobs over the message streams and the feature log.
 
-Each job reads its source as a stream with a declared schema, de-duplicates
-redelivered messages within an event-time watermark, derives its rows and
-writes them to a Parquet table under the shared folder with a checkpoint, so
-a stopped job resumes where it left off without duplicates. The public
-functions run the job over everything available now and return the table
-it wrote.
-
-Aggregating jobs run in update mode: every micro-batch appends the updated
-rows of its keys, tagged with the batch id, and readers keep the latest
-version of each key.
+Each job reads its source as a stream with a declared schema and appends the
+rows it derives to a Parquet table. Derivation keeps no state and no watermark,
+so a message is never too late. What depends on several messages (sessions,
+daily values, cooldowns, redeliveries) is worked out from the stored rows, so
+neither the order of arrival nor a restart changes a result.
+
+Every job takes ``store``, a folder for its checkpoint and table. With the same
+``store`` a later call takes up where the last one stopped; without one, the job
+runs over everything available in a new folder under the shared one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.timecols import event_instant, wall_clock
 from riskloom.operators.versions import latest_per_key
 from riskloom.plans.text_features import process_new_filings
-from riskloom.sources.streams import read_sink, read_table_stream, run_available, write_batch_once
+from riskloom.sources.streams import read_sink, read_table_stream, run_available
 from riskloom.streaming import messages as msg
 from riskloom.streaming import state
 
-LATE_MESSAGES = "1 hour"
-LATE_FEATURES = "30 days"
-
 DEFAULT_ALERT_RULES = [("volatility_spike", "rt_price_volatility", 0.9, 15 * 60)]
+EXPOSURE_DAYS = 7
 
 
-def message_stream(spark: SparkSession, base_dir: str, late: str = LATE_MESSAGES) -> DataFrame:
-    """Messages as a stream, watermarked on arrival, redeliveries dropped."""
-    raw = read_table_stream(spark, base_dir, "stream_messages")
-    marked = raw.withColumn("wm", event_instant(F.col("received_at"))).withWatermark("wm", late)
-    return marked.dropDuplicatesWithinWatermark(["message_id"])
-
-
-def watermark_features(raw: DataFrame, late: str = LATE_FEATURES) -> DataFrame:
-    """Watermark feature rows on feature time; rows later than ``late`` are dropped by stateful steps."""
-    return raw.withColumn("wm", event_instant(F.col("feature_ts"))).withWatermark("wm", late)
-
-
-def feature_stream(spark: SparkSession, base_dir: str, late: str = LATE_FEATURES) -> DataFrame:
-    """Feature-log rows as a stream, watermarked on feature time."""
-    return watermark_features(read_table_stream(spark, base_dir, "feature_log"), late)
-
-
-def _run(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
-    out = stream.drop("wm") if "wm" in stream.columns else stream
-    path = run_available(spark, out, name)
-    return read_sink(spark, path, out.schema)
-
+def _append(spark: SparkSession, rows: DataFrame, name: str, store: str | None) -> DataFrame:
+    """Append the streamed ``rows`` to the job's table; return all of it."""
+    return read_sink(spark, run_available(spark, rows, name, store), rows.schema)
 
-def _write_versioned(batch: DataFrame, path: str) -> None:
-    batch_id = int(path.rsplit("/b", 1)[1])
-    write_batch_once(batch.withColumn("_batch", F.lit(batch_id)), path)
 
-
-def _run_updates(spark: SparkSession, stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    path = run_available(spark, stream, name, output_mode="update", batch_writer=_write_versioned)
-    schema = T.StructType(stream.schema.fields + [T.StructField("_batch", T.IntegerType())])
-    versions = read_sink(spark, path, schema)
-    return latest_per_key(versions, keys, ["_batch"]).drop("_batch")
+def _from_messages(
+    spark: SparkSession, base_dir: str, derive: Callable[[DataFrame], DataFrame], name: str, store: str | None
+) -> DataFrame:
+    """Rows derived from each message, stored as they arrive; redelivered messages count once."""
+    parsed = msg.parse_messages(read_table_stream(spark, base_dir, "stream_messages"))
+    return _append(spark, derive(parsed), name, store).dropDuplicates(["message_id"])
 
 
-def stream_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_message_rejects(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Quarantine table: unroutable or incomplete messages with one reason each."""
-    parsed = msg.parse_messages(message_stream(spark, base_dir))
-    return _run(spark, msg.rejects(parsed), "message-rejects")
+    return _from_messages(spark, base_dir, msg.rejects, "message-rejects", store)
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:
@@ -79,93 +53,121 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("stream", "reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def stream_news_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined messages per stream and reason, from one run of the reject job."""
+    return reject_counts(stream_message_rejects(spark, base_dir))
+
+
+def stream_news_features(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """rt_news_sentiment and rt_supply_chain_relevance per accepted news message."""
-    parsed = msg.parse_messages(message_stream(spark, base_dir))
-    return _run(spark, msg.news_features(parsed), "news-features")
+    return _from_messages(spark, base_dir, msg.news_features, "news-features", store)
 
 
-def stream_financial_update_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_financial_update_features(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Guidance-change and inventory-level rows per financial-update message."""
-    parsed = msg.parse_messages(message_stream(spark, base_dir))
-    return _run(spark, msg.financial_update_features(parsed), "financial-update-features")
+    return _from_messages(spark, base_dir, msg.financial_update_features, "financial-update-features", store)
 
 
-def stream_supplier_event_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_supplier_event_risk(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Fixed risk score per supplier-event message."""
-    parsed = msg.parse_messages(message_stream(spark, base_dir))
-    return _run(spark, msg.supplier_event_features(parsed), "supplier-event-risk")
+    rows = _from_messages(spark, base_dir, msg.supplier_event_features, "supplier-event-risk", store)
+    return rows.drop("supplier_id")
 
 
-def _ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = msg.parse_messages(message_stream(spark, base_dir))
-    return msg.market_ticks(parsed)
+def supplier_event_exposure(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Per company and day, the supplier events of that day and the six before: count, highest risk, suppliers.
 
+    Days without an event in their window have no row. Events without a supplier
+    count, but add none to ``suppliers``.
+    """
+    events = _from_messages(spark, base_dir, msg.supplier_event_features, "supplier-event-exposure", store)
+    first = F.to_date("event_time")
+    days = F.explode(F.sequence(first, F.date_add(first, EXPOSURE_DAYS - 1))).alias("day")
+    return (
+        events.select("company_id", days, "value", "supplier_id")
+        .groupBy("company_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.max("value").alias("max_risk"),
+            F.sort_array(F.collect_set("supplier_id")).alias("suppliers"),
+        )
+    )
+
+
+def _ticks(spark: SparkSession, base_dir: str, store: str | None) -> DataFrame:
+    return _from_messages(spark, base_dir, msg.market_ticks, "ticks", store)
 
-def stream_price_volatility(spark: SparkSession, base_dir: str, keep: int = 20, gap_seconds: int = 3600) -> DataFrame:
+
+def stream_price_volatility(
+    spark: SparkSession, base_dir: str, keep: int = 20, gap_seconds: int = 3600, store: str | None = None
+) -> DataFrame:
     """rt_price_volatility: variance of the last prices of each ticker's session."""
-    feats = state.stateful_tick_feature(_ticks(spark, base_dir), "variance", keep, gap_seconds, msg.TTL_SECONDS["rt_price_volatility"])
-    return _run(spark, feats, "price-volatility")
+    ttl = msg.TTL_SECONDS["rt_price_volatility"]
+    return state.price_volatility_batch(_ticks(spark, base_dir, store), keep, gap_seconds, ttl)
 
 
-def stream_volume_surge(spark: SparkSession, base_dir: str, keep: int = 9, gap_seconds: int = 7200) -> DataFrame:
+def stream_volume_surge(
+    spark: SparkSession, base_dir: str, keep: int = 9, gap_seconds: int = 7200, store: str | None = None
+) -> DataFrame:
     """rt_volume_surge: volume over the mean of the previous volumes of the session."""
-    feats = state.stateful_tick_feature(_ticks(spark, base_dir), "surge", keep, gap_seconds, msg.TTL_SECONDS["rt_volume_surge"])
-    return _run(spark, feats, "volume-surge")
+    ttl = msg.TTL_SECONDS["rt_volume_surge"]
+    return state.volume_surge_batch(_ticks(spark, base_dir, store), keep, gap_seconds, ttl)
 
 
-def stream_throughput_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_throughput_by_minute(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Per stream and arrival minute: messages, bad payloads and mean arrival delay."""
-    stream = message_stream(spark, base_dir)
-    minute = F.window("wm", "1 minute").alias("w")
-    counts = msg.throughput_by_minute(stream, minute)
-    shaped = counts.select(
-        "stream", wall_clock(F.col("w.start")).alias("minute"), "messages", "bad_payload", "mean_delay_s"
-    )
-    return _run_updates(spark, shaped, "throughput-by-minute", ["stream", "minute"])
+    return msg.throughput_by_minute(_from_messages(spark, base_dir, msg.arrivals, "throughput-by-minute", store))
 
 
-def stream_active_tickers_approx(spark: SparkSession, base_dir: str, lg_k: int = 12) -> DataFrame:
+def stream_active_tickers_approx(
+    spark: SparkSession, base_dir: str, lg_k: int = 12, store: str | None = None
+) -> DataFrame:
     """Approximate distinct tickers per stream and day from mergeable HLL sketches.
 
-    A sketch with 2^12 buckets has about 1.6 % relative error and counts
-    small sets exactly; the per-(stream, day) state is one sketch.
+    A sketch with 2^12 buckets has about 1.6 % relative error and counts small sets
+    exactly. Every micro-batch stores one sketch per stream and day, and readers merge
+    them; a message that comes twice changes no sketch.
     """
-    parsed = msg.parse_messages(message_stream(spark, base_dir))
+    parsed = msg.parse_messages(read_table_stream(spark, base_dir, "stream_messages"))
     valid = parsed.where(F.col("fields").isNotNull() & F.col("ticker").isNotNull())
-    daily = valid.groupBy("stream", F.window("wm", "1 day").alias("w")).agg(
-        F.hll_sketch_agg("ticker", lg_k).alias("sketch")
-    )
-    shaped = daily.select(
-        "stream", F.to_date(wall_clock(F.col("w.start"))).alias("day"),
-        F.hll_sketch_estimate("sketch").alias("tickers"),
-    )
-    return _run_updates(spark, shaped, "active-tickers", ["stream", "day"])
+    rows = valid.select("stream", F.to_date("received_at").alias("day"), "ticker")
+    sketches = lambda batch: batch.groupBy("stream", "day").agg(F.hll_sketch_agg("ticker", lg_k).alias("sketch"))
+    path = run_available(spark, rows, "active-tickers", store, reduce_batch=sketches)
+    stored = read_sink(spark, path, "stream string, day date, sketch binary")
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("tickers")
+    return stored.groupBy("stream", "day").agg(merged)
 
 
-def stream_latest_daily_feature(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per company, real-time feature and day: the last value written."""
-    rt = feature_stream(spark, base_dir).where(F.col("feature_name").startswith("rt_"))
-    latest = rt.groupBy("company_id", "feature_name", F.window("wm", "1 day").alias("w")).agg(
-        F.max_by(F.struct("feature_value", "written_at"), F.struct("written_at", "feature_ts")).alias("v")
-    )
-    shaped = latest.select(
-        "company_id", "feature_name", F.to_date(wall_clock(F.col("w.start"))).alias("day"),
-        F.col("v.feature_value").alias("value"), F.col("v.written_at").alias("written_at"),
+def stream_latest_daily_feature(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Per company, real-time feature and day: the last value written.
+
+    Every micro-batch stores its latest rows, and readers take the latest of those,
+    so a correction counts however late it comes.
+    """
+    rows = read_table_stream(spark, base_dir, "feature_log").where(F.col("feature_name").startswith("rt_"))
+    rows = rows.select(
+        "company_id", "feature_name", F.to_date("feature_ts").alias("day"),
+        F.col("feature_value").alias("value"), "written_at", "feature_ts",
     )
-    return _run_updates(spark, shaped, "latest-daily-feature", ["company_id", "feature_name", "day"])
+    latest = lambda df: latest_per_key(df, ["company_id", "feature_name", "day"], ["written_at", "feature_ts"])
+    path = run_available(spark, rows, "latest-daily-feature", store, reduce_batch=latest)
+    return latest(read_sink(spark, path, rows.schema)).drop("feature_ts")
 
 
 def stream_alert_cooldown(
-    spark: SparkSession, base_dir: str, rules: list[tuple[str, str, float, int]] | None = None
+    spark: SparkSession,
+    base_dir: str,
+    rules: list[tuple[str, str, float, int]] | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Threshold alerts on streamed feature values, at most one per rule cooldown.
 
-    ``rules`` are (name, feature_name, threshold, cooldown seconds).
+    ``rules`` are (name, feature_name, threshold, cooldown seconds). The breaches are
+    stored; which of them fire follows from their feature times.
     """
     rules = rules or DEFAULT_ALERT_RULES
-    hits = state.breaches(feature_stream(spark, base_dir), rules)
-    return _run(spark, state.stateful_cooldown(hits, rules), "alert-cooldown")
+    hits = state.breaches(read_table_stream(spark, base_dir, "feature_log"), rules)
+    return state.cooldown_batch(_append(spark, hits, "alert-cooldown", store), rules)
 
 
 FEATURE_ROW_COLUMNS = ["company_id", "feature_name", "feature_value", "feature_type", "source", "feature_ts", "ttl_seconds", "metadata"]
@@ -198,26 +200,68 @@ def realtime_feature_rows(parsed: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def stream_feature_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole real-time job: messages in, rt_ feature rows appended to the store.
+def stream_feature_ingest(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The whole real-time job: messages in, rt_ feature rows out, in feature-log shape.
 
-    Validates and routes every message (rejects go to their own table),
-    derives the stateless features per message and the stateful tick
-    features per ticker, stamps each row with its family's time-to-live
-    (the store's live view expires it) and the message id, and appends
-    them with exactly-once file output through the checkpoint.
+    Validates and routes every message (rejects go to their own table), derives the
+    features of single messages and those of each ticker's sessions, and stamps each row
+    with its family's time-to-live (the store's live view expires it) and the message id.
     """
-    parsed = msg.parse_messages(message_stream(spark, base_dir))
-    stateless = realtime_feature_rows(parsed)
-    run_available(spark, msg.rejects(parsed).drop("wm"), "ingest-rejects")
-    appended = _run(spark, stateless, "feature-ingest")
-    vol = stream_price_volatility(spark, base_dir)
-    surge = stream_volume_surge(spark, base_dir)
-    ticks = [
-        _feature_rows(vol, "rt_price_volatility", "value", "real_time_market"),
-        _feature_rows(surge, "rt_volume_surge", "value", "real_time_market"),
+    part = lambda name: f"{store.rstrip('/')}/{name}" if store else None
+    parsed = msg.parse_messages(read_table_stream(spark, base_dir, "stream_messages"))
+    run_available(spark, msg.rejects(parsed), "ingest-rejects", part("rejects"))
+    single = _append(spark, realtime_feature_rows(parsed), "feature-ingest", part("features")).dropDuplicates()
+    ticks = _ticks(spark, base_dir, part("ticks"))
+    sessions = [
+        _feature_rows(state.price_volatility_batch(ticks), "rt_price_volatility", "value", "real_time_market"),
+        _feature_rows(state.volume_surge_batch(ticks), "rt_volume_surge", "value", "real_time_market"),
     ]
-    return reduce(lambda a, b: a.unionByName(b), ticks, appended.select(*FEATURE_ROW_COLUMNS))
+    return reduce(DataFrame.unionByName, sessions, single.select(*FEATURE_ROW_COLUMNS))
+
+
+def filing_ingest(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
+    """Incremental filing job as a stream: new filings in, features and processed ids out.
+
+    Every micro-batch keeps the latest fetch per accession, skips
+    accessions already in ``store``/processed (a left-anti join, not a
+    lookup per filing), appends the four text features per new filing to
+    ``store``/features and records the filings as processed. Re-running
+    over the same input adds nothing. A batch that stopped between the two
+    writes appends its features again; the returned table holds them once.
+    """
+    processed_path = f"{store}/processed"
+    features_path = f"{store}/features"
+    processed_schema = T.StructType(
+        [
+            T.StructField("accession_no", T.StringType()),
+            T.StructField("processor_version", T.StringType()),
+            T.StructField("success", T.BooleanType()),
+        ]
+    )
+    feature_schema = T.StructType(
+        [
+            T.StructField("accession_no", T.StringType()),
+            T.StructField("company_id", T.StringType()),
+            T.StructField("feature_name", T.StringType()),
+            T.StructField("value", T.DoubleType()),
+        ]
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        done = read_sink(spark, processed_path, processed_schema)
+        feats, records = process_new_filings(batch, done)
+        feats.write.mode("append").parquet(features_path)
+        records.write.mode("append").parquet(processed_path)
+
+    stream = read_table_stream(spark, base_dir, "filings").select("accession_no", "company_id", "fetched_at", "content")
+    query = (
+        stream.writeStream.option("checkpointLocation", f"{store}/checkpoint")
+        .trigger(availableNow=True)
+        .foreachBatch(each)
+        .start()
+    )
+    query.awaitTermination()
+    return read_sink(spark, features_path, feature_schema).dropDuplicates(["accession_no", "feature_name"])
 
 
 _NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
@@ -328,51 +372,13 @@ SELECT company_id, feature_name, CAST(feature_ts AS DATE) AS day,
 FROM feature_log WHERE starts_with(feature_name, 'rt_') GROUP BY ALL
 """
 
-
-def filing_ingest(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
-    """Incremental filing job as a stream: new filings in, features and processed ids out.
-
-    Every micro-batch keeps the latest fetch per accession, skips
-    accessions already in ``store``/processed (a left-anti join, not a
-    lookup per filing), appends the four text features per new filing to
-    ``store``/features and records the filings as processed. Re-running
-    over the same input adds nothing. Returns the feature table.
-    """
-    processed_path = f"{store}/processed"
-    features_path = f"{store}/features"
-    processed_schema = T.StructType(
-        [
-            T.StructField("accession_no", T.StringType()),
-            T.StructField("processor_version", T.StringType()),
-            T.StructField("success", T.BooleanType()),
-        ]
-    )
-    feature_schema = T.StructType(
-        [
-            T.StructField("accession_no", T.StringType()),
-            T.StructField("company_id", T.StringType()),
-            T.StructField("feature_name", T.StringType()),
-            T.StructField("value", T.DoubleType()),
-        ]
-    )
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        done = read_sink(spark, processed_path, processed_schema)
-        feats, records = process_new_filings(batch, done)
-        feats.write.mode("append").parquet(features_path)
-        records.write.mode("append").parquet(processed_path)
-
-    stream = read_table_stream(spark, base_dir, "filings").select("accession_no", "company_id", "fetched_at", "content")
-    query = (
-        stream.writeStream.option("checkpointLocation", f"{store}/checkpoint")
-        .trigger(availableNow=True)
-        .foreachBatch(each)
-        .start()
-    )
-    query.awaitTermination()
-    return read_sink(spark, features_path, feature_schema)
-
-
-def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantined messages per stream and reason, from one run of the reject job."""
-    return reject_counts(stream_message_rejects(spark, base_dir))
+SUPPLIER_EVENT_EXPOSURE_SQL = _MESSAGES_SQL + """
+, e AS (
+  SELECT ticker, CAST(received_at AS DATE) AS first, nullif(trim(obj->>'supplier_id'), '') AS supplier,
+    CASE obj->>'event_type' """ + " ".join(f"WHEN '{n}' THEN {v}" for n, v in msg.lx.SUPPLIER_EVENT_RISK) + """ ELSE 0.5 END AS risk
+  FROM r WHERE reason IS NULL AND stream = 'supplier_events_stream'
+)
+SELECT ticker AS company_id, first + CAST(d.i AS INTEGER) AS day, count(*) AS events, max(risk) AS max_risk,
+  coalesce(list_sort(list(DISTINCT supplier) FILTER (supplier IS NOT NULL)), []) AS suppliers
+FROM e, range(7) d(i) GROUP BY ALL
+"""

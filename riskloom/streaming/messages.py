@@ -52,6 +52,17 @@ def plain_number(text: Column) -> Column:
     return F.when(t.rlike(_PLAIN_DECIMAL), t.cast("double"))
 
 
+def payload_fields() -> Column:
+    """The payload's fields as a map; null unless it is one whole JSON object.
+
+    Spark's JSON reader ignores text after a closing brace. As the only element of an
+    array, an object with anything after it does not parse.
+    """
+    wrapped = F.concat(F.lit("["), "payload", F.lit("]"))
+    objects = F.from_json(wrapped, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    return F.when(F.size(objects) == 1, objects[0])
+
+
 def field(name: str) -> Column:
     """A payload field by name (null when absent)."""
     return F.col("fields").getItem(name)
@@ -60,7 +71,7 @@ def field(name: str) -> Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the parsed payload map ``fields``, the normalised ``ticker`` and
     the first rejection ``reason`` (null for a valid message)."""
-    parsed = messages.withColumn("fields", F.from_json("payload", T.MapType(T.StringType(), T.StringType())))
+    parsed = messages.withColumn("fields", payload_fields())
     ticker = F.upper(F.trim(field("company_id")))
     parsed = parsed.withColumn("ticker", F.when(ticker != "", ticker))
     s = F.col("stream")
@@ -98,7 +109,6 @@ def market_ticks(parsed: DataFrame) -> DataFrame:
         F.col("received_at").alias("event_time"),
         plain_number(field("price")).alias("price"),
         plain_number(field("volume")).alias("volume"),
-        *(["wm"] if "wm" in parsed.columns else []),
     )
     return ticks.where(F.col("price").isNotNull() & F.col("volume").isNotNull())
 
@@ -141,7 +151,8 @@ def financial_update_features(parsed: DataFrame) -> DataFrame:
 
 
 def supplier_event_features(parsed: DataFrame) -> DataFrame:
-    """Fixed risk score per supplier event type."""
+    """Fixed risk score per supplier event type, with the supplier if it is named."""
+    supplier = F.trim(field("supplier_id"))
     event = field("event_type")
     risk = F.lit(lx.SUPPLIER_EVENT_DEFAULT)
     for name, score in reversed(lx.SUPPLIER_EVENT_RISK):
@@ -153,16 +164,25 @@ def supplier_event_features(parsed: DataFrame) -> DataFrame:
         F.col("received_at").alias("event_time"),
         risk.alias("value"),
         F.lit(TTL_SECONDS["rt_supplier_event_risk"]).cast("bigint").alias("ttl_seconds"),
+        F.when(supplier != "", supplier).alias("supplier_id"),
+    )
+
+
+def arrivals(parsed: DataFrame) -> DataFrame:
+    """What the health counters need of each message: arrival minute, delay, and whether its payload is bad."""
+    return parsed.select(
+        "message_id",
+        "stream",
+        F.date_trunc("minute", "received_at").cast("timestamp_ntz").alias("minute"),
+        F.col("fields").isNull().alias("bad"),
+        (F.timestamp_diff("MICROSECOND", F.col("produced_at"), F.col("received_at")) / 1e6).alias("delay_s"),
     )
 
 
-def throughput_by_minute(messages: DataFrame, minute: Column | None = None) -> DataFrame:
-    """Per-stream, per-minute health counters over de-duplicated messages."""
-    parsed = messages.withColumn("fields", F.from_json("payload", T.MapType(T.StringType(), T.StringType())))
-    delay = F.timestamp_diff("MICROSECOND", F.col("produced_at"), F.col("received_at")) / 1e6
-    bucket = minute if minute is not None else F.date_trunc("minute", "received_at").cast("timestamp_ntz").alias("minute")
-    return parsed.groupBy("stream", bucket).agg(
+def throughput_by_minute(arrived: DataFrame) -> DataFrame:
+    """Per-stream, per-minute health counters over de-duplicated ``arrivals``."""
+    return arrived.groupBy("stream", "minute").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("fields").isNull()).alias("bad_payload"),
-        F.avg(delay).alias("mean_delay_s"),
+        F.count_if("bad").alias("bad_payload"),
+        F.avg("delay_s").alias("mean_delay_s"),
     )

@@ -99,15 +99,6 @@ def test_purge_and_merges(spark, base_dir):
     assert rows.count() == 2 * news.count() and again.count() == 0
 
 
-def test_replayed_batch_is_written_once(spark, tmp_path):
-    from riskloom.sources.streams import write_batch_once
-
-    path = str(tmp_path / "b000000000001")
-    write_batch_once(spark.range(5), path)
-    write_batch_once(spark.range(5), path)
-    assert spark.read.parquet(path).count() == 5
-
-
 def test_read_range_pushes_bounds(spark, base_dir):
     from riskloom.sources.tables import read_range
 

@@ -1,7 +1,6 @@
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from riskloom.sources.streams import FEATURE_LOG_SCHEMA, STREAM_MESSAGES_SCHEMA
 from riskloom.sources.tables import read_table
 from riskloom.streaming import jobs, state
 from riskloom.streaming import messages as msg
@@ -17,6 +16,7 @@ CASES = [
     (jobs.stream_price_volatility, jobs.STREAM_PRICE_VOLATILITY_SQL, ["message_id", "company_id", "event_time", "value", "ttl_seconds"], 1),
     (jobs.stream_volume_surge, jobs.STREAM_VOLUME_SURGE_SQL, ["message_id", "company_id", "event_time", "value", "ttl_seconds"], 1),
     (jobs.stream_throughput_by_minute, jobs.STREAM_THROUGHPUT_BY_MINUTE_SQL, ["stream", "minute", "messages", "bad_payload", "mean_delay_s"], 2),
+    (jobs.supplier_event_exposure, jobs.SUPPLIER_EVENT_EXPOSURE_SQL, ["company_id", "day", "events", "max_risk", "suppliers"], 2),
     (jobs.stream_latest_daily_feature, jobs.STREAM_LATEST_DAILY_FEATURE_SQL, ["company_id", "feature_name", "day", "value", "written_at"], 3),
 ]
 
@@ -83,33 +83,33 @@ def test_stream_feature_ingest_shapes_rows(spark, base_dir):
     assert rows.where("ttl_seconds IS NULL OR feature_ts IS NULL").count() == 0
 
 
-def test_restart_from_checkpoint_adds_no_duplicates(spark, base_dir, tmp_path):
-    from riskloom.sources.streams import read_sink, run_available
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
 
-    def rejects():
-        return msg.rejects(msg.parse_messages(jobs.message_stream(spark, base_dir)))
 
-    checkpoint, sink = str(tmp_path / "checkpoint"), str(tmp_path / "sink")
-    run_available(spark, rejects(), "restart", checkpoint=checkpoint, sink=sink)
-    first = read_sink(spark, sink, rejects().schema).count()
-    run_available(spark, rejects(), "restart", checkpoint=checkpoint, sink=sink)
-    again = read_sink(spark, sink, rejects().schema)
-    assert again.count() == first
-    assert again.groupBy("message_id").count().where("count > 1").count() == 0
-
-
-def test_update_mode_restart_keeps_one_version_per_batch(spark, base_dir, tmp_path):
-    from riskloom.sources.streams import run_available
+def test_late_and_redelivered_messages_after_a_restart(spark, tmp_path):
+    import datetime as dt
 
-    stream = jobs.message_stream(spark, base_dir)
-    counts = msg.throughput_by_minute(stream, F.window("wm", "1 minute").alias("w")).select(
-        "stream", F.col("w.start").cast("timestamp_ntz").alias("minute"), "messages"
+    # Made-up messages for the test. The second delivery brings a copy and ticks weeks older than the first.
+    t0 = dt.datetime(2024, 6, 20, 12, 0)
+    tick = lambda n, days, price: (
+        f"m{n}", msg.MARKET, t0 + dt.timedelta(days=days, minutes=n), None, f'{{"company_id": "ABC", "price": "{price}", "volume": "5"}}'
     )
-    checkpoint, sink = str(tmp_path / "ck"), str(tmp_path / "out")
-    run_available(spark, counts, "restart-update", "update", checkpoint, sink, jobs._write_versioned)
-    before = spark.read.option("recursiveFileLookup", "true").parquet(sink).count()
-    run_available(spark, counts, "restart-update", "update", checkpoint, sink, jobs._write_versioned)
-    assert spark.read.option("recursiveFileLookup", "true").parquet(sink).count() == before
+    trailing = ("m9", msg.NEWS, t0, None, '{"company_id": "ABC", "headline": "x"} and more')
+    deliveries = [[tick(1, 0, 10), tick(3, 0, 14)], [tick(1, 0, 10), tick(2, 0, 11), tick(0, -30, 7), trailing]]
+    results = []
+    for name, parts in {"once": [sum(deliveries, [])], "twice": deliveries}.items():
+        for i, rows in enumerate(parts):
+            part = spark.createDataFrame(rows, STREAM_MESSAGES_SCHEMA).coalesce(1)
+            part.write.mode("append").parquet(f"{tmp_path}/{name}/stream_messages.parquet")
+            found = [
+                _rows(job(spark, f"{tmp_path}/{name}", store=f"{tmp_path}/{name}-{job.__name__}"))
+                for job in (jobs.stream_price_volatility, jobs.stream_message_rejects, jobs.stream_active_tickers_approx,
+                            jobs.stream_throughput_by_minute)
+            ]
+        results.append(found)
+    assert results[0] == results[1]
+    assert [len(rows) for rows in found[:2]] == [4, 1] and found[1][0][2] == "bad_json"
 
 
 class _State:
@@ -161,35 +161,19 @@ def test_tick_state_carries_across_batches(kind, keep, gap):
     assert np.allclose(whole["value"].to_numpy(), split["value"].to_numpy())
 
 
-def test_late_feature_rows_beyond_watermark_are_ignored(spark, tmp_path):
+def test_late_corrections_of_daily_features_count(spark, tmp_path):
     import datetime as dt
 
-    from riskloom.operators.versions import latest_per_key
-    from riskloom.sources.streams import FEATURE_LOG_SCHEMA, read_sink, run_available
-
-    # Made-up feature rows for the test, delivered as two files.
-    src = str(tmp_path / "src")
+    # Made-up feature rows for the test, delivered as two files; the second corrects a value 40 days old.
     t0 = dt.datetime(2024, 6, 20, 12, 0)
 
-    def row(day_offset, value, written_minutes):
-        ts = t0 + dt.timedelta(days=day_offset)
-        return ("ABC", "rt_news_sentiment", value, "numerical", "real_time_news", ts, 14400, "{}", ts + dt.timedelta(minutes=written_minutes))
-
-    def daily_latest():
-        stream = jobs.watermark_features(spark.readStream.schema(FEATURE_LOG_SCHEMA).parquet(src))
-        latest = stream.groupBy("company_id", F.window("wm", "1 day").alias("w")).agg(
-            F.max_by("feature_value", "written_at").alias("value")
-        )
-        return latest.select("company_id", F.col("w.start").cast("timestamp_ntz").cast("date").alias("day"), "value")
-
-    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
-    spark.createDataFrame([row(0, 0.1, 1), row(40, 0.2, 1)], FEATURE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    run_available(spark, daily_latest(), "late", "update", ck, sink, jobs._write_versioned)
-    # The second file holds a correction 40 days behind the watermark and one on time.
-    spark.createDataFrame([row(0, 0.9, 5), row(40, 0.7, 5)], FEATURE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    run_available(spark, daily_latest(), "late", "update", ck, sink, jobs._write_versioned)
-    schema = daily_latest().schema.add("_batch", T.IntegerType())
-    versions = read_sink(spark, sink, schema)
-    final = {r["day"]: r["value"] for r in latest_per_key(versions, ["company_id", "day"], ["_batch"]).collect()}
-    assert final[(t0 + dt.timedelta(days=40)).date()] == 0.7
-    assert final[t0.date()] == 0.1
+    def deliver(*rows):
+        made = [("ABC", "rt_news_sentiment", value, "numerical", "real_time_news", t0 + dt.timedelta(days=day), 14400, "{}",
+                 t0 + dt.timedelta(days=day, minutes=written)) for day, value, written in rows]
+        frame = spark.createDataFrame(made, FEATURE_LOG_SCHEMA).coalesce(1)
+        frame.write.mode("append").parquet(f"{tmp_path}/feature_log.parquet")
+        found = jobs.stream_latest_daily_feature(spark, str(tmp_path), store=f"{tmp_path}/store")
+        return [r.value for r in found.orderBy("day").collect()]
+
+    assert deliver((0, 0.1, 1), (40, 0.2, 9)) == [0.1, 0.2]
+    assert deliver((0, 0.9, 5), (40, 0.7, 5)) == [0.9, 0.2]
