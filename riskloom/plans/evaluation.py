@@ -8,7 +8,7 @@ than 5 % of the mid-point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import metrics
@@ -333,3 +333,98 @@ SELECT metric, first(model_version ORDER BY value DESC, model_version) AS best_v
   CAST(count(*) AS INTEGER) AS versions
 FROM l GROUP BY metric
 """
+
+
+def calibration_drift(spark: SparkSession, base_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Per model version and month of the call: how far predicted and realised miss rates lie apart.
+
+    ``degraded`` marks months whose gap exceeds that of the version's first month by
+    more than ``tolerance``. Scores that are no probability are left out.
+    """
+    month = F.trunc("call_date", "month").alias("month")
+    scored = scored_set(spark, base_dir).where("score between 0 and 1")
+    monthly = scored.groupBy("model_version", month).agg(
+        F.count(F.lit(1)).alias("calls"), F.avg("score").alias("mean_predicted"), F.avg("y").alias("observed")
+    )
+    gaps = monthly.withColumn("gap", F.abs(F.col("mean_predicted") - F.col("observed")))
+    first = F.first("gap").over(Window.partitionBy("model_version").orderBy("month"))
+    return gaps.withColumn("degraded", F.col("gap") > first + tolerance)
+
+
+CALIBRATION_DRIFT_SQL = SCORED_SET_SQL + """
+, m AS (
+  SELECT s.model_version, CAST(date_trunc('month', c.call_date) AS DATE) AS month, count(*) AS calls,
+    avg(s.score) AS mean_predicted, avg(s.y) AS observed, abs(avg(s.score) - avg(s.y)) AS gap
+  FROM scored s JOIN calls c USING (call_id) WHERE s.score BETWEEN 0 AND 1 GROUP BY ALL
+)
+SELECT *, gap > first_value(gap) OVER (PARTITION BY model_version ORDER BY month) + 0.05 AS degraded FROM m
+"""
+
+
+def attach_outcomes(predictions: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each prediction with the first call after it within its horizon, and whether the miss came true.
+
+    The as-of lookup finds the latest row before a time, so both times are mirrored.
+    """
+    mirror = F.lit("2000-01-01").cast("timestamp_ntz")
+    mirrored = lambda c: F.timestamp_add("MICROSECOND", F.timestamp_diff("MICROSECOND", F.col(c), mirror), mirror)
+    mid = guidance_mid("guidance_eps_low", "guidance_eps_high")
+    later = calls.select(
+        "company_id", "call_id", "call_date", mirrored("call_date").alias("_called"),
+        (-F.col("call_id")).alias("_first"), miss_flag(mid, F.col("actual_eps")).alias("guidance_miss"),
+    )
+    matched = latest_at_or_before(
+        predictions.withColumn("_made", mirrored("prediction_ts")), later, ["company_id"], "_made", "_called", ["_first"],
+        ["call_id", "call_date", "guidance_miss"], strict=True, out="call",
+    )
+    until = F.timestamp_add("HOUR", F.col("horizon_days") * 24, F.col("prediction_ts"))
+    due = matched.withColumn("call", F.when(F.col("call.call_date") <= until, F.col("call")))
+    miss = F.col("call.guidance_miss")
+    return due.select(
+        "prediction_id", "company_id", "risk_score", F.col("call.call_id").alias("call_id"),
+        miss.isNotNull().alias("resolved"), miss.alias("guidance_miss"),
+        (F.col("guidance_miss_probability") - miss.cast("double")).alias("error"),
+    )
+
+
+def prediction_outcomes(
+    spark: SparkSession,
+    base_dir: str,
+    company_id: str | None = None,
+    min_risk_score: float | None = None,
+    max_risk_score: float | None = None,
+    include_resolved: bool = True,
+) -> DataFrame:
+    """Outcome log: every stored prediction with the earnings call it was about."""
+    predictions = read_table(
+        spark, base_dir, "predictions",
+        ["prediction_id", "company_id", "prediction_ts", "horizon_days", "risk_score", "guidance_miss_probability"],
+    )
+    if company_id is not None:
+        predictions = predictions.where(F.col("company_id") == company_id)
+    if min_risk_score is not None:
+        predictions = predictions.where(F.col("risk_score") >= min_risk_score)
+    if max_risk_score is not None:
+        predictions = predictions.where(F.col("risk_score") <= max_risk_score)
+    calls = read_table(
+        spark, base_dir, "earnings_calls",
+        ["call_id", "company_id", "call_date", "guidance_eps_low", "guidance_eps_high", "actual_eps"],
+    )
+    outcomes = attach_outcomes(predictions, calls)
+    return outcomes if include_resolved else outcomes.where(~F.col("resolved"))
+
+
+PREDICTION_OUTCOMES_SQL = """
+WITH c AS (
+  SELECT *, (guidance_eps_low + guidance_eps_high) / 2 AS mid FROM earnings_calls
+), m AS (
+  SELECT p.prediction_id, arg_min_null(c.call_id, (c.call_date, c.call_id)) AS call_id,
+    arg_min_null(c.mid - c.actual_eps > 0.05 * abs(c.mid), (c.call_date, c.call_id)) AS guidance_miss
+  FROM predictions p JOIN c ON c.company_id = p.company_id AND c.call_date > p.prediction_ts
+    AND c.call_date <= p.prediction_ts + to_hours(24 * p.horizon_days)
+  GROUP BY p.prediction_id
+)
+SELECT p.prediction_id, p.company_id, p.risk_score, m.call_id, m.guidance_miss IS NOT NULL AS resolved, m.guidance_miss,
+  p.guidance_miss_probability - CAST(m.guidance_miss AS INTEGER) AS error
+FROM predictions p LEFT JOIN m USING (prediction_id)
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.timecols import ts_lit
 from riskloom.operators.asof import latest_at_or_before
 from riskloom.operators.versions import compact_log, latest_per_key
-from riskloom.operators.windows import positions, trailing_by_blocks
+from riskloom.operators.windows import ordered, positions, trailing_by_blocks
 from riskloom.sources.tables import read_table
 
 KEY = ["company_id", "feature_name", "feature_ts"]
@@ -490,3 +490,44 @@ def purge_expired(store: DataFrame, as_of: str) -> DataFrame:
     """
     exp = expires_at(F.col("feature_ts"), F.col("ttl_seconds"))
     return store.where(exp.isNull() | (exp >= ts_lit(as_of)))
+
+
+def feature_history(
+    spark: SparkSession,
+    base_dir: str,
+    company_id: str | None = None,
+    feature_name: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Every stored value with the time it was the live one, and its change from the value before.
+
+    A value ends with its time-to-live or with the next value, whichever comes first.
+    ``start`` and ``end`` (inclusive) choose rows by feature time and change none.
+    """
+    log = read_table(spark, base_dir, "feature_log", [*KEY, "feature_value", "ttl_seconds", "written_at"])
+    if company_id is not None:
+        log = log.where(F.col("company_id") == company_id)
+    if feature_name is not None:
+        log = log.where(F.col("feature_name") == feature_name)
+    series = ["company_id", "feature_name"]
+    current = compact_features(log, [*KEY, "feature_value", "ttl_seconds"], cluster_by=series)
+    w = ordered(series, ["feature_ts"])
+    until = F.least(expires_at(F.col("feature_ts"), F.col("ttl_seconds")), F.lead("feature_ts").over(w))
+    history = current.select(
+        *series, F.col("feature_ts").alias("valid_from"), until.alias("valid_to"), F.col("feature_value").alias("value"),
+        (F.col("feature_value") - F.lag("feature_value").over(w)).alias("change"),
+    )
+    if start is not None:
+        history = history.where(F.col("valid_from") >= ts_lit(start))
+    if end is not None:
+        history = history.where(F.col("valid_from") <= ts_lit(end))
+    return history
+
+
+FEATURE_HISTORY_SQL = _COMPACTED_SQL + """
+SELECT company_id, feature_name, feature_ts AS valid_from,
+  least(feature_ts + to_seconds(ttl_seconds), lead(feature_ts) OVER w) AS valid_to, feature_value AS value,
+  feature_value - lag(feature_value) OVER w AS change
+FROM compacted WINDOW w AS (PARTITION BY company_id, feature_name ORDER BY feature_ts)
+"""

@@ -164,9 +164,9 @@ def batch_summary(scored: DataFrame, rejected: DataFrame, high: float = 70.0) ->
 
 
 def batch_risk_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every company-day vector of the feature store; invalid ones are left out."""
-    scored, _ = score_with_rejects(vectors_with_validation(spark, base_dir))
-    return scored
+    """Every company-day vector of the feature store with its score, or with the ``reason`` it has none."""
+    scored, rejected = score_with_rejects(vectors_with_validation(spark, base_dir))
+    return scored.unionByName(rejected.select("company_id", "day", "reason"), allowMissingColumns=True)
 
 
 def _name_has_any(fragments):

@@ -13,17 +13,21 @@ Document shapes (public vendor format):
   "10. change percent"}}``
 * overview: ``{"Symbol", "RevenueTTM", "MarketCapitalization",
   "SharesOutstanding", "GrossProfitTTM", "BookValue", "EPS"}``
-* daily series: ``{"Meta Data": {"2. Symbol"}, "Time Series (Daily)":
-  {date: {"1. open", "2. high", "3. low", "4. close", "5. volume"}}}``
+* daily series: ``{"Meta Data": {"Symbol"}, "Time Series": {date: {"open",
+  "high", "low", "close", "volume"}}}``, or with numbered names such as
+  ``"2. Symbol"`` and ``"1. open"`` under ``"Time Series (Daily)"``
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.windows import ordered
+from riskloom.sources.tables import read_table
 
 _STR_MAP = T.MapType(T.StringType(), T.StringType())
 
@@ -54,20 +58,19 @@ def parse_quotes(docs: DataFrame) -> DataFrame:
     ).where(F.col("price").isNotNull())
 
 
-def parse_overviews(docs: DataFrame, report_date: str) -> DataFrame:
+def parse_overviews(docs: DataFrame, report_date: str | Column) -> DataFrame:
     """Company overview documents to statement rows with derived amounts.
 
     cost of revenue = revenue - gross profit (both positive); total assets =
     book value x shares; net income = EPS x shares (shares positive). Each
     derived amount is null when its inputs do not parse.
     """
-    o = F.from_json("payload", _STR_MAP).alias("o")
-    rows = docs.select(o)
+    rows = docs.select(F.from_json("payload", _STR_MAP).alias("o"), F.lit(report_date).cast("date").alias("report_date"))
     g = F.col("o")
     revenue, gross, shares = _num(g["RevenueTTM"]), _num(g["GrossProfitTTM"]), _num(g["SharesOutstanding"])
     return rows.where(g["Symbol"].isNotNull()).select(
         F.trim(g["Symbol"]).alias("company_id"),
-        F.lit(report_date).cast("date").alias("report_date"),
+        "report_date",
         revenue.alias("revenue"),
         _num(g["MarketCapitalization"]).alias("market_cap"),
         shares.alias("shares_outstanding"),
@@ -87,24 +90,44 @@ def parse_daily_series(docs: DataFrame, days: int | None = None) -> DataFrame:
     schema = T.StructType(
         [
             T.StructField("Meta Data", _STR_MAP),
+            T.StructField("Time Series", T.MapType(T.StringType(), _STR_MAP)),
             T.StructField("Time Series (Daily)", T.MapType(T.StringType(), _STR_MAP)),
         ]
     )
+    either = lambda fields, name, numbered: F.coalesce(fields[name], fields[numbered])
     doc = F.from_json("payload", schema).alias("d")
     rows = docs.select(doc).select(
-        F.trim(F.col("d")["Meta Data"]["2. Symbol"]).alias("company_id"),
-        F.explode(F.col("d")["Time Series (Daily)"]).alias("day", "bar"),
+        F.trim(either(F.col("d")["Meta Data"], "Symbol", "2. Symbol")).alias("company_id"),
+        F.explode(either(F.col("d"), "Time Series", "Time Series (Daily)")).alias("day", "bar"),
     )
     bars = rows.select(
         "company_id",
         F.try_to_date(F.col("day")).alias("trade_date"),
-        _num(F.col("bar")["1. open"]).alias("open_price"),
-        _num(F.col("bar")["2. high"]).alias("high_price"),
-        _num(F.col("bar")["3. low"]).alias("low_price"),
-        _num(F.col("bar")["4. close"]).alias("close_price"),
-        F.coalesce(F.trim(F.col("bar")["5. volume"]).try_cast("long"), F.lit(0).cast("long")).alias("volume"),
+        _num(either(F.col("bar"), "open", "1. open")).alias("open_price"),
+        _num(either(F.col("bar"), "high", "2. high")).alias("high_price"),
+        _num(either(F.col("bar"), "low", "3. low")).alias("low_price"),
+        _num(either(F.col("bar"), "close", "4. close")).alias("close_price"),
+        F.coalesce(F.trim(either(F.col("bar"), "volume", "5. volume")).try_cast("long"), F.lit(0).cast("long")).alias("volume"),
     ).where(F.col("company_id").isNotNull() & F.col("trade_date").isNotNull())
     if days is None:
         return bars
     rank = F.row_number().over(ordered(["company_id"], [F.col("trade_date").desc()]))
     return bars.withColumn("_rk", rank).where(F.col("_rk") <= days).drop("_rk")
+
+
+def vendor_payload_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows of all vendor documents; ``kind`` tells quotes, daily bars and overviews apart.
+
+    An overview is dated by the day it was fetched. Documents that are truncated or hold
+    a notice instead of data give no rows.
+    """
+    docs = read_table(spark, base_dir, "vendor_payloads", ["kind", "document", "fetched_at"])
+    docs = docs.withColumnRenamed("document", "payload")
+    of = lambda kind: docs.where(F.col("kind") == kind)
+    rows = {
+        "quote": parse_quotes(of("quote")),
+        "daily_series": parse_daily_series(of("daily_series")),
+        "overview": parse_overviews(of("overview"), F.col("fetched_at")),
+    }
+    typed = [df.withColumn("kind", F.lit(kind)) for kind, df in rows.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)

@@ -4,6 +4,10 @@ from riskloom.plans import evaluation as ev
 from tests.conftest import check_against_sql
 
 CASES = [
+    (ev.calibration_drift, ev.CALIBRATION_DRIFT_SQL,
+     ["model_version", "month", "calls", "mean_predicted", "observed", "gap", "degraded"], 2),
+    (ev.prediction_outcomes, ev.PREDICTION_OUTCOMES_SQL,
+     ["prediction_id", "company_id", "risk_score", "call_id", "resolved", "guidance_miss", "error"], 1),
     (ev.classification_metrics, ev.CLASSIFICATION_METRICS_SQL,
      ["n", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1", "specificity", "npv"], 0),
     (ev.auc_score, ev.AUC_SCORE_SQL, ["auc", "n_pos", "n_neg"], 0),

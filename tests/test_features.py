@@ -4,6 +4,7 @@ from riskloom.plans import features as fs
 from tests.conftest import check_against_sql
 
 CASES = [
+    (fs.feature_history, fs.FEATURE_HISTORY_SQL, ["company_id", "feature_name", "valid_from", "valid_to", "value", "change"], 3),
     (fs.feature_log_compaction, fs.FEATURE_LOG_COMPACTION_SQL, fs.STORE_COLUMNS, 3),
     (fs.feature_ttl_expiry, fs.FEATURE_TTL_EXPIRY_SQL, ["company_id", "feature_name", "feature_ts", "feature_value", "expires_at"], 3),
     (fs.feature_range_scan, fs.FEATURE_RANGE_SCAN_SQL,
