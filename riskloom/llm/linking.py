@@ -21,7 +21,7 @@ from riskloom.session import shared_dir
 
 FILTER_BITS = 1 << 22
 #: Members of a bucket that meet in one task when the pairs left over are looked up.
-SLICE_MEMBERS = 2_000
+SLICE_MEMBERS = 500
 
 #: Distinct sorted elements and their counts.
 Bag = tuple[np.ndarray, np.ndarray]
@@ -207,8 +207,13 @@ def _pairs_apart(apart: DataFrame, outline: DataFrame, words: int, threshold: fl
     known = apart.join(outline, "id").withColumn("slices", F.ceil(F.col("n") / SLICE_MEMBERS).cast("int"))
     homes = known.withColumn("slice", F.pmod(F.xxhash64("id"), "slices").cast("int")).alias("y")
     seekers = known.where("root <> drawn.root").withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)"))).alias("x")
+    # Slices are few bytes but much work, so they keep their own partitions instead of being merged by size.
+    parts = int(apart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seekers, homes = (side.repartition(parts, "band", "slice") for side in (seekers, homes))
     once = "x.root <> y.root and (y.root = y.drawn.root or x.id > y.id)"
-    met = F.expr(f"x.band = y.band and x.slice = y.slice and {once} and {may_be_similar('x', 'y', words, threshold)}")
+    near = f"x.size >= {threshold}D * y.size - 1e-6D and y.size >= {threshold}D * x.size - 1e-6D"
+    bound = may_be_similar("x", "y", words, threshold)
+    met = F.expr(f"x.band = y.band and x.slice = y.slice and {once} and {near} and {bound}")
     return _pairs(seekers.join(homes, met).select("x.id", "y.id"))
 
 
