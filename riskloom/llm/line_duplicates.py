@@ -6,16 +6,21 @@ the least hash; empty registers borrow from the next full one. Lines that share
 band are compared by exact Jaccard similarity, and union-find joins the links. Of each
 group only the first line (by document, then position) stays.
 
-Lines under ten characters are never removed: they are brackets, bullets and rules,
-which carry structure rather than content.
+A line shorter than a run has only itself as a run, so only its exact copies (but for
+case) can match it, and it needs no bands. Lines under ten characters without a letter
+or digit are never removed: they are blank lines, brackets, bullets and rules, which
+carry structure rather than content.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +30,8 @@ from riskloom.sources.tables import read_table
 
 WIDTH = 7
 THRESHOLD = 0.8
-MIN_CHARS = 10
+#: Below this length, a line needs a letter or digit to count as content.
+SYMBOL_CHARS = 10
 BANDS = 6
 ROWS_PER_BAND = 3
 BAND_BYTES = 5
@@ -43,8 +49,14 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield row, points, offsets
 
 
+@cache
+def letters_and_digits() -> np.ndarray:
+    """For every code point, whether it is a letter or digit."""
+    return np.fromiter((chr(point).isalnum() for point in range(sys.maxunicode + 1)), dtype=bool)
+
+
 def line_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, row and number within the row of each line of at least ``MIN_CHARS`` characters."""
+    """Start, end, row and number within the row of each line that has content."""
     breaks = np.flatnonzero(points == _LINE_BREAK)
     starts = np.concatenate([offsets[:-1], breaks + 1])
     rows = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
@@ -53,7 +65,8 @@ def line_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     last = np.append(rows[1:] != rows[:-1], True)
     ends = np.where(last, offsets[rows + 1], np.append(starts[1:] - 1, 0))
     numbers = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    kept = ends - starts >= MIN_CHARS
+    worded = np.concatenate([[0], np.cumsum(letters_and_digits()[points])])
+    kept = (ends - starts >= SYMBOL_CHARS) | (worded[ends] > worded[starts])
     return starts[kept], ends[kept], rows[kept], numbers[kept]
 
 
@@ -87,7 +100,10 @@ def _packed(bands: np.ndarray) -> pa.Array:
 
 
 def signed_lines(docs: DataFrame) -> DataFrame:
-    """One row per line: doc_id, line number from 0, a 128-bit digest, and the packed band keys."""
+    """One row per line: doc_id, line number from 0, a 128-bit digest, and the packed band keys.
+
+    Lines shorter than a run have no band keys.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +124,7 @@ def signed_lines(docs: DataFrame) -> DataFrame:
                         pa.array(numbers.astype(np.int32)),
                         pa.array(whole.view(np.int64)),
                         pa.array(other.view(np.int64)),
-                        _packed(bands),
+                        pc.if_else(pa.array(ends - starts >= WIDTH), _packed(bands), pa.scalar(None, pa.binary())),
                     ],
                     ["doc_id", "line", "digest", "digest2", "bands"],
                 )
@@ -144,7 +160,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return source.join(places, "doc_id").select("id", line.alias("text")).dropDuplicates(["id"])
 
     keys = [F.xxhash64(F.lit(i), F.substring("first.bands", i * BAND_BYTES + 1, BAND_BYTES)) for i in range(BANDS)]
-    rows = items.select("id", F.explode(F.array(*keys)).alias("band"))
+    rows = items.where("first.bands is not null").select("id", F.explode(F.array(*keys)).alias("band"))
     roots = link(rows, texts, character_run_bags, THRESHOLD, OUTLINE_WORDS)
     merged = items.select("id", "digest", "digest2", "first.doc_id", "first.line", "n").join(roots, "id", "left")
     alone = merged.where("root is null and n > 1").select(

@@ -109,6 +109,13 @@ def test_repeated_lines_go_once(spark):
     assert [found[i].text for i in range(6)] == [texts[0], own[1], own[2], None, "", "}\n}"]
 
 
+def test_short_repeated_lines_go_too(spark):
+    texts = ["Yes.\n--\n\n7", "No.\nYes.\n--\n\n7", "日本\nNo!\nyes.", "日本\n* * *\nNo.", "* * *\nabcdefgh"]
+    found = {r.doc_id: r for r in line_duplicates.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [found[i].text for i in range(5)] == [texts[0], "No.\n--\n", "日本\nNo!", "* * *", texts[4]]
+    assert [found[i].lines_dropped for i in range(5)] == [0, 2, 1, 2, 0]
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
 def test_every_operator_takes_odd_rows(spark, tmp_path, texts):
     docs = documents(spark, texts)
