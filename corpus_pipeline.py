@@ -17,9 +17,6 @@ from riskloom.llm.tokenizer_files import tokenizer_file
 from riskloom.session import shared_dir
 from riskloom.sources.tables import read_table
 
-#: Share of the tokens that the mix keeps. Each document is used once at most.
-MIX_SHARE = 0.7
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language (null texts and texts without a letter); fill in missing ``lang``."""
@@ -40,19 +37,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents so that length forms, languages and sources follow the target weights."""
-    mixed = mixing.mix_to_weights(
-        mixing.with_length_form(docs),
-        ["domain", "lang", "source"],
-        mixing.TARGET_WEIGHTS,
-        budget_share=MIX_SHARE,
-        max_epochs=1,
-    )
-    return mixed.select(docs.columns)
+    """A mix as large as ``docs`` whose length forms, languages and sources follow the target weights.
+
+    A document that the mix uses several times has as many rows.
+    """
+    mixed = mixing.mix_to_weights(mixing.with_length_form(docs), ["domain", "lang", "source"], mixing.TARGET_WEIGHTS)
+    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, packed as 32-bit integers, and whether they decode to its text."""
+    """Token ids of every row, packed as 32-bit integers, and whether they decode to its text."""
     coded = byte_bpe.encode_and_decode(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return coded.select(
         "doc_id",
