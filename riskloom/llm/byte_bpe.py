@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.tokenizer_files import tokenizer_file
+from riskloom.llm.worker_memory import held
 from riskloom.sources.tables import read_table
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -74,16 +75,14 @@ FROM ids JOIN vocabulary USING (token) GROUP BY text
 
 
 class BytePairCoder:
-    """Encoder and decoder over an in-memory database; one per Python worker and vocabulary."""
-
-    _known: dict[bytes, BytePairCoder] = {}
+    """Encoder and decoder over an in-memory database."""
 
     def __init__(self, ranks_file: bytes):
         ranks = {base64.b64decode(k): int(v) for k, v in map(bytes.split, ranks_file.splitlines())}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.split = regex.compile(SPLIT)
         self.words: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         merges = [
             (ranks[whole[:i]], ranks[whole[i:]], rank)
             for whole, rank in ranks.items()
@@ -94,13 +93,6 @@ class BytePairCoder:
         letters = [whole.decode("latin-1") for whole in ranks]
         self._store("vocabulary", {"token": np.array(list(ranks.values()), dtype=np.int32), "letters": letters})
 
-    @classmethod
-    def of(cls, ranks_file: bytes) -> BytePairCoder:
-        if ranks_file not in cls._known:
-            cls._known.clear()
-            cls._known[ranks_file] = cls(ranks_file)
-        return cls._known[ranks_file]
-
     def _store(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
@@ -186,7 +178,7 @@ def _append_columns(docs: DataFrame, source: str, steps: dict, ranks_file: bytes
     docs = docs.drop(*steps)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairCoder.of(shared.value)
+        coder = held((BytePairCoder, shared.value), lambda: BytePairCoder(shared.value))
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(source))
             for first, values in _slices(column):

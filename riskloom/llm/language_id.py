@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import hashing
 from riskloom.llm.textcnn import TextConvNet, softmax
+from riskloom.llm.worker_memory import release
 from riskloom.sources.tables import read_table
 
 WINDOW = 256
@@ -129,6 +130,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     docs = docs.drop("lang_pred", "lang_score")
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             lang, score = shared.value.predict(batch.column(batch.schema.get_field_index("text")))
             yield pa.RecordBatch.from_arrays([*batch.columns, lang, score], [*batch.schema.names, "lang_pred", "lang_score"])

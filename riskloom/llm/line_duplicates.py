@@ -7,9 +7,9 @@ band are compared by exact Jaccard similarity, and union-find joins the links. O
 group only the first line (by document, then position) stays.
 
 A line shorter than a run has only itself as a run, so only its exact copies (but for
-case) can match it, and it needs no bands. Lines under ten characters without a letter
-or digit are never removed: they are blank lines, brackets, bullets and rules, which
-carry structure rather than content.
+case) can match it, and it needs no bands. Lines without a letter or digit are never
+removed: they are blank lines, brackets, bullets and rules, which carry structure rather
+than content.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ from riskloom.sources.tables import read_table
 
 WIDTH = 7
 THRESHOLD = 0.8
-#: Below this length, a line needs a letter or digit to count as content.
-SYMBOL_CHARS = 10
 BANDS = 6
 ROWS_PER_BAND = 3
 BAND_BYTES = 5
@@ -66,7 +64,7 @@ def line_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     ends = np.where(last, offsets[rows + 1], np.append(starts[1:] - 1, 0))
     numbers = np.arange(len(rows)) - np.searchsorted(rows, rows)
     worded = np.concatenate([[0], np.cumsum(letters_and_digits()[points])])
-    kept = (ends - starts >= SYMBOL_CHARS) | (worded[ends] > worded[starts])
+    kept = worded[ends] > worded[starts]
     return starts[kept], ends[kept], rows[kept], numbers[kept]
 
 
@@ -145,6 +143,14 @@ def character_run_bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
+def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted lines of each text, which is split once."""
+    for batch in batches:
+        for text, ids, numbers in zip(*(column.to_pylist() for column in batch.columns)):
+            lines = text.split("\n")
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([lines[i] for i in numbers])], ["id", "text"])
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, lines): the numbers of the lines that repeat an earlier one."""
     lines = cut(signed_lines(docs))
@@ -156,8 +162,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         places = items.join(ids, "id", "left_semi").select("id", "first.doc_id", "first.line")
         source = docs.select(F.col("doc_id").cast("long"), "text")
         source = possible_members(source, "doc_id", places.select("doc_id"), "_known").where("_known")
-        line = F.split("text", "\n")[F.col("line")]
-        return source.join(places, "doc_id").select("id", line.alias("text")).dropDuplicates(["id"])
+        wanted = places.groupBy("doc_id").agg(F.collect_list("id").alias("ids"), F.collect_list("line").alias("lines"))
+        found = source.select("doc_id", "text").join(wanted, "doc_id").select("text", "ids", "lines")
+        return found.mapInArrow(_pick_lines, "id long, text string").dropDuplicates(["id"])
 
     keys = [F.xxhash64(F.lit(i), F.substring("first.bands", i * BAND_BYTES + 1, BAND_BYTES)) for i in range(BANDS)]
     rows = items.where("first.bands is not null").select("id", F.explode(F.array(*keys)).alias("band"))
@@ -176,23 +183,25 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     """``docs`` (doc_id, text, ...) with repeated lines taken out of ``text``.
 
-    All columns stay, and ``lines_dropped`` (int) counts what went. A document whose
+    All columns stay, and ``lines_dropped`` (int) counts what went; a column of that name is replaced. A document whose
     lines all went keeps an empty text, or goes too with ``drop_emptied``. Null and
     empty texts pass unchanged. Documents without a repeated line skip the shuffle.
     """
-    drops = cut(repeated_lines(docs)).withColumnsRenamed({"doc_id": "_id", "lines": "_lines"})
-    flagged = possible_members(docs.withColumn("_key", F.col("doc_id").cast("long")), "_key", drops.select("_id"), "_hit")
-    untouched = flagged.where("not _hit").withColumn("lines_dropped", F.lit(0))
-    kept = F.expr("filter(split(text, '\n'), (line, i) -> not array_contains(_lines, i))")
+    drops = cut(repeated_lines(docs))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), "text")
+    flagged = possible_members(rows, "doc_id", drops.select("doc_id"), "hit")
+    untouched = flagged.where("not hit").withColumn("lines_dropped", F.lit(0))
+    kept = F.expr("filter(split(text, '\n'), (line, i) -> not array_contains(lines, i))")
     touched = (
-        flagged.where("_hit")
-        .join(drops, F.col("_key") == F.col("_id"), "left")
-        .withColumn("lines_dropped", F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")))
-        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        flagged.where("hit")
+        .join(drops, "doc_id", "left")
+        .withColumn("lines_dropped", F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")))
+        .withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
     )
     if drop_emptied:
         touched = touched.where("lines_dropped = 0 or trim(text) <> ''")
-    columns = [*docs.columns, "lines_dropped"]
+    names = [c for c in docs.columns if c != "lines_dropped"]
+    columns = [*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in names], F.col("lines_dropped")]
     return untouched.select(columns).unionByName(touched.select(columns))
 
 

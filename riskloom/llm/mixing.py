@@ -14,6 +14,8 @@ first, so only the one range where the budget ends is sorted, however large the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,16 +64,20 @@ def leaf_budgets(
 
     ``weights`` maps (level, value) to a relative weight; groups not named weigh 1.
     """
-    leaves = leaves.withColumn("capacity", F.col("tokens") * float(max_epochs))
+    weight = {}
+    for level in levels:
+        weight[level] = F.lit(1.0)
+        for (name, value), w in weights.items():
+            if name == level:
+                weight[level] = F.when(F.col(level) == value, float(w)).otherwise(weight[level])
+    # A group of weight 0 takes nothing at any level, so it adds nothing to what its ancestors can take.
+    wanted = reduce(Column.__and__, [weight[level] > 0 for level in levels])
+    leaves = leaves.withColumn("capacity", F.when(wanted, F.col("tokens") * float(max_epochs)).otherwise(0.0))
     above = leaves.groupBy().agg(F.least(F.sum("capacity"), F.lit(float(budget))).alias("budget"))
     plan = above.withColumn("_root", F.lit(0))
     for depth, level in enumerate(levels):
-        weight = F.lit(1.0)
-        for (name, value), w in weights.items():
-            if name == level:
-                weight = F.when(F.col(level) == value, float(w)).otherwise(weight)
         path = levels[: depth + 1]
-        nodes = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight)
+        nodes = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight[level])
         parent = path[:-1] or ["_root"]
         if depth == 0:
             nodes = nodes.withColumn("_root", F.lit(0))
@@ -96,9 +102,9 @@ def mix_to_weights(
     An empty table gives an empty mix.
     """
     keys = [f"_level{i}" for i in range(len(levels))]
-    named = {k: F.coalesce(F.col(c).cast("string"), F.lit("unknown")) for k, c in zip(keys, levels)}
+    named = [F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(k) for k, c in zip(keys, levels)]
     place = F.xxhash64(F.lit(seed), F.col(id_column), F.length("text"))
-    ready = docs.withColumns(named).withColumn("n_tokens", count_tokens(F.col("text"))).withColumn("_place", place)
+    ready = docs.select(F.struct("*").alias("_row"), *named, count_tokens(F.col("text")).alias("n_tokens"), place.alias("_place"))
     ready = ready.withColumn("_range", F.pmod("_place", F.lit(RANGES)))
     ranges = cut(ready.groupBy(*keys, "_range").agg(F.sum("n_tokens").alias("tokens")))
     leaves = ranges.groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
@@ -130,7 +136,7 @@ def mix_to_weights(
     placed = placed.join(F.broadcast(stop) if small else stop, keys, "left")
     extra = F.expr("_range < _last or (_range = _last and coalesce(_place <= _stop, false))").cast("long")
     mixed = placed.withColumn("copies", (F.col("_passes") + extra).cast("int")).where("copies > 0")
-    return mixed.select(*[c for c in docs.columns if c not in ("n_tokens", "copies")], "n_tokens", "copies")
+    return mixed.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in ("n_tokens", "copies")], "n_tokens", "copies")
 
 
 def with_length_form(docs: DataFrame) -> DataFrame:

@@ -189,10 +189,11 @@ def label_near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that nearly repeat one with a smaller doc_id. All columns stay."""
     extra = cut(duplicate_groups(docs).where("doc_id <> class_id").select("doc_id").distinct())
-    flagged = possible_members(docs, "doc_id", extra, "_maybe_extra")
-    sure = flagged.where("not _maybe_extra")
-    checked = flagged.where("_maybe_extra").join(extra, "doc_id", "left_anti")
-    return sure.unionByName(checked).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    flagged = possible_members(rows, "doc_id", extra, "maybe_extra")
+    sure = flagged.where("not maybe_extra")
+    checked = flagged.where("maybe_extra").join(extra, "doc_id", "left_anti")
+    return sure.unionByName(checked).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,9 +58,15 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if c in "0123456789")
 
 
+def _at_most_255(digits: str) -> bool:
+    """Leading zeros do not count, however many there are."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or "0") <= 255
+
+
 def fixed_forms(text: str) -> dict[str, list[tuple[int, int]]]:
     """Spans of each kind in code points, leftmost and not overlapping within a kind."""
-    ips = [m.span() for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    ips = [m.span() for m in _IP.finditer(text) if all(_at_most_255(part) for part in m[0].split("."))]
     cards = [m.span() for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     phones = [m.span() for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return {"email": list(_emails(text)), "ip": ips, "card": cards, "phone": phones}

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.tokenizer_files import tokenizer_file
+from riskloom.llm.worker_memory import held
 from riskloom.llm.written import stored
 from riskloom.sources.tables import read_table
 
@@ -95,9 +96,8 @@ def align(lengths_one: np.ndarray, lengths_two: np.ndarray) -> Alignment:
 
 
 class PieceAligner:
-    """Both tokenizers with a memory of aligned pieces of text; one per Python worker."""
+    """Both tokenizers with a memory of aligned pieces of text."""
 
-    _known: dict[tuple[bytes, bytes], PieceAligner] = {}
     # A piece is white space and what follows, up to the next space or line break. No token spans such a place.
     _find = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+").findall
 
@@ -118,13 +118,6 @@ class PieceAligner:
         ]
         self._forget()
 
-    @classmethod
-    def of(cls, byte_level: bytes, pieces: bytes) -> PieceAligner:
-        if (byte_level, pieces) not in cls._known:
-            cls._known.clear()
-            cls._known[byte_level, pieces] = cls(byte_level, pieces)
-        return cls._known[byte_level, pieces]
-
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.groups: list[bytes] = []
@@ -217,7 +210,7 @@ def linked_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFram
     names = ["doc_id", *counts, "groups_sha256", "pairs", "times"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = PieceAligner.of(*shared.value)
+        aligner = held((PieceAligner, *shared.value), lambda: PieceAligner(*shared.value))
         for batch in batches:
             for first, texts in _slices(batch.column(1)):
                 found, digests, linked, times = aligner.measure(texts)

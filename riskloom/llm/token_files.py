@@ -10,22 +10,25 @@ ascending order of ``doc_id``, and so are the rows in each.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.tokenizer_files import tokenizer_file
+from riskloom.llm.worker_memory import held
 from riskloom.session import shared_dir
 from riskloom.sources.tables import read_table
 
 REMEMBERED = 1_000_000
+SLICE_ROWS = 1000
 LAYOUT = {
     "parquet.enable.dictionary": "true",
     "parquet.dictionary.page.size": str(1 << 20),
@@ -37,62 +40,69 @@ LAYOUT = {
 
 
 class WordCoder:
-    """The tokenizer library with a memory of words; one per Python worker and vocabulary.
+    """The tokenizer library with a memory of words.
 
     The vocabulary drops white space and never joins across it, so a text's ids are
     those of its words, and every distinct word is encoded once.
     """
 
-    _known: dict[bytes, WordCoder] = {}
-    _find = re.compile(r"[^ \n\t\r]+").findall
-
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.library = Tokenizer.from_str(definition.decode())
-        self.words: dict[str, bytes] = {}
-
-    @classmethod
-    def of(cls, definition: bytes) -> WordCoder:
-        if definition not in cls._known:
-            cls._known.clear()
-            cls._known[definition] = cls(definition)
-        return cls._known[definition]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as packed 32-bit integers; null counts as empty."""
-        split = [self._find(text or "") for text in texts]
-        new = {word for words in split for word in words} - self.words.keys()
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = {word for words in split for word in words}
-        new = list(new)
-        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<i4").tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        #: The ids of word i are ids[starts[i] : starts[i + 1]].
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        found = [x.ids for x in self.library.encode_batch_fast(words, add_special_tokens=False)]
+        ends = self.starts[-1] + np.cumsum([len(ids) for ids in found])
+        self.starts = np.concatenate([self.starts, ends])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1] - len(self.ids)))])
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's end; null counts as empty."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [word for word in words if word not in self.numbers]
+        if len(self.numbers) + len(new) > REMEMBERED:
+            self._forget()
+            new = words
+        if new:
+            self._learn(new)
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        sizes = np.diff(self.starts)[numbers]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(before[-1]) - np.repeat(before[:-1] - self.starts[numbers], sizes)]
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        return ids, before[ends]
 
 
 def write_token_files(docs: DataFrame, path: str, definition: bytes, end_id: int, files: int | None = None) -> None:
     """Encode ``docs`` (doc_id, text), append ``end_id`` to each, and write them to the new folder ``path``.
 
     An empty table writes a folder with the schema alone. Rows without an id come first.
+    Null texts count as empty, and equal rows are each written.
     """
     session = docs.sparkSession
     files = files or int(session.conf.get("spark.sql.shuffle.partitions"))
     shared = session.sparkContext.broadcast(definition)
-    end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, before = WordCoder.of(shared.value), 0
+        coder, before = held((WordCoder, shared.value), lambda: WordCoder(shared.value)), 0
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                ids = [packed + end for packed in coder.encode(part.column("text").to_pylist())]
-                sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+            for first in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(first, SLICE_ROWS)
+                ids, ends = coder.encode(part.column("text"))
+                values = pa.array(np.insert(ids, ends, end_id))
+                ends = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
                 tokens = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(before + ends[:-1]), pa.array(sizes), tokens],
+                    [part.column("doc_id"), pa.array(before + ends[:-1]), pa.array(np.diff(ends)), tokens],
                     ["doc_id", "start_in_file", "n_tokens", "tokens"],
                 )
                 before += int(ends[-1])

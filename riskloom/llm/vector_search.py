@@ -20,6 +20,8 @@ from riskloom.sources.tables import read_table
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 4_096
 LEAF = 128
+#: Cosines that differ by less may be equal but for rounding.
+TIE = 1e-12
 
 
 class VantagePointTree:
@@ -110,11 +112,16 @@ def nearest_vectors(
         _, first, member = np.unique(rows, return_index=True, return_inverse=True)
         by_vector = np.argsort(member, kind="stable")
         starts = np.searchsorted(member[by_vector], np.arange(len(first) + 1))
-        tree = VantagePointTree(data[first] / _length(data[first])[:, None])
+        unit = data[first] / _length(data[first])[:, None]
+        tree = VantagePointTree(unit)
         found = tree.search(query_data / _length(query_data)[:, None], k + 3, factor)
         out = []
         for query_id, query, near in zip(query_ids, query_data, found):
             near = near[near >= 0]
+            close = np.sort(unit[near] @ query)[::-1] / np.sqrt((query * query).sum())
+            if len(near) == k + 3 and close[k] - close[-1] < TIE:
+                # Vectors of one direction tie, and which of them the tree returned is chance.
+                near = np.flatnonzero(unit @ query / np.sqrt((query * query).sum()) >= close[k] - TIE)
             places = np.concatenate([by_vector[starts[i] : min(starts[i] + k + 1, starts[i + 1])] for i in near])
             places = places[ids[places] != query_id]
             score = (data[places] * query).sum(axis=1) / (_length(data[places]) * np.sqrt((query * query).sum()))

@@ -109,6 +109,33 @@ def test_repeated_lines_go_once(spark):
     assert [found[i].text for i in range(6)] == [texts[0], own[1], own[2], None, "", "}\n}"]
 
 
+def test_columns_with_clashing_names_stay(spark):
+    docs = spark.createDataFrame(
+        [(i, "the same line of text", "a", i, "b", 7, "c", 0.5) for i in range(3)],
+        "doc_id long, text string, _hit string, lines_dropped int, _maybe_extra string, _place int, hit string, _level0 double",
+    )
+    once = line_duplicates.drop_repeated_lines(docs)
+    again = line_duplicates.drop_repeated_lines(once)
+    assert sorted(r.lines_dropped for r in once.collect()) == [0, 1, 1] and again.count() == 3
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    mixed = mixing.mix_to_weights(docs, ["hit"]).collect()
+    assert len(kept) == 1 and len(mixed) == 3
+    for row in [*again.collect(), *kept, *mixed]:
+        assert (row._hit, row._maybe_extra, row._place, row.hit, row._level0) == ("a", "b", 7, "c", 0.5)
+
+
+def test_groups_of_weight_zero_leave_their_budget_to_others(spark):
+    rows = [("a", "x", 500), ("a", "y", 10), ("b", "x", 500), ("b", "z", 990)]
+    leaves = spark.createDataFrame(rows, "top string, leaf string, tokens long")
+    plan = mixing.leaf_budgets(leaves, ["top", "leaf"], 1000.0, {("leaf", "x"): 0.0}, 1).collect()
+    assert {(r.top, r.leaf): r.budget for r in plan} == {("a", "x"): 0, ("a", "y"): 10, ("b", "x"): 0, ("b", "z"): 990}
+
+
+def test_long_runs_of_digits_are_no_obstacle():
+    text = f"{'0' * 5000}1.2.3.4 and 1.2.3.{'9' * 5000} and 10.0.0.255"
+    assert personal_data.fixed_forms(text)["ip"] == [(0, 5007), (len(text) - 10, len(text))]
+
+
 def test_short_repeated_lines_go_too(spark):
     texts = ["Yes.\n--\n\n7", "No.\nYes.\n--\n\n7", "日本\nNo!\nyes.", "日本\n* * *\nNo.", "* * *\nabcdefgh"]
     found = {r.doc_id: r for r in line_duplicates.drop_repeated_lines(documents(spark, texts)).collect()}
@@ -124,7 +151,7 @@ def test_every_operator_takes_odd_rows(spark, tmp_path, texts):
     assert line_duplicates.drop_repeated_lines(docs).count() == len(texts)
     assert language_id.detect_languages(docs, language_id.train_language_model(docs)).count() == len(texts)
     labelled = docs.withColumn("toxic", (F.col("doc_id") % 2).cast("int"))
-    assert toxicity.score_toxicity(docs, toxicity.train_toxicity_model(labelled)).count() == len(texts)
+    assert toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labelled)).count() == len(texts)
     assert personal_data.find_personal_data(docs).count() == len(texts)
     assert fingerprints.compare_with_edits(docs).count() == len(texts)
     # All rows are in one group, whose budget is all its tokens: each is used once.
@@ -145,8 +172,10 @@ def test_ids_equal_the_libraries():
     texts = ["".join(rng.choices("aaabet hnio'sE.=  \n9é日", k=rng.randrange(80))) for _ in range(300)] + ["=" * 999 + "ab" * 900]
     for text, packed in zip(texts, byte_bpe.BytePairCoder(ranks).encode(texts)):
         assert np.frombuffer(packed, "<u4").tolist() == expected.encode_ordinary(text)
-    for text, packed in zip(texts, token_files.WordCoder(definition).encode(texts)):
-        assert np.frombuffer(packed, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    texts += ["a\x0bb\x0c c\x1fd\x85e\xa0f\u3000g", "", " x "]
+    ids, ends = token_files.WordCoder(definition).encode(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, ends)):
+        assert found.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_languages_and_toxicity_on_held_out_rows(spark):
@@ -192,6 +221,14 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)] == expected.tolist()
 
 
+def test_vectors_of_one_direction_tie(spark):
+    rows = [(i, [float(1 + i % 7), float(1 + i % 7)]) for i in range(41)] + [(50 + i, [1.0, -float(i)]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = vector_search.nearest_vectors(vectors, vectors.where("id = 40")).collect()
+    scores = {i: np.dot(v, rows[40][1]) / (np.sqrt(np.dot(v, v)) * np.sqrt(np.dot(rows[40][1], rows[40][1]))) for i, v in rows[:40]}
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == sorted(scores, key=lambda i: (-scores[i], i))[:5]
+
+
 def test_discovered_identifiers_follow_patterns(spark):
     # Made-up personal data for the test.
     seeds = [f"please contact user{i}@example.org today" for i in range(20)]
