@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -75,6 +75,17 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a reused intermediate result under the shared folder and read it back.
+
+    This cuts the lineage, so later stages reuse the written table and
+    a lost executor never repeats what led to it.
+    """
+    path = f"{job_dir(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 200) -> int:
     """A starting shuffle-partition count for an input of ``input_bytes``.
 

@@ -26,7 +26,7 @@ UPDATE_COLUMNS = {
     "api_requests": "requested_at",
 }
 
-TABLES = tuple(UPDATE_COLUMNS)
+TABLES = (*UPDATE_COLUMNS, "supplier_edges", "prediction_factors", "operations_log", "vendor_payloads")
 
 # Amount columns of a financial statement, in table order.
 STATEMENT_AMOUNTS = (
