@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.timecols import ts_lit
 from riskloom.operators.asof import latest_at_or_before
 from riskloom.operators.versions import compact_log, latest_per_key
+from riskloom.operators.ranking import value_cumulative
 from riskloom.operators.windows import ordered, positions, trailing_by_blocks
 from riskloom.sources.tables import read_table
 
@@ -474,14 +475,6 @@ def feature_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def feature_history(spark: SparkSession, base_dir: str, company_id: str, feature_name: str) -> DataFrame:
-    """One feature's compacted series for one company, oldest first."""
-    log = read_table(spark, base_dir, "feature_log").where(
-        (F.col("company_id") == company_id) & (F.col("feature_name") == feature_name)
-    )
-    return compact_features(log).orderBy("feature_ts")
-
-
 def purge_expired(store: DataFrame, as_of: str) -> DataFrame:
     """The store without rows whose time-to-live ran out before ``as_of``.
 
@@ -531,3 +524,43 @@ SELECT company_id, feature_name, feature_ts AS valid_from,
   feature_value - lag(feature_value) OVER w AS change
 FROM compacted WINDOW w AS (PARTITION BY company_id, feature_name ORDER BY feature_ts)
 """
+
+
+def value_drift(values: DataFrame, train_end: str) -> DataFrame:
+    """Per feature and month from ``train_end`` on, how far its values (feature_name, feature_ts, value) have moved since before.
+
+    ``shift`` is the greatest difference between the shares of both sets that lie at or under
+    any number. It is reached at a value of the month or just below one, so only there
+    are the running counts compared.
+    """
+    trained = F.col("feature_ts") < ts_lit(train_end)
+    month = F.to_date(F.date_trunc("month", "feature_ts")).alias("month")
+    known = values.select("feature_name", "value", trained.cast("long").alias("training"), F.when(~trained, month).alias("month"))
+    live = known.where("month is not null").select("feature_name", "month", "value", F.lit(1).alias("live"))
+    below = value_cumulative(known, "value", ["training"], ["feature_name"])
+    within = value_cumulative(live, "value", ["live"], ["feature_name", "month"])
+    totals = known.groupBy("feature_name").agg(F.sum("training").alias("training_values"))
+    months = live.groupBy("feature_name", "month").agg(F.count("*").alias("live_values"))
+    points = within.join(below, ["feature_name", "value"]).join(totals, "feature_name").join(months, ["feature_name", "month"])
+    of_live, of_training = F.col("live_values"), F.nullif("training_values", F.lit(0))
+    here = F.abs(F.col("cum_live") / of_live - F.col("cum_training") / of_training)
+    under = F.abs((F.col("cum_live") - F.col("live")) / of_live - (F.col("cum_training") - F.col("training")) / of_training)
+    return points.groupBy("feature_name", "month", "live_values", "training_values").agg(F.max(F.greatest(here, under)).alias("shift"))
+
+
+def feature_drift_report(spark: SparkSession, base_dir: str, train_end: str = "2024-01-01") -> DataFrame:
+    """How far each feature's values of a month lie from those the model was trained on."""
+    current = compact_features(read_table(spark, base_dir, "feature_log"), [*KEY, "feature_value"])
+    values = current.where("feature_value is not null").withColumnRenamed("feature_value", "value")
+    return value_drift(values, f"{train_end} 00:00:00")
+
+
+FEATURE_DRIFT_REPORT_SQL = _COMPACTED_SQL + """
+, v AS (SELECT feature_name, feature_value AS x, feature_ts < TIMESTAMP '2024-01-01' AS old, date_trunc('month', feature_ts) AS m FROM compacted WHERE feature_value IS NOT NULL),
+t AS (SELECT feature_name, list(x) FILTER (WHERE old) AS train FROM v GROUP BY ALL),
+l AS (SELECT feature_name, m, list(x) AS live FROM v WHERE NOT old GROUP BY ALL)
+SELECT feature_name, CAST(m AS DATE) AS month, len(live) AS live_values, coalesce(len(train), 0) AS training_values,
+  CASE WHEN len(train) > 0 THEN list_max(list_transform(live || train,
+    lambda p: abs(len(list_filter(live, lambda q: q <= p)) / len(live) - len(list_filter(train, lambda q: q <= p)) / len(train)))) END AS shift
+FROM l JOIN t USING (feature_name)
+"""

@@ -1,7 +1,7 @@
-"""Operational analytics over the API request log and job activity.
+"""Operational analytics over the API request log and the service's own log.
 
 Request metrics, the system health score, a replay of the per-client rate
-limit, component health and job-run rollups.
+limit, and rollups of the service's health checks and background jobs.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.ratios import clamp
 from riskloom.functions.timecols import seconds_between
-from riskloom.operators.versions import combine_single_rows
+from riskloom.operators.versions import combine_single_rows, latest_per_key
 from riskloom.operators.windows import ordered, sessions
 from riskloom.sources.tables import read_table
 
@@ -151,79 +151,84 @@ def request_rate_limit(spark: SparkSession, base_dir: str, limit: int = 100) ->
     return rate_limit_replay(req, limit)
 
 
-def component_health(
-    requests: DataFrame, degraded_error_rate: float = 0.05, unhealthy_error_rate: float = 0.20, slow_ms: float = 1000.0
-) -> DataFrame:
-    """Health status of each component (endpoint) from its request outcomes."""
-    per = requests.groupBy(F.col("endpoint").alias("component")).agg(
-        F.count(F.lit(1)).alias("checks"),
-        F.avg(F.when(is_error(), 1.0).otherwise(0.0)).alias("error_rate"),
-        F.avg("duration_ms").alias("mean_latency_ms"),
-    )
-    status = (
-        F.when(F.col("error_rate") >= unhealthy_error_rate, "unhealthy")
-        .when((F.col("error_rate") >= degraded_error_rate) | (F.col("mean_latency_ms") > slow_ms), "degraded")
-        .otherwise("healthy")
-    )
-    return per.withColumn("status", status)
-
+def health_rounds(log: DataFrame) -> DataFrame:
+    """Each round of health checks with its overall status and the share of healthy components.
 
-def component_health_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Roll component statuses up to one overall status and share-healthy score.
-
-    Overall: healthy when every component is healthy; degraded when more
-    than half are healthy; otherwise unhealthy.
+    A component probed again in a round counts with its last probe. Overall: healthy when
+    every component is, degraded when more than half are, otherwise unhealthy.
     """
-    req = read_table(spark, base_dir, "api_requests", ["endpoint", "status_code", "duration_ms"])
-    comps = component_health(req)
-    roll = comps.agg(
-        F.count(F.lit(1)).alias("components"),
-        F.count_if(F.col("status") == "healthy").alias("healthy"),
-        F.count_if(F.col("status") == "degraded").alias("degraded"),
-        F.count_if(F.col("status") == "unhealthy").alias("unhealthy"),
+    checks = log.where(F.col("kind") == "health_check").select(
+        "run_id", "name", "started_at", F.lower(F.trim("status")).alias("status"), "response_ms", "logged_at", "entry_id"
+    )
+    last = latest_per_key(checks, ["run_id", "name"], ["logged_at", "entry_id"])
+    rounds = last.groupBy("run_id").agg(
+        F.min("started_at").alias("started_at"),
+        F.count("*").alias("components"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in ("healthy", "degraded", "unhealthy")],
+        F.avg("response_ms").alias("mean_response_ms"),
     )
-    share = F.when(F.col("components") > 0, F.col("healthy") / F.col("components")).otherwise(0.0)
     overall = (
         F.when(F.col("healthy") == F.col("components"), "healthy")
         .when(F.col("healthy") * 2 > F.col("components"), "degraded")
         .otherwise("unhealthy")
     )
-    return roll.select("components", "healthy", "degraded", "unhealthy", share.alias("score"), overall.alias("status"))
+    return rounds.withColumns({"score": F.col("healthy") / F.col("components"), "status": overall})
 
 
-def job_runs(feature_log: DataFrame) -> DataFrame:
-    """Feature-writing job runs recovered from the feature log.
+def component_health_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overall health at every check of the service's components."""
+    return health_rounds(read_table(spark, base_dir, "operations_log"))
+
 
-    A run is one source writing within one hour; its records are the rows
-    written, its features the distinct (company, feature) pairs, its duration
-    the span of its writes, and it is partial when some values are null.
+COMPONENT_HEALTH_ROLLUP_SQL = """
+WITH last AS (
+  SELECT run_id, name, min(started_at) AS started_at, lower(trim(arg_max(status, (logged_at, entry_id)))) AS status,
+    arg_max_null(response_ms, (logged_at, entry_id)) AS response_ms
+  FROM operations_log WHERE kind = 'health_check' GROUP BY run_id, name
+), r AS (
+  SELECT run_id, min(started_at) AS started_at, count(*) AS components, count(*) FILTER (WHERE status = 'healthy') AS healthy,
+    count(*) FILTER (WHERE status = 'degraded') AS degraded, count(*) FILTER (WHERE status = 'unhealthy') AS unhealthy,
+    avg(response_ms) AS mean_response_ms FROM last GROUP BY run_id
+)
+SELECT *, healthy / components AS score,
+  CASE WHEN healthy = components THEN 'healthy' WHEN healthy > components / 2 THEN 'degraded' ELSE 'unhealthy' END AS status
+FROM r
+"""
+
+
+def job_totals(log: DataFrame) -> DataFrame:
+    """Per job type: runs by their last logged state, what they processed, and how long finished ones took.
+
+    A run that failed and was completed later counts as completed; one that never ended, as running.
     """
-    hour = F.date_trunc("hour", "written_at").cast("timestamp_ntz")
-    runs = feature_log.groupBy(F.col("source").alias("job_type"), hour.alias("run_start")).agg(
-        F.count(F.lit(1)).alias("records_processed"),
-        F.count_distinct("company_id", "feature_name").alias("features_generated"),
-        F.count_if(F.col("feature_value").isNull()).alias("_nulls"),
-        F.min("written_at").alias("_first"),
-        F.max("written_at").alias("_last"),
+    runs = latest_per_key(
+        log.where(F.col("kind") == "job").select(
+            F.col("name").alias("job_type"), "run_id", F.lower(F.trim("status")).alias("status"), "started_at", "ended_at",
+            "records_processed", "features_generated", "logged_at", "entry_id",
+        ),
+        ["job_type", "run_id"], ["logged_at", "entry_id"],
     )
-    return runs.select(
-        "job_type",
-        "run_start",
-        F.when(F.col("_nulls") > 0, "partial").otherwise("completed").alias("status"),
-        "records_processed",
-        "features_generated",
-        seconds_between(F.col("_first"), F.col("_last")).alias("duration_s"),
+    return runs.groupBy("job_type").agg(
+        F.count("*").alias("runs"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in ("completed", "failed", "running")],
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("records_processed", "features_generated")],
+        F.avg(seconds_between(F.col("started_at"), F.col("ended_at"))).alias("mean_duration_s"),
     )
 
 
 def job_run_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per job type: runs by status, records, features and mean duration."""
-    runs = job_runs(read_table(spark, base_dir, "feature_log", ["company_id", "feature_name", "feature_value", "source", "written_at"]))
-    return runs.groupBy("job_type").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.count_if(F.col("status") == "completed").alias("completed"),
-        F.count_if(F.col("status") == "partial").alias("partial"),
-        F.sum("records_processed").alias("records_processed"),
-        F.sum("features_generated").alias("features_generated"),
-        F.avg("duration_s").alias("mean_duration_s"),
-    )
+    """Background jobs by type: runs, results and mean duration."""
+    return job_totals(read_table(spark, base_dir, "operations_log"))
+
+
+JOB_RUN_ROLLUP_SQL = """
+WITH r AS (
+  SELECT name AS job_type, run_id, unnest(arg_max(struct_pack(status := lower(trim(status)), started_at := started_at, ended_at := ended_at,
+    records_processed := records_processed, features_generated := features_generated), (logged_at, entry_id)))
+  FROM operations_log WHERE kind = 'job' GROUP BY name, run_id
+)
+SELECT job_type, count(*) AS runs, count(*) FILTER (WHERE status = 'completed') AS completed, count(*) FILTER (WHERE status = 'failed') AS failed,
+  count(*) FILTER (WHERE status = 'running') AS running, coalesce(sum(records_processed), 0) AS records_processed,
+  coalesce(sum(features_generated), 0) AS features_generated, avg((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS mean_duration_s
+FROM r GROUP BY job_type
+"""

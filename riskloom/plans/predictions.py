@@ -377,30 +377,127 @@ def approx_score_percentiles(
     ).select(F.col("z.q").cast("double").alias("q"), F.col("z.value").cast("double").alias("value"))
 
 
+def factor_impacts(factors: DataFrame) -> DataFrame:
+    """One row per prediction and feature of (prediction_id, factors): value, importance and impact, their product.
+
+    Of a feature listed twice, the entry with the greater importance counts, then the
+    greater value. A null value or importance gives impact 0; entries without a name are left out.
+    """
+    entries = factors.select("prediction_id", F.explode("factors").alias("f")).where("f.feature_name is not null")
+    best = entries.groupBy("prediction_id", F.col("f.feature_name").alias("feature_name")).agg(
+        F.max(F.struct("f.importance", "f.feature_value")).alias("f")
+    )
+    impact = F.coalesce(F.col("f.importance") * F.col("f.feature_value"), F.lit(0.0))
+    return best.select("prediction_id", "feature_name", "f.feature_value", "f.importance", impact.alias("impact"))
+
+
 def risk_factor_top_list(spark: SparkSession, base_dir: str, min_importance: float = 0.05) -> DataFrame:
-    """Top risk factors of each prediction.
+    """The features that mattered to each prediction (importance above ``min_importance``), the greatest impact first."""
+    found = factor_impacts(read_table(spark, base_dir, "prediction_factors")).where(F.col("importance") > min_importance)
+    known = read_table(spark, base_dir, "predictions", ["prediction_id", "company_id", "prediction_ts"])
+    rank = F.row_number().over(Window.partitionBy("prediction_id").orderBy(F.desc("impact"), "feature_name"))
+    return known.join(found, "prediction_id").withColumn("rank", rank)
+
+
+_IMPACTS_SQL = """
+WITH e AS (SELECT prediction_id, unnest(factors) AS f FROM prediction_factors), impacts AS (
+  SELECT prediction_id, f.feature_name AS feature_name,
+    arg_max_null(f.importance, (f.importance IS NOT NULL, f.importance, f.feature_value IS NOT NULL, f.feature_value)) AS importance,
+    arg_max_null(f.feature_value, (f.importance IS NOT NULL, f.importance, f.feature_value IS NOT NULL, f.feature_value)) AS feature_value
+  FROM e WHERE f.feature_name IS NOT NULL GROUP BY ALL
+), i AS (SELECT *, coalesce(importance * feature_value, 0) AS impact FROM impacts)
+"""
+
+RISK_FACTOR_TOP_LIST_SQL = _IMPACTS_SQL + """
+SELECT prediction_id, feature_name, company_id, prediction_ts, feature_value, importance, impact,
+  row_number() OVER (PARTITION BY prediction_id ORDER BY impact DESC, feature_name) AS rank
+FROM i JOIN predictions USING (prediction_id) WHERE importance > 0.05
+"""
 
-    The four component risks of a prediction (financial, network, temporal,
-    sentiment) are its factors. A factor's importance is its share of the
-    prediction's total component risk; factors above ``min_importance`` are
-    listed with impact = importance x value, ranked by impact.
+
+def change_drivers(predictions: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each feature's impact on a prediction and on the company's one before it.
+
+    Only predictions with a list of factors count, an empty one included. The ordered pass
+    over a company carries no lists; their entries are then sent to both predictions they bear on.
     """
-    preds = read_table(
-        spark, base_dir, "predictions",
-        ["prediction_id", "company_id", "prediction_ts", "financial_risk", "network_risk", "temporal_risk", "sentiment_risk"],
+    listed = factors.where("factors is not null")
+    counted = predictions.join(listed.select("prediction_id"), "prediction_id", "left_semi")
+    order = Window.partitionBy("company_id").orderBy("prediction_ts", "prediction_id")
+    steps = counted.select(
+        "prediction_id", "company_id", F.lag("prediction_id").over(order).alias("before"),
+        (F.col("risk_score") - F.lag("risk_score").over(order)).alias("score_change"),
+    ).where("before is not null")
+    impacts = factor_impacts(listed).select("prediction_id", "feature_name", "impact")
+    now = impacts.join(steps.select("prediction_id"), "prediction_id").select(
+        "prediction_id", "feature_name", "impact", F.lit(0.0).alias("previous_impact")
+    )
+    then = impacts.withColumnRenamed("prediction_id", "before").join(steps.select("prediction_id", "before"), "before").select(
+        "prediction_id", "feature_name", F.lit(0.0).alias("impact"), F.col("impact").alias("previous_impact")
+    )
+    both = now.unionByName(then).groupBy("prediction_id", "feature_name").agg(
+        F.sum("impact").alias("impact"), F.sum("previous_impact").alias("previous_impact")
     )
-    names = ["financial_risk", "network_risk", "temporal_risk", "sentiment_risk"]
-    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in names), F.lit(0.0))
-    factors = preds.select(
-        "prediction_id", "company_id", "prediction_ts", total.alias("_total"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("value")) for c in names])).alias("f"),
-    ).where(F.col("f.value").isNotNull() & (F.col("_total") > 0))
-    scored = factors.select(
-        "prediction_id", "company_id", "prediction_ts", F.col("f.factor").alias("factor"), F.col("f.value").alias("value"),
-        (F.col("f.value") / F.col("_total")).alias("importance"),
-    ).withColumn("impact", F.col("importance") * F.col("value")).where(F.col("importance") > min_importance)
-    rank = F.row_number().over(Window.partitionBy("prediction_id").orderBy(F.col("impact").desc(), "factor"))
-    return scored.withColumn("rank", rank)
+    return both.join(steps.drop("before"), "prediction_id").select(
+        "prediction_id", "feature_name", "company_id", "impact", "previous_impact", "score_change"
+    )
+
+
+def risk_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed between each prediction and the company's previous one, feature by feature."""
+    preds = read_table(spark, base_dir, "predictions", ["prediction_id", "company_id", "prediction_ts", "risk_score"])
+    return change_drivers(preds, read_table(spark, base_dir, "prediction_factors"))
+
+
+RISK_CHANGE_DRIVERS_SQL = _IMPACTS_SQL + """
+, s AS (
+  SELECT prediction_id, company_id, lag(prediction_id) OVER w AS before, risk_score - lag(risk_score) OVER w AS score_change
+  FROM predictions SEMI JOIN (FROM prediction_factors WHERE factors IS NOT NULL) USING (prediction_id)
+  WINDOW w AS (PARTITION BY company_id ORDER BY prediction_ts, prediction_id)
+), n AS (
+  SELECT s.prediction_id, feature_name FROM s JOIN i ON i.prediction_id IN (s.prediction_id, s.before) WHERE before IS NOT NULL GROUP BY ALL
+)
+SELECT n.prediction_id, n.feature_name, company_id, coalesce(a.impact, 0) AS impact, coalesce(b.impact, 0) AS previous_impact, score_change
+FROM n JOIN s USING (prediction_id) LEFT JOIN i a ON a.prediction_id = n.prediction_id AND a.feature_name = n.feature_name
+LEFT JOIN i b ON b.prediction_id = s.before AND b.feature_name = n.feature_name
+"""
+
+
+def regional_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active companies and the market value at high risk by sector and country, with subtotals and a grand total.
+
+    ``level`` tells country rows, sector subtotals and the total apart; a company of
+    unknown country counts under the country ``unknown``.
+    """
+    companies = read_table(spark, base_dir, "company_info", ["company_id", "sector", "active", "headquarters_country", "market_cap"])
+    country = F.upper(F.trim("headquarters_country"))
+    country = F.when(country.isNull() | (country == ""), "unknown").otherwise(country)
+    active = companies.where("active").select("company_id", sector_of().alias("sector"), country.alias("country"), "market_cap")
+    latest = latest_predictions(
+        read_table(spark, base_dir, "predictions"), ["company_id", "prediction_id", "prediction_ts", "risk_score"]
+    ).select("company_id", "risk_score", F.lit(True).alias("_scored"))
+    at_risk = F.when(F.col("risk_score") > 70, F.col("market_cap"))
+    totals = active.join(latest, "company_id", "left").rollup("sector", "country").agg(
+        F.grouping_id().alias("_level"),
+        F.count("*").alias("companies"),
+        F.count("_scored").alias("scored"),
+        F.avg("risk_score").alias("avg_risk"),
+        F.coalesce(F.sum(at_risk), F.lit(0)).alias("market_cap_at_risk"),
+    )
+    level = F.when(F.col("_level") == 0, "country").when(F.col("_level") == 1, "sector").otherwise("total")
+    whole = lambda c: F.coalesce(c, F.lit("*")).alias(c)
+    return totals.select(level.alias("level"), whole("sector"), whole("country"), "companies", "scored", "avg_risk", "market_cap_at_risk")
+
+
+REGIONAL_RISK_REPORT_SQL = _LATEST_SQL.format(where="") + """
+, c AS (
+  SELECT company_id, CASE WHEN sector IS NULL OR trim(sector) = '' THEN 'unknown' ELSE lower(trim(sector)) END AS sector,
+    coalesce(nullif(upper(trim(headquarters_country)), ''), 'unknown') AS country, market_cap FROM company_info WHERE active
+), j AS (SELECT c.*, l.company_id AS scored, risk_score, CASE WHEN risk_score > 70 THEN coalesce(market_cap, 0) ELSE 0 END AS cap FROM c LEFT JOIN latest l USING (company_id))
+SELECT 'country' AS level, sector, country, count(*) AS companies, count(scored) AS scored, avg(risk_score) AS avg_risk, sum(cap) AS market_cap_at_risk FROM j GROUP BY sector, country
+UNION ALL SELECT 'sector', sector, '*', count(*), count(scored), avg(risk_score), sum(cap) FROM j GROUP BY sector
+UNION ALL SELECT 'total', '*', '*', count(*), count(scored), avg(risk_score), sum(cap) FROM j HAVING count(*) > 0
+"""
 
 
 def filter_predictions(

@@ -285,7 +285,8 @@ def market_beta(bars: DataFrame, min_days: int = 20) -> DataFrame:
     """Beta and correlation of each company's returns against an equal-weight index.
 
     The index is one row per trading date (mean of all companies' returns),
-    so its size follows the calendar, not the number of companies.
+    so its size follows the calendar, not the number of companies. Both are null
+    unless the company's returns and the index vary.
     """
     rets = _returns_where_defined(bars.select("company_id", "trade_date", "close_price"))
     defined = rets.where(F.col("ret").isNotNull())
@@ -295,10 +296,11 @@ def market_beta(bars: DataFrame, min_days: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("n_days"),
         F.covar_pop("ret", "idx").alias("cov"),
         F.var_pop("idx").alias("var_idx"),
+        F.var_pop("ret").alias("var_ret"),
         correlation(F.col("ret"), F.col("idx")).alias("corr"),
     )
     companies = bars.select("company_id").distinct()
-    ok = (F.col("n_days") >= min_days) & (F.col("var_idx") > 0)
+    ok = (F.col("n_days") >= min_days) & (F.col("var_idx") > 0) & (F.col("var_ret") > 0)
     return companies.join(stats, "company_id", "left").select(
         "company_id",
         F.coalesce(F.col("n_days"), F.lit(0)).cast("bigint").alias("n_days"),
@@ -325,12 +327,12 @@ WITH bars AS (
 ), d AS (SELECT * FROM r WHERE ret IS NOT NULL),
 i AS (SELECT trade_date, avg(ret) AS idx FROM d GROUP BY trade_date),
 s AS (
-  SELECT company_id, count(*) AS n, covar_pop(ret, idx) AS cov, var_pop(idx) AS vi, corr(ret, idx) AS c
+  SELECT company_id, count(*) AS n, covar_pop(ret, idx) AS cov, var_pop(idx) AS vi, var_pop(ret) AS vr, corr(ret, idx) AS c
   FROM d JOIN i USING (trade_date) GROUP BY company_id
 )
 SELECT c.company_id, coalesce(s.n, 0) AS n_days,
-  CASE WHEN s.n >= 20 AND s.vi > 0 THEN s.cov / s.vi END AS beta,
-  CASE WHEN s.n >= 20 AND s.vi > 0 THEN s.c END AS correlation
+  CASE WHEN s.n >= 20 AND s.vi > 0 AND s.vr > 0 THEN s.cov / s.vi END AS beta,
+  CASE WHEN s.n >= 20 AND s.vi > 0 AND s.vr > 0 THEN s.c END AS correlation
 FROM (SELECT DISTINCT company_id FROM daily_prices) c LEFT JOIN s USING (company_id)
 """
 

@@ -8,12 +8,14 @@ reason instead of failing the batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.ratios import clamp, logistic, rational_sigmoid
 from riskloom.operators.versions import combine_single_rows
-from riskloom.plans.features import compact_features, daily_vectors, validate_vectors
+from riskloom.plans.features import REQUIRED_FEATURES, compact_features, daily_vectors
 from riskloom.sources.tables import read_table
 
 # Min-max bounds (min, max) used to normalise known features to [0, 1].
@@ -88,7 +90,7 @@ def mean_of_present(features: Column, names) -> Column:
     return F.when(F.size(vals) > 0, total / F.size(vals)).otherwise(F.lit(0.0))
 
 
-def score_vectors(vectors: DataFrame, high: float = 70.0, sqrt_spread: bool = False) -> DataFrame:
+def score_vectors(vectors: DataFrame, high: float = 70.0, sqrt_spread: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Weighted-ensemble risk per vector.
 
     Components: mean of the group's present normalised features, squashed
@@ -96,7 +98,7 @@ def score_vectors(vectors: DataFrame, high: float = 70.0, sqrt_spread: bool = Fa
     risk / 100; confidence = 1 - spread/30 clamped to [0.3, 0.95], where the
     spread is the components' variance (their standard deviation with
     ``sqrt_spread``). Importances: static weight x (1 + value/100) for known
-    features.
+    features. Columns named in ``keep`` stay.
     """
     norm = normalise(F.col("features"))
     comps = {
@@ -129,6 +131,7 @@ def score_vectors(vectors: DataFrame, high: float = 70.0, sqrt_spread: bool = Fa
         sentiment.alias("sentiment_risk"),
         importance.alias("feature_importance"),
         (risk > high).alias("high_risk"),
+        *keep,
     )
 
 
@@ -137,10 +140,10 @@ def vectors_with_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     compacted = compact_features(
         read_table(spark, base_dir, "feature_log"), ["company_id", "feature_name", "feature_ts", "feature_value", "written_at"]
     )
-    vectors = daily_vectors(compacted)
-    checks = validate_vectors(compacted)
-    return checks.join(vectors, ["company_id", "day"], "left").withColumn(
-        "features", F.coalesce("features", F.create_map().cast("map<string,double>"))
+    missing = reduce(Column.__or__, [F.col("features")[name].isNull() for name in REQUIRED_FEATURES])
+    reason = F.when(F.size("features") == 0, "empty_features").when(missing, "missing_required")
+    return daily_vectors(compacted).select(
+        "company_id", "day", F.size("features").alias("n_features"), reason.isNull().alias("valid"), reason.alias("reason"), "features"
     )
 
 
@@ -165,8 +168,9 @@ def batch_summary(scored: DataFrame, rejected: DataFrame, high: float = 70.0) ->
 
 def batch_risk_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every company-day vector of the feature store with its score, or with the ``reason`` it has none."""
-    scored, rejected = score_with_rejects(vectors_with_validation(spark, base_dir))
-    return scored.unionByName(rejected.select("company_id", "day", "reason"), allowMissingColumns=True)
+    scored = score_vectors(vectors_with_validation(spark, base_dir), keep=("reason",))
+    keys = ("company_id", "day", "reason")
+    return scored.select(*[F.col(c) if c in keys else F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in scored.columns])
 
 
 def _name_has_any(fragments):

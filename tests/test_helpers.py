@@ -36,8 +36,8 @@ def test_feature_catalog_and_history(spark, base_dir):
     cat = {r["feature_name"]: r["category"] for r in features.feature_catalog(spark, base_dir).collect()}
     assert cat and all(v == "real_time" for k, v in cat.items() if k.startswith("rt_"))
     hist = features.feature_history(spark, base_dir, "QZVR", "ts_volatility_30d").collect()
-    times = [r["feature_ts"] for r in hist]
-    assert times == sorted(times)
+    times = {r["valid_from"]: r["valid_to"] for r in hist}
+    assert len(times) == len(hist) > 1 and all(b is None or b in times for b in times.values())
 
 
 def test_financial_update_replaces_only_listed_columns(spark):

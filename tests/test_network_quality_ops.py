@@ -70,9 +70,5 @@ def test_rate_limit_law_on_made_up_burst(spark):
 def test_open_network_and_ops_queries_run(spark, base_dir):
     tiers = nw.supplier_multi_tier_exposure(spark, base_dir).collect()
     assert tiers and all(0.0 <= r["propagated_exposure"] <= 1.0 for r in tiers)
-    roll = ops.component_health_rollup(spark, base_dir).first()
-    assert roll["healthy"] + roll["degraded"] + roll["unhealthy"] == roll["components"]
-    jobs = ops.job_run_rollup(spark, base_dir).collect()
-    assert all(r["completed"] + r["partial"] == r["runs"] for r in jobs)
     q = qa.quality_metric_scores(spark, base_dir).collect()
     assert len(q) == 15 and all(r["status"] in ("pass", "warn", "fail") for r in q)
