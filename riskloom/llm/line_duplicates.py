@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import hashing
 from riskloom.llm.linking import cut, link, possible_members
+from riskloom.llm.written import stored
 from riskloom.sources.tables import read_table
 
 WIDTH = 7
@@ -153,10 +154,10 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, lines): the numbers of the lines that repeat an earlier one."""
-    lines = cut(signed_lines(docs))
+    lines = stored(signed_lines(docs), "signed-lines")
     first = F.min(F.struct("doc_id", "line", "bands")).alias("first")
     items = lines.groupBy("digest", "digest2").agg(first, F.count("*").alias("n"))
-    items = cut(items.withColumn("id", F.monotonically_increasing_id()))
+    items = stored(items.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
     def texts(ids: DataFrame) -> DataFrame:
         places = items.join(ids, "id", "left_semi").select("id", "first.doc_id", "first.line")
