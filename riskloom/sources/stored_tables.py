@@ -65,6 +65,15 @@ class StoredTable:
         winners = latest_per_key(both, self.keys, ["_new", *self.order, *[c for c in columns if c not in self.keys and c not in self.order]])
         self._replace(winners.drop("_new"), touched)
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add the ``rows`` whose keys are not stored yet."""
+        self.upsert(rows.join(self.read().select(*self.keys), self.keys, "left_anti"))
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert the ``rows`` that are new or differ from the stored ones; without any, nothing is written."""
+        stored = self.read()
+        self.upsert(rows.select(*stored.columns).subtract(stored))
+
     def delete(self, condition: Column) -> None:
         """Delete the rows for which ``condition`` is true; parts without any stay as they are."""
         touched = [r["part"] for r in self.read().where(condition).select(F.expr(self.part).alias("part")).distinct().collect()]

@@ -23,11 +23,15 @@ from pyspark.sql import types as T
 from riskloom.operators.versions import latest_per_key
 from riskloom.plans.text_features import process_new_filings
 from riskloom.sources.streams import read_sink, read_table_stream, run_available
+from riskloom.sources.tables import read_table
 from riskloom.streaming import messages as msg
 from riskloom.streaming import state
 
 DEFAULT_ALERT_RULES = [("volatility_spike", "rt_price_volatility", 0.9, 15 * 60)]
 EXPOSURE_DAYS = 7
+ALERT_SCHEMA = (
+    "message_id string, company_id string, supplier_id string, event_time timestamp_ntz, risk double, spend double, named boolean"
+)
 
 
 def _append(spark: SparkSession, rows: DataFrame, name: str, store: str | None) -> DataFrame:
@@ -94,6 +98,39 @@ def supplier_event_exposure(spark: SparkSession, base_dir: str, store: str | Non
     )
 
 
+def alerted_companies(events: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per supplier event and company whose contract with that supplier runs on the day of the event.
+
+    ``spend`` adds up all of the company's running contracts with the supplier.
+    """
+    day = F.to_date("event_time")
+    runs = (F.col("start_date").isNull() | (F.col("start_date") <= day)) & (F.col("end_date").isNull() | (F.col("end_date") >= day))
+    named = events.where("supplier_id is not null").withColumnsRenamed({"company_id": "named_company", "value": "risk"})
+    contracts = links.select("supplier_id", "company_id", "estimated_spend", "start_date", "end_date")
+    keys = ["message_id", "company_id", "supplier_id", "event_time", "risk", "named_company"]
+    return (
+        named.join(contracts, "supplier_id").where(runs).groupBy(*keys)
+        .agg(F.coalesce(F.sum("estimated_spend"), F.lit(0.0)).alias("spend"))
+        .withColumn("named", F.col("named_company") == F.col("company_id")).drop("named_company")
+    )
+
+
+def supplier_event_alerts(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Alerts for every company that has a running contract with the supplier of an event.
+
+    Each batch of events is joined with the contracts as they are then. An event that is
+    delivered again, or a batch replayed after a stop, may be stored twice; the returned
+    alerts hold each event and company once.
+    """
+    parsed = msg.parse_messages(read_table_stream(spark, base_dir, "stream_messages"))
+    alerts = lambda batch: alerted_companies(
+        batch.dropDuplicates(["message_id"]), read_table(batch.sparkSession, base_dir, "supply_links")
+    )
+    path = run_available(spark, msg.supplier_event_features(parsed), "supplier-event-alerts", store, reduce_batch=alerts)
+    stored = read_sink(spark, path, ALERT_SCHEMA)
+    return latest_per_key(stored, ["message_id", "company_id"], ["event_time", "spend"]).select(*stored.columns)
+
+
 def _ticks(spark: SparkSession, base_dir: str, store: str | None) -> DataFrame:
     return _from_messages(spark, base_dir, msg.market_ticks, "ticks", store)
 
@@ -382,3 +419,16 @@ SELECT ticker AS company_id, first + CAST(d.i AS INTEGER) AS day, count(*) AS ev
   coalesce(list_sort(list(DISTINCT supplier) FILTER (supplier IS NOT NULL)), []) AS suppliers
 FROM e, range(7) d(i) GROUP BY ALL
 """
+
+SUPPLIER_EVENT_ALERTS_SQL = _MESSAGES_SQL + """
+, e AS (
+  SELECT message_id, ticker, received_at, trim(obj->>'supplier_id') AS supplier_id,
+    CASE obj->>'event_type' """ + " ".join(f"WHEN '{n}' THEN {v}" for n, v in msg.lx.SUPPLIER_EVENT_RISK) + """ ELSE 0.5 END AS risk
+  FROM r WHERE reason IS NULL AND stream = 'supplier_events_stream'
+)
+SELECT message_id, l.company_id, supplier_id, received_at AS event_time, risk, coalesce(sum(estimated_spend), 0) AS spend,
+  ticker = l.company_id AS named
+FROM e JOIN supply_links l USING (supplier_id)
+WHERE supplier_id <> '' AND CAST(received_at AS DATE) BETWEEN coalesce(start_date, DATE '0001-01-01') AND coalesce(end_date, DATE '9999-12-31')
+GROUP BY ALL
+"""
