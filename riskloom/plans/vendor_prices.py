@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.versions import latest_per_key
 from riskloom.plans.feature_store import feature_table, store_features
-from riskloom.plans.prices import current_bars, indicator_snapshot, snapshot_feature_rows
+from riskloom.plans.prices import BAR_COLUMNS, current_bars, indicator_snapshot, snapshot_feature_rows
 from riskloom.session import job_dir, materialize
 from riskloom.sources.stored_tables import StoredTable
 from riskloom.sources.tables import read_table
@@ -37,11 +36,11 @@ def log_bars(log: DataFrame) -> DataFrame:
     return current_bars(log).withColumns({"from_log": F.lit(True), "payload_id": F.lit(None).cast("long")})
 
 
-def better_bars(stored: DataFrame, bars: DataFrame) -> DataFrame:
-    """Of ``bars``, the best per company and day, where the price table has none or a worse one."""
-    best = latest_per_key(bars, BAR_KEY, [*BAR_ORDER, *PRICES, "volume"])
-    held = stored.select(*BAR_KEY, F.struct(*BAR_ORDER).alias("held"))
-    return best.join(held, BAR_KEY, "left").where(F.col("held").isNull() | (F.struct(*BAR_ORDER) > F.col("held"))).drop("held")
+def store_price_bars(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the bar log into the stored prices and return them."""
+    prices = price_table(spark, store or job_dir(spark, "store"))
+    prices.upsert(prices.newer(log_bars(read_table(spark, base_dir, "daily_prices"))))
+    return prices.read().select(*BAR_COLUMNS)
 
 
 def series_entries(documents: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def vendor_price_refresh(
     quarantine.merge(entries.where("reason is not null").dropDuplicates(quarantine.keys))
     stored = prices.read()
     usable = entries.where("reason is null").withColumn("from_log", F.lit(False)).select(*stored.columns)
-    fresh = materialize(spark, better_bars(stored, usable), "new-bars")
+    fresh = materialize(spark, prices.newer(usable), "new-bars")
     if not fresh.isEmpty():
         merged = stored.join(fresh, BAR_KEY, "left_anti").unionByName(fresh).join(fresh.select("company_id").distinct(), "company_id", "left_semi")
         features = snapshot_feature_rows(indicator_snapshot(merged, as_of), as_of)

@@ -65,9 +65,13 @@ class StoredTable:
         winners = latest_per_key(both, self.keys, ["_new", *self.order, *[c for c in columns if c not in self.keys and c not in self.order]])
         self._replace(winners.drop("_new"), touched)
 
-    def insert(self, rows: DataFrame) -> None:
-        """Add the ``rows`` whose keys are not stored yet."""
-        self.upsert(rows.join(self.read().select(*self.keys), self.keys, "left_anti"))
+    def newer(self, rows: DataFrame) -> DataFrame:
+        """The last of ``rows`` per key, where the stored row is missing or comes before it in ``order``."""
+        stored, version = self.read(), F.struct(*self.order)
+        rest = [c for c in stored.columns if c not in self.keys and c not in self.order]
+        last = latest_per_key(rows.select(*stored.columns), self.keys, [*self.order, *rest])
+        held = stored.select(*self.keys, version.alias("_held"))
+        return last.join(held, self.keys, "left").where(F.col("_held").isNull() | (version > F.col("_held"))).drop("_held")
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert the ``rows`` that are new or differ from the stored ones; without any, nothing is written."""

@@ -29,12 +29,13 @@ def test_entries_carry_the_reason_they_cannot_be_used(spark):
     assert found[4, "2024-02-26"][0] == found[4, "2024-02-23"][0] == "bad_price"
 
 
-def test_last_ingested_bar_wins_and_ties_go_to_the_log(spark):
+def test_last_ingested_bar_wins_and_ties_go_to_the_log(spark, tmp_path):
     day, early, late = dt.date(2024, 3, 1), dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 3)
     bar = lambda company, at, log, payload, close: (company, day, 1.0, 1.0, 1.0, close, None, at, log, payload)
-    stored = spark.createDataFrame([bar("A", late, True, None, 1.0), bar("B", early, True, None, 1.0), bar("C", early, False, 5, 1.0)], vp.BAR_SCHEMA)
+    prices = vp.price_table(spark, str(tmp_path))
+    prices.upsert(spark.createDataFrame([bar("A", late, True, None, 1.0), bar("B", early, True, None, 1.0), bar("C", early, False, 5, 1.0)], vp.BAR_SCHEMA))
     new = [bar("A", late, False, 9, 2.0), bar("B", late, False, 1, 2.0), bar("B", late, False, 2, 3.0), bar("C", early, False, 4, 2.0), bar("D", early, False, 1, 4.0)]
-    found = vp.better_bars(stored, spark.createDataFrame(new, vp.BAR_SCHEMA)).collect()
+    found = prices.newer(spark.createDataFrame(new, vp.BAR_SCHEMA)).collect()
     assert {r.company_id: r.close_price for r in found} == {"B": 3.0, "D": 4.0}
 
 
