@@ -66,8 +66,10 @@ class WordCoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's end; null counts as empty."""
         # The vocabulary has lower case only and parts words from a mark after them; doing so first leaves fewer words.
-        texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([\pL\pN])([.,;:!?])(\s|$)", r"\1 \2\3"))
+        # Lower case comes second because Arrow reads the wrong bytes when it folds a slice of a large string array.
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        parted = pc.replace_substring_regex(texts, r"([\pL\pN])([.,;:!?])(\s|$)", r"\1 \2\3")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(parted))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         new = [word for word in words if word not in self.numbers]

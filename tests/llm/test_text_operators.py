@@ -173,7 +173,7 @@ def test_ids_equal_the_libraries():
     for text, packed in zip(texts, byte_bpe.BytePairCoder(ranks).encode(texts)):
         assert np.frombuffer(packed, "<u4").tolist() == expected.encode_ordinary(text)
     texts += ["a\x0bb\x0c c\x1fd\x85e\xa0f\u3000g", "", " x "]
-    ids, ends = token_files.WordCoder(definition).encode(pa.array(texts))
+    ids, ends = token_files.WordCoder(definition).encode(pa.array(["É first", *texts]).slice(1))
     for text, found in zip(texts, np.split(ids, ends)):
         assert found.tolist() == library.encode(text, add_special_tokens=False).ids
 
