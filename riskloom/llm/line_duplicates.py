@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import hashing
-from riskloom.llm.linking import cut, link, possible_members
+from riskloom.llm.linking import components, cut, link, linked_in_buckets, possible_members, shared_buckets
 from riskloom.llm.written import stored
 from riskloom.sources.tables import read_table
 
@@ -36,6 +36,8 @@ ROWS_PER_BAND = 3
 BAND_BYTES = 5
 OUTLINE_WORDS = 4
 _LINE_BREAK = 10
+#: Size of the bitmap that tells which lines are compared.
+PLACE_BITS = 1 << 25
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -144,12 +146,11 @@ def character_run_bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
-def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wanted lines of each text, which is split once."""
-    for batch in batches:
-        for text, ids, numbers in zip(*(column.to_pylist() for column in batch.columns)):
-            lines = text.split("\n")
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([lines[i] for i in numbers])], ["id", "text"])
+def _numbered_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (line, hash of a character run) for all runs of all lines."""
+    for row, points, offsets in _slices(texts):
+        runs, spans = character_runs(points, offsets[:-1], offsets[1:], WIDTH)
+        yield spans + row, runs
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -158,18 +159,28 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc_id", "line", "bands")).alias("first")
     items = lines.groupBy("digest", "digest2").agg(first, F.count("*").alias("n"))
     items = stored(items.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
+    split = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    split = split.withColumn("_place", F.xxhash64("doc_id", "line"))
+
+    def with_texts(members: DataFrame) -> DataFrame:
+        """Rows (band, id, text) for rows (band, id). Only the lines asked for are shuffled."""
+        bands = members.groupBy("id").agg(F.collect_list("band").alias("bands"))
+        places = cut(items.select("id", "first.doc_id", "first.line").join(bands, "id"))
+        wanted = possible_members(split, "_place", places.select(F.xxhash64("doc_id", "line")), "_known", PLACE_BITS)
+        found = wanted.where("_known").select("doc_id", "line", "text").join(places, ["doc_id", "line"])
+        return found.select(F.explode("bands").alias("band"), "id", "text")
 
     def texts(ids: DataFrame) -> DataFrame:
-        places = items.join(ids, "id", "left_semi").select("id", "first.doc_id", "first.line")
-        source = docs.select(F.col("doc_id").cast("long"), "text")
-        source = possible_members(source, "doc_id", places.select("doc_id"), "_known").where("_known")
-        wanted = places.groupBy("doc_id").agg(F.collect_list("id").alias("ids"), F.collect_list("line").alias("lines"))
-        found = source.select("doc_id", "text").join(wanted, "doc_id").select("text", "ids", "lines")
-        return found.mapInArrow(_pick_lines, "id long, text string").dropDuplicates(["id"])
+        return with_texts(ids.select("id", F.lit(0).alias("band"))).select("id", "text").dropDuplicates(["id"])
 
     keys = [F.xxhash64(F.lit(i), F.substring("first.bands", i * BAND_BYTES + 1, BAND_BYTES)) for i in range(BANDS)]
     rows = items.where("first.bands is not null").select("id", F.explode(F.array(*keys)).alias("band"))
-    roots = link(rows, texts, character_run_bags, THRESHOLD, OUTLINE_WORDS)
+    members, crowded = shared_buckets(rows)
+    edges = linked_in_buckets(with_texts(members), _numbered_runs, THRESHOLD)
+    if not crowded.isEmpty():
+        joined = link(crowded, texts, character_run_bags, THRESHOLD, OUTLINE_WORDS)
+        edges = edges.unionByName(joined.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    roots = components(edges)
     merged = items.select("id", "digest", "digest2", "first.doc_id", "first.line", "n").join(roots, "id", "left")
     alone = merged.where("root is null and n > 1").select(
         "digest", "digest2", F.struct("doc_id", "line").alias("winner")

@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,11 @@ FILTER_BITS = 1 << 22
 #: Members of a bucket that meet in one task when the pairs left over are looked up.
 SLICE_MEMBERS = 500
 
+#: Largest bucket whose texts are compared within one task; larger ones are spread over tasks.
+BUCKET_MEMBERS = 2000
+PIECE_BYTES = 500_000
+ROW_BITS = np.uint64(44)
+
 #: Distinct sorted elements and their counts.
 Bag = tuple[np.ndarray, np.ndarray]
 Bags = Callable[[pa.Array], list[Bag]]
@@ -34,14 +40,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def possible_members(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+def possible_members(df: DataFrame, column: str, keys: DataFrame, flag: str, bits: int = FILTER_BITS) -> DataFrame:
     """Add boolean ``flag``: false where ``column`` is surely not in the one column of ``keys``.
 
-    The keys are folded into a bitmap of fixed size (at most 65,536 rows of 64
-    bits), which is small enough to broadcast whatever the number of keys. A
+    The keys are folded into a bitmap of fixed size (``bits``, in rows of 64), which is small enough to broadcast whatever the number of keys. A
     full bitmap only prunes less. Use it to keep rows out of a later shuffle.
     """
-    bit = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    bit = lambda c: F.pmod(F.xxhash64(c), F.lit(bits))
     words = (
         keys.select(bit(F.col(keys.columns[0])).alias("_bit"))
         .groupBy(F.shiftright("_bit", 6).alias("_word"))
@@ -153,6 +158,111 @@ def verified(pairs: DataFrame, known: DataFrame, bags: Bags, threshold: float) -
     return both.mapInArrow(compare, "a long, b long")
 
 
+def bucket_links(elements: np.ndarray, buckets: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links (row, row) that join up all sets of a bucket whose Jaccard similarity reaches ``threshold``, also over others.
+
+    ``elements`` are distinct and sorted: the number of the set in the bits from ``ROW_BITS`` on, below them a hash.
+    ``buckets`` numbers the bucket of each set. In every round one set of each bucket, out of its smallest
+    component, meets all sets of the other components. It is then done with, and so is a
+    bucket whose remaining sets are all joined up. All buckets take their rounds together.
+    """
+    rows = np.arange(len(buckets))
+    bounds = np.searchsorted(elements, np.arange(len(buckets) + 1).astype(np.uint64) << ROW_BITS)
+    low, size = bounds[:-1], np.diff(bounds)
+    group, live, found = rows.copy(), rows, []
+    while len(live):
+        members = np.bincount(group[live], minlength=len(rows))
+        order = live[np.lexsort((live, members[group[live]], buckets[live]))]
+        first = np.append(True, buckets[order[1:]] != buckets[order[:-1]])
+        pivot = order[first][np.cumsum(first) - 1]
+        apart = group[order] != group[pivot]
+        near = np.minimum(size[order], size[pivot]) >= threshold * np.maximum(size[order], size[pivot])
+        a, b = pivot[apart & near], order[apart & near]
+        if len(a):
+            ends = np.cumsum(size[a])
+            at = np.arange(ends[-1]) - np.repeat(ends - size[a] - low[a], size[a])
+            sought = (elements[at] & ((np.uint64(1) << ROW_BITS) - np.uint64(1))) | (np.repeat(b, size[a]).astype(np.uint64) << ROW_BITS)
+            hits = elements[np.minimum(np.searchsorted(elements, sought), len(elements) - 1)] == sought
+            shared = np.add.reduceat(hits, ends - size[a], dtype=np.int64)
+            linked = shared / (size[a] + size[b] - shared) >= threshold
+            a, b = a[linked], b[linked]
+            found.append((a, b))
+            renamed = rows.copy()
+            renamed[group[b]] = group[a]
+            group = renamed[group]
+        # A bucket goes on while sets other than its pivot lie in several components.
+        rest = order[~first]
+        if not len(rest):
+            break
+        turn = np.append(True, buckets[rest[1:]] != buckets[rest[:-1]])
+        number = np.cumsum(turn) - 1
+        mixed = np.bincount(number, group[rest] != group[rest[turn]][number]) > 0
+        live = rest[mixed[number]]
+    if not found:
+        return rows[:0], rows[:0]
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def linked_in_buckets(
+    members: DataFrame, elements: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]], threshold: float
+) -> DataFrame:
+    """Edges (a, b) between similar texts of a bucket, given as rows (band, id, text).
+
+    ``elements`` yields (row, hash of an element), in ascending order of rows. A bucket comes together in one task, so no row is made for
+    a pair; use it for buckets of up to ``BUCKET_MEMBERS`` texts.
+    """
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        ids = table.column("id").to_numpy()
+        bands = table.column("band").to_numpy()
+        parts = []
+        for rows, hashes in elements(table.column("text").combine_chunks()):
+            part = np.sort((rows.astype(np.uint64) << ROW_BITS) | (hashes >> (np.uint64(64) - ROW_BITS)))
+            parts.append(part[np.append(True, part[1:] != part[:-1])[: len(part)]])
+        a, b = bucket_links(np.concatenate(parts), np.cumsum(np.append(0, bands[1:] != bands[:-1])), threshold)
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            bands = held.column("band").to_numpy()
+            ends = np.flatnonzero(bands[1:] != bands[:-1]) + 1
+            sizes = np.cumsum(pc.binary_length(held.column("text")).to_numpy())
+            start = 0
+            # The last bucket may go on in the next batch.
+            while len(ends) and start < ends[-1]:
+                reach = np.searchsorted(sizes, PIECE_BYTES + (sizes[start - 1] if start else 0))
+                end = int(ends[max(np.searchsorted(ends, reach, "right") - 1, np.searchsorted(ends, start, "right"))])
+                yield compare(held.slice(start, end - start))
+                start = end
+            held = held.slice(start)
+        if held is not None and len(held):
+            yield compare(held)
+
+    grouped = members.select("band", "id", "text").repartition("band").sortWithinPartitions("band")
+    return grouped.mapInArrow(run, "a long, b long")
+
+
+def shared_buckets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (band, id) rows of buckets with several members: those of up to ``BUCKET_MEMBERS``, and those of larger ones.
+
+    Of small buckets with the same members only one is kept; two or three
+    members follow from the least, the greatest and the exclusive or of their ids.
+    """
+    ids = [F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor("id").alias("mixed")]
+    buckets = cut(rows.groupBy("band").agg(F.count("*").alias("n"), *ids).where("n > 1"))
+    small = buckets.where("n <= 3").groupBy("n", "low", "high", "mixed").agg(F.min("band").alias("band"))
+    listed = F.expr("if(n = 2, array(low, high), array(low, high, mixed ^ low ^ high))")
+    small = small.select("band", F.explode(listed).alias("id"))
+    rest = buckets.where("n > 3").select("band", "n")
+    crowded = possible_members(rows, "band", rest.select("band"), "_shared").where("_shared").drop("_shared")
+    crowded = cut(crowded.join(rest, "band"))
+    within = crowded.where(F.col("n") <= BUCKET_MEMBERS).select("band", "id")
+    return small.unionByName(within), crowded.where(F.col("n") > BUCKET_MEMBERS).select("band", "id")
+
+
 def link(
     rows: DataFrame,
     texts: Callable[[DataFrame], DataFrame],

@@ -79,6 +79,36 @@ def test_no_link_of_a_crowded_bucket_is_missed(spark, monkeypatch):
     assert len({r.root for r in expected}) > 3
 
 
+def test_buckets_compared_in_one_task_miss_no_link(spark, monkeypatch):
+    monkeypatch.setattr(linking, "PIECE_BYTES", 2000)
+    rng = random.Random(7)
+    texts = [words(rng, 20) for _ in range(12)]
+    for _ in range(108):
+        copy = list(rng.choice(texts))
+        for at in rng.sample(range(len(copy)), rng.choice([1, 1, 2])):
+            copy[at] = "z"
+        texts.append("".join(copy))
+    bags = line_duplicates.character_run_bags(pa.array(texts))
+    links = [
+        (i, j) for i in range(120) for j in range(i)
+        if i % 5 == j % 5 and linking.weighted_jaccard(bags[i], bags[j]) >= 0.8
+    ]
+    expected = linking.components(spark.createDataFrame(links, "a long, b long")).collect()
+    members = spark.createDataFrame([(i % 5, i, t) for i, t in enumerate(texts)], "band long, id long, text string")
+    edges = linking.linked_in_buckets(members, line_duplicates._numbered_runs, 0.8)
+    assert {tuple(r) for r in linking.components(edges).collect()} == {tuple(r) for r in expected}
+    assert len({r.root for r in expected}) > 3 and edges.count() < len(links)
+
+
+def test_large_buckets_of_lines_give_the_same_result(spark, monkeypatch):
+    rng = random.Random(8)
+    line = words(rng, 30)
+    texts = [f"{words(rng, 20)}\n{line}{i}" for i in range(12)]
+    monkeypatch.setattr(linking, "BUCKET_MEMBERS", 4)
+    found = {r.doc_id: r.text for r in line_duplicates.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {i: t if i == 0 else t.split("\n")[0] for i, t in enumerate(texts)}
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = np.random.default_rng(0)
     elements = rng.integers(1, 2**40, 400).astype(np.uint64)
