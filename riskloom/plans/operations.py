@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,17 +132,21 @@ def rate_limit_replay(requests: DataFrame, limit: int = 100, window_seconds: int
 
     A request is admitted when fewer than ``limit`` admitted requests of its
     client lie in the preceding window. Requests of a client separated by
-    more than the window share no state, so the replay runs per (client,
-    burst) group in an Arrow-batched pandas fold; a client's bursts spread
-    over tasks instead of its whole history landing in one.
+    more than the window share no state, so each (client, burst) stands for
+    itself. A burst of at most ``limit`` requests is admitted whole; only larger
+    ones are replayed, each in a pandas fold.
     """
     bursts = sessions(
         requests.select("request_id", "client_id", "requested_at"),
         ["client_id"], "requested_at", ["request_id"], window_seconds, name="burst",
     )
-    return bursts.groupBy("client_id", "burst").applyInPandas(
+    sized = bursts.withColumn("_size", F.count("*").over(Window.partitionBy("client_id", "burst")))
+    replayed = sized.where(F.col("_size") > limit).groupBy("client_id", "burst").applyInPandas(
         _admit_burst(limit, window_seconds * 1_000_000), schema=_ADMIT_SCHEMA
     )
+    known = [F.col(f.name).cast(f.dataType).alias(f.name) for f in _ADMIT_SCHEMA if f.name != "admitted"]
+    whole = sized.where(F.col("_size") <= limit).select(*known, F.lit(True).alias("admitted"))
+    return whole.unionByName(replayed)
 
 
 def request_rate_limit(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:

@@ -72,3 +72,24 @@ def test_open_network_and_ops_queries_run(spark, base_dir):
     assert tiers and all(0.0 <= r["propagated_exposure"] <= 1.0 for r in tiers)
     q = qa.quality_metric_scores(spark, base_dir).collect()
     assert len(q) == 15 and all(r["status"] in ("pass", "warn", "fail") for r in q)
+
+
+def test_only_bursts_above_the_limit_are_replayed(spark, monkeypatch):
+    """Requests made up for the test: quiet ones must not reach the fold, whose cost is per burst."""
+    def no_small_burst(limit, window_us):
+        fold = admit(limit, window_us)
+
+        def checked(pdf):
+            assert len(pdf) > limit
+            return fold(pdf)
+
+        return checked
+
+    admit = ops._admit_burst
+    monkeypatch.setattr(ops, "_admit_burst", no_small_burst)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"q{i}", "quiet", start + dt.timedelta(minutes=2 * i)) for i in range(20)]
+    rows += [(f"b{i}", "busy", start + dt.timedelta(seconds=i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "request_id string, client_id string, requested_at timestamp_ntz")
+    got = {r.request_id: r.admitted for r in ops.rate_limit_replay(df, limit=3).collect()}
+    assert got == {f"q{i}": True for i in range(20)} | {f"b{i}": i < 3 for i in range(5)}
