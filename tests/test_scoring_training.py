@@ -171,3 +171,17 @@ def test_block_knn_equals_broadcast_knn(spark, base_dir):
         b = blocks[key]
         assert sorted(a["imputed_columns"]) == sorted(b["imputed_columns"])
         assert [a[c] for c in STATEMENT_AMOUNTS] == pytest.approx([b[c] for c in STATEMENT_AMOUNTS])
+
+
+def test_nearest_rows_equal_a_full_sort_with_ties():
+    rng = np.random.default_rng(0)
+    pool = rng.integers(0, 3, (400, 4)).astype(float)
+    values = np.where(rng.random((50, 4)) < 0.3, np.nan, rng.integers(0, 3, (50, 4)))
+    seen = []
+    for i, d in modeling._distances(values, pool):
+        present = ~np.isnan(values[i])
+        assert (d == ((pool[:, present] - values[i, present]) ** 2).sum(axis=1)).all()
+        assert modeling._nearest(d, 5).tolist() == np.argsort(d, kind="stable")[:5].tolist()
+        assert modeling._nearest(d, 5, -np.arange(400)).tolist() == np.lexsort((-np.arange(400), d))[:5].tolist()
+        seen.append(i)
+    assert sorted(seen) == list(range(50))
