@@ -35,3 +35,9 @@ def test_range_scan_pushes_filters_and_prunes_columns(spark, base_dir):
 def test_stateless_message_parsing_has_no_shuffle(spark, base_dir):
     parsed = msg.news_features(msg.parse_messages(read_table(spark, base_dir, "stream_messages")))
     assert "Exchange" not in _plan(parsed)
+
+
+def test_point_in_time_features_are_dealt_out_before_they_grow(spark, base_dir):
+    plan = _plan(features.feature_vector_as_of(spark, base_dir)).split("== Initial Plan ==")[0]
+    joins = [line for line in plan.splitlines() if "hashpartitioning(company_id" in line and "_part" in line]
+    assert joins and all("REPARTITION_BY_NUM" in line for line in joins)
