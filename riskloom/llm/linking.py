@@ -24,6 +24,11 @@ FILTER_BITS = 1 << 22
 #: Members of a bucket that meet in one task when the pairs left over are looked up.
 SLICE_MEMBERS = 500
 
+#: Edges of a graph that lie in one partition at least.
+PARTITION_EDGES = 250_000
+#: Pairs of texts that are broken into elements at once.
+PAIRS_AT_ONCE = 256
+
 #: Largest bucket whose texts are compared within one task; larger ones are spread over tasks.
 BUCKET_MEMBERS = 2000
 PIECE_BYTES = 500_000
@@ -64,15 +69,18 @@ def components(edges: DataFrame) -> DataFrame:
     Union-find by alternating star contractions: each round hangs the larger
     neighbours of every node, then the smaller ones, under its least neighbour.
     The number of rounds grows with the logarithm of the longest chain. Lineage
-    is cut after each round, so a lost executor costs one round at most.
+    is cut after each round, so a lost executor costs one round at most. A small graph
+    lies in few partitions, because each round leaves files for every partition of its shuffles.
     """
     forest = cut(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     )
+    parts = max(forest.sparkSession.sparkContext.defaultParallelism, -(-forest.count() // PARTITION_EDGES))
+    forest = forest.coalesce(parts)
     while True:
         both = forest.unionByName(forest.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct().coalesce(parts)
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         hung = large.join(least, "a")
         small = (
@@ -80,7 +88,7 @@ def components(edges: DataFrame) -> DataFrame:
             .unionByName(hung.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
             .distinct()
         )
-        forest = cut(small)
+        forest = cut(small.coalesce(parts))
         parents = forest.select(F.col("b").alias("a")).distinct()
         if forest.join(parents, "a", "left_semi").isEmpty():
             break
@@ -136,12 +144,16 @@ def outlined(texts: DataFrame, bags: Bags, words: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, known: DataFrame, bags: Bags, threshold: float) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts in ``known`` (id, text) have a similarity of at least ``threshold``."""
-    both = (
-        pairs.join(known.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .select("a", "b", "text_a", "text_b")
-    )
+    """The ``pairs`` (a, b) whose texts in ``known`` (id, text) have a similarity of at least ``threshold``.
+
+    Only texts that stand on a side of some pair are shuffled for that side.
+    """
+
+    def texts_of(side: str) -> DataFrame:
+        paired = possible_members(known.select("id", "text"), "id", pairs.select(side), "_paired").where("_paired")
+        return paired.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
+
+    both = pairs.join(texts_of("b"), "b").join(texts_of("a"), "a").select("a", "b", "text_a", "text_b")
 
     def prepared(texts: pa.Array) -> list[Bag]:
         """One bag per text; a text that recurs is worked out once."""
@@ -150,10 +162,12 @@ def verified(pairs: DataFrame, known: DataFrame, bags: Bags, threshold: float) -
         return [distinct[i] for i in coded.indices.to_pylist()]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = zip(prepared(batch.column("text_a")), prepared(batch.column("text_b")))
-            keep = pa.array([weighted_jaccard(x, y) >= threshold for x, y in sides], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
+        for whole in batches:
+            for start in range(0, whole.num_rows, PAIRS_AT_ONCE):
+                batch = whole.slice(start, PAIRS_AT_ONCE)
+                sides = zip(prepared(batch.column("text_a")), prepared(batch.column("text_b")))
+                keep = pa.array([weighted_jaccard(x, y) >= threshold for x, y in sides], pa.bool_())
+                yield batch.select(["a", "b"]).filter(keep)
 
     return both.mapInArrow(compare, "a long, b long")
 
@@ -289,8 +303,7 @@ def link(
     shared = members.groupBy("id").agg(F.sum("n").alias("shared"))
     hubs = members.join(shared, "id").groupBy("band").agg(F.max(F.struct("shared", "id"))["id"].alias("hub"))
     tried = cut(_pairs(members.join(hubs, "band").select("id", "hub")))
-    edges = cut(verified(tried, known, bags, threshold))
-    groups = cut(components(edges))
+    groups = cut(components(verified(tried, known, bags, threshold)))
     for turn in range(rounds + 1):
         placed = members.join(groups, "id", "left").select("band", "id", "n", F.coalesce("root", "id").alias("root"))
         drawn = F.max_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(turn))).alias("drawn")
@@ -301,9 +314,9 @@ def link(
         else:
             strangers = _pairs_apart(apart, known.select("id", "size", "flags"), words, threshold)
         fresh = cut(strangers.join(tried, ["a", "b"], "left_anti"))
-        found = cut(verified(fresh, known, bags, threshold))
-        members, tried, edges = apart.select("band", "id", "n"), tried.unionByName(fresh), edges.unionByName(found)
-        groups = cut(components(edges))
+        found = verified(fresh, known, bags, threshold)
+        members, tried = apart.select("band", "id", "n"), tried.unionByName(fresh)
+        groups = cut(components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(found)))
     return groups
 
 

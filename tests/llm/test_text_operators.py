@@ -265,3 +265,27 @@ def test_discovered_identifiers_follow_patterns(spark):
     found = personal_data.find_personal_data(documents(spark, [*seeds, "please contact AB-1234567 today"]))
     last = found.where("doc_id = 20").first()
     assert last.spans == "identifier:15:25" and last.n_email == 0
+
+
+def test_rounds_over_a_small_graph_use_few_partitions(spark, monkeypatch):
+    kept, partitions = linking.cut, []
+
+    def counted(df):
+        done = kept(df)
+        partitions.append(done.rdd.getNumPartitions())
+        return done
+
+    monkeypatch.setattr(linking, "cut", counted)
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(4 * cores)}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        edges = spark.createDataFrame([(i, i + 1) for i in range(1, 9)] + [(20, 21)], "a long, b long")
+        found = {r.id: r.root for r in linking.components(edges).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == {i: 1 for i in range(1, 10)} | {20: 20, 21: 20}
+    assert max(partitions[1:]) <= cores
