@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 BASE = 0x9E3779B97F4A7C15 | 1
 WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _powers: dict[int, np.ndarray] = {}
@@ -42,7 +42,7 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, UTF-8 bytes, row offsets) for slices of about 1 MB; null counts as empty."""
+    """Yield (first row, UTF-8 bytes, row offsets) for slices of about 250 KB; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if lower:
         texts = pc.utf8_lower(texts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -289,3 +290,14 @@ def test_rounds_over_a_small_graph_use_few_partitions(spark, monkeypatch):
             spark.conf.set(key, value)
     assert found == {i: 1 for i in range(1, 10)} | {20: 20, 21: 20}
     assert max(partitions[1:]) <= cores
+
+
+def test_signing_long_columns_needs_little_memory():
+    texts = pa.array(["a line of words, number %d\n" % i * 40 for i in range(2000)])
+    tracemalloc.start()
+    for _, points, offsets in line_duplicates._slices(texts):
+        starts, ends, _, _ = line_duplicates.line_spans(points, offsets)
+        line_duplicates.character_runs(points, starts, ends, line_duplicates.WIDTH)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40_000_000
