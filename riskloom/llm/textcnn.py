@@ -29,7 +29,7 @@ class TextConvNet:
         """Sum of the embeddings at each position, followed by blank positions for the widest filter."""
         rows = np.zeros((len(ids) + max(self.widths) - 1, self.p["embed"].shape[1]), np.float32)
         for g in range(self.groups):
-            rows[: len(ids)] += self.p["embed"][ids[:, g]]
+            rows[: len(ids)] += np.take(self.p["embed"], ids[:, g], axis=0)
         return rows
 
     def _maps(self, rows: np.ndarray, n: int, at: np.ndarray, w: int) -> np.ndarray:
@@ -89,27 +89,41 @@ class TextConvNet:
         """Adam over shuffled batches of whole texts."""
         rng = np.random.default_rng(seed)
         weights = np.ones(len(labels)) if weights is None else weights
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
-        step = 0
+        adam = Adam(self, rate)
         for _ in range(epochs):
             order = rng.permutation(len(labels))
             for i in range(0, len(order), batch):
                 chosen = order[i : i + batch]
-                size = at[chosen + 1] - at[chosen]
-                ends = np.concatenate([[0], np.cumsum(size)])
-                places = np.arange(ends[-1]) - np.repeat(ends[:-1] - at[chosen], size)
-                slopes = self._gradients(ids[places], ends, labels[chosen], weights[chosen])
-                step += 1
-                for name, slope in slopes.items():
-                    here = slice(None)
-                    if name == "embed":
-                        here, inverse = np.unique(slope[0], return_inverse=True)
-                        slope = np.stack([np.bincount(inverse, s, len(here)) for s in slope[1].T], axis=1)
-                    mean, square = moments[name]
-                    mean[here] = 0.9 * mean[here] + 0.1 * slope
-                    square[here] = 0.99 * square[here] + 0.01 * slope**2
-                    pace = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                    self.p[name][here] -= pace * mean[here] / (np.sqrt(square[here]) + 1e-7)
+                adam.step(*texts_of(ids, at, chosen), labels[chosen], weights[chosen])
+
+
+class Adam:
+    """Improves a network batch by batch, remembering the running means of its slopes."""
+
+    def __init__(self, net: TextConvNet, rate: float = 0.01):
+        self.net, self.rate, self.steps = net, rate, 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
+
+    def step(self, ids: np.ndarray, at: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
+        slopes = self.net._gradients(ids, at, labels, weights)
+        self.steps += 1
+        for name, slope in slopes.items():
+            here = slice(None)
+            if name == "embed":
+                here, inverse = np.unique(slope[0], return_inverse=True)
+                slope = np.stack([np.bincount(inverse, s, len(here)) for s in slope[1].T], axis=1)
+            mean, square = self.moments[name]
+            mean[here] = 0.9 * mean[here] + 0.1 * slope
+            square[here] = 0.99 * square[here] + 0.01 * slope**2
+            pace = self.rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+            self.net.p[name][here] -= pace * mean[here] / (np.sqrt(square[here]) + 1e-7)
+
+
+def texts_of(ids: np.ndarray, at: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the chosen texts and where each text begins."""
+    size = at[chosen + 1] - at[chosen]
+    ends = np.concatenate([[0], np.cumsum(size)])
+    return np.take(ids, np.arange(ends[-1]) - np.repeat(ends[:-1] - at[chosen], size), axis=0), ends
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

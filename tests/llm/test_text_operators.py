@@ -220,6 +220,35 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     assert hits / toxic > 0.8 and hits / flagged > 0.8
 
 
+def test_toxicity_is_learned_from_every_text(spark):
+    # Made-up words: only the last one, far behind 20,000 characters, tells the texts apart.
+    rng = random.Random(6)
+    texts = [f"{words(rng, 10)} {'calm and plain ' * 2000}{'grumbal' if i % 2 else 'flowers'}" for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    model = toxicity.train_toxicity_model(docs.where("doc_id < 60"), labels)
+    judged = toxicity.score_toxicity(docs.where("doc_id >= 60"), model).collect()
+    assert [r.toxicity >= toxicity.DECISION for r in sorted(judged)] == [False, True] * 10
+    # Of many short texts, none is left out.
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 16 = 0) as toxic")
+    assert toxicity.train_toxicity_model(docs, labels, epochs=1).prior == 250 / 4000
+
+
+def test_feature_counts_match_a_plain_count():
+    texts = ["one two one", "two three", "", "three", "one"]
+    fold, toxic, lang = [0, 0, 1, 2, 0], [1, 1, 0, 0, 1], ["en", "en", "en", None, "de"]
+    batch = pa.RecordBatch.from_pydict({"fold": fold, "toxic": toxic, "lang": lang, "text": texts})
+    expected = {}
+    for f, t, code, text in zip(fold, toxic, lang, texts):
+        ids = [i.tolist() for _, found, _ in toxicity.word_features(pa.array([text])) for i in found]
+        held = {i for word in ids for i in word} | ({toxicity.FEATURES} if ids else set())
+        for key in [(None, i, f"n{2 * f + t}") for i in held] + [(code, word[-1], "n0") for word in ids if code]:
+            expected[key] = expected.get(key, 0) + 1
+    found = [r for b in toxicity._count_features(iter([batch])) for r in b.to_pylist()]
+    assert {(r["lang"], r["feature"], c): n for r in found for c, n in r.items() if c[0] == "n" and n} == expected
+
+
 def test_budget_moves_to_siblings_first(spark):
     rows = [("a", "x", 10), ("a", "y", 100), ("b", "x", 1000), ("b", "y", 1000)]
     leaves = spark.createDataFrame(rows, "top string, leaf string, tokens long")
