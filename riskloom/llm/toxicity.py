@@ -44,6 +44,8 @@ ENOUGH_TEXTS = 40_000
 #: Changes of weights are summed as multiples of 1 / UNIT, margins counted as multiples of 1 / STEPS.
 UNIT = 1 << 24
 STEPS = 100
+#: Size of the table of hashed ids by which texts without a label are left out before a shuffle: 8 MB.
+ID_BITS = 1 << 26
 #: With so many toxic texts, a language's own threshold counts half, the common one the other half.
 FEW = 20
 
@@ -102,8 +104,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, epochs: int = 5) ->
     parts = max(1, min(MOST_PARTS, total // PART_TEXTS))
     # The parts are put together from the join's own partitions, so the texts are shuffled once.
     texts = (
-        docs.where("text is not null")
-        .select("doc_id", F.nullif("lang", F.lit("")).alias("lang"), "text")
+        leave_out_unlabelled(docs.select("doc_id", F.nullif("lang", F.lit("")).alias("lang"), "text"), marked)
+        .where("text is not null")
         .repartition(parts, "doc_id")
         .join(marked, "doc_id")
         .coalesce(parts)
@@ -135,6 +137,22 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, epochs: int = 5) ->
         texts.unpersist()
 
 
+def leave_out_unlabelled(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``marked``, and few others, found without moving ``docs``.
+
+    Every id in ``marked`` sets one bit, chosen by its hash, in a table of ``ID_BITS``. That table
+    has the same size for any number of ids. Rows whose id shares a bit with one of them stay too.
+    """
+    # Bits are numbered from 1, where the numbering of Spark's bitmaps has no gap.
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(ID_BITS)) + 1
+    bits = marked.where("doc_id is not null").select(F.bitmap_bucket_number(bit).alias("_bucket"), F.bitmap_bit_position(bit).alias("_bit"))
+    bits = bits.repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = docs.withColumns({"_bucket": F.bitmap_bucket_number(bit), "_bit": F.bitmap_bit_position(bit)})
+    found = placed.join(F.broadcast(bits), "_bucket").where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+    return found.select(docs.columns)
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Without language: texts that hold each feature, in column 2 * fold + label. With one: occurrences of each word, in column 0.
 

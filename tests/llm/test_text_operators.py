@@ -235,6 +235,13 @@ def test_toxicity_is_learned_from_every_text(spark):
     assert toxicity.train_toxicity_model(docs, labels, epochs=1).prior == 250 / 4000
 
 
+def test_texts_without_a_label_are_left_out_before_the_shuffle(spark):
+    docs = spark.range(-5000, 15000).selectExpr("if(id = 0, null, id) as doc_id", "'text' as text")
+    labels = spark.range(-4998, 15000, 40).selectExpr("int(id) as doc_id", "1 as toxic")
+    kept = [r.doc_id for r in toxicity.leave_out_unlabelled(docs, labels.union(labels)).collect()]
+    assert {r.doc_id for r in labels.collect()} <= set(kept) and len(kept) == len(set(kept)) < 520
+
+
 def test_feature_counts_match_a_plain_count():
     texts = ["one two one", "two three", "", "three", "one"]
     fold, toxic, lang = [0, 0, 1, 2, 0], [1, 1, 0, 0, 1], ["en", "en", "en", None, "de"]
