@@ -7,7 +7,9 @@ that pair's further occurrences in the same word, which would follow next anyway
 until no pair is left. Decoding joins ids with the vocabulary and joins the pieces
 up in order.
 
-Encoded words are remembered per task, so frequent words meet the database once.
+Words met lately are remembered, so frequent words meet the database once. New words go
+there in portions, so a worker's memory depends neither on the number of different words
+in the texts nor on the size of a batch.
 """
 
 from __future__ import annotations
@@ -28,8 +30,11 @@ from riskloom.sources.tables import read_table
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 STEPS = 40
-REMEMBERED = 500_000
-SLICE_CHARS = 1_000_000
+#: After so many words, those not met since the last such point are forgotten.
+REMEMBERED = 150_000
+#: Bytes of new words that are encoded in one query.
+PORTION_BYTES = 200_000
+SLICE_CHARS = 500_000
 
 CONTRACT_SQL = """
 WITH RECURSIVE tokens AS (
@@ -82,6 +87,7 @@ class BytePairCoder:
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.split = regex.compile(SPLIT)
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         merges = [
             (ranks[whole[:i]], ranks[whole[i:]], rank)
@@ -125,12 +131,20 @@ class BytePairCoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [self.split.findall(text) for text in texts]
-        new = {w for words in split for w in words} - self.words.keys()
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = {w for words in split for w in words}
-        if new:
-            self._learn(list(new))
+        if len(self.words) > REMEMBERED:
+            self.older, self.words = self.words, {}
+        missing = set().union(*split) - self.words.keys()
+        again = missing & self.older.keys()
+        self.words.update((w, self.older[w]) for w in again)
+        portion, weight = [], 0
+        for word in missing - again:
+            portion.append(word)
+            weight += len(word.encode())
+            if weight >= PORTION_BYTES:
+                self._learn(portion)
+                portion, weight = [], 0
+        if portion:
+            self._learn(portion)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, packed: list[bytes]) -> list[bytes]:

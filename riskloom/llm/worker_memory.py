@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+import pyarrow as pa
+
 T = TypeVar("T")
 _held: dict[Hashable, object] = {}
 
@@ -22,5 +24,6 @@ def held(key: Hashable, make: Callable[[], T]) -> T:
 
 
 def release() -> None:
-    """Let go of whatever this worker holds."""
+    """Let go of whatever this worker holds, and of what Arrow keeps for later use."""
     _held.clear()
+    pa.default_memory_pool().release_unused()

@@ -209,6 +209,20 @@ def test_ids_equal_the_libraries():
         assert found.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_byte_coder_forgets_words_not_met_again(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 100)
+    monkeypatch.setattr(byte_bpe, "PORTION_BYTES", 300)
+    rng = random.Random(8)
+    texts = [f"often {words(rng, 60)} often" for _ in range(20)]
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    coder, fresh = byte_bpe.BytePairCoder(ranks), byte_bpe.BytePairCoder(ranks)
+    learned, learn = [], coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda new: (learned.append(new), learn(new)))
+    assert [coder.encode([t])[0] for t in texts] == fresh.encode(texts)
+    assert len(coder.words) + len(coder.older) <= 4 * 100
+    assert max(sum(map(len, new)) for new in learned) < 310 and sum(new.count(" often") for new in learned) == 1
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     langs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang")
