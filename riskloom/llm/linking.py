@@ -143,6 +143,13 @@ def outlined(texts: DataFrame, bags: Bags, words: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(add, "id long, text string, size long, flags array<long>")
 
 
+def plausible(pairs: DataFrame, outline: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b) that their outlines (id, size, flags) do not rule out."""
+    x, y = outline.alias("x"), outline.alias("y")
+    both = pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+    return both.where(may_be_similar("x", "y", words, threshold)).select("a", "b")
+
+
 def verified(pairs: DataFrame, known: DataFrame, bags: Bags, threshold: float) -> DataFrame:
     """The ``pairs`` (a, b) whose texts in ``known`` (id, text) have a similarity of at least ``threshold``.
 
@@ -294,16 +301,19 @@ def link(
     the most buckets and so the likely origin of a group of edited copies. In
     ``rounds`` further rounds a random member is drawn from buckets that still hold
     several components, and those outside its component are compared with it. Last,
-    all pairs still apart are looked up (``_pairs_apart``) and compared.
+    all pairs still apart are looked up (``_pairs_apart``) and compared. Texts are only
+    shuffled for pairs that their short outlines do not rule out.
     """
     buckets = cut(rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     crowded = possible_members(rows, "band", buckets.select("band"), "_shared").where("_shared").drop("_shared")
     members = cut(crowded.join(buckets, "band"))
     known = cut(outlined(texts(members.select("id").distinct()), bags, words))
+    outline = known.select("id", "size", "flags")
     shared = members.groupBy("id").agg(F.sum("n").alias("shared"))
     hubs = members.join(shared, "id").groupBy("band").agg(F.max(F.struct("shared", "id"))["id"].alias("hub"))
     tried = cut(_pairs(members.join(hubs, "band").select("id", "hub")))
-    groups = cut(components(verified(tried, known, bags, threshold)))
+    likely = cut(plausible(tried, outline, words, threshold))
+    groups = cut(components(verified(likely, known, bags, threshold)))
     for turn in range(rounds + 1):
         placed = members.join(groups, "id", "left").select("band", "id", "n", F.coalesce("root", "id").alias("root"))
         drawn = F.max_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(turn))).alias("drawn")
@@ -312,9 +322,10 @@ def link(
         if turn < rounds:
             strangers = _pairs(apart.where("root <> drawn.root").select("id", "drawn.id"))
         else:
-            strangers = _pairs_apart(apart, known.select("id", "size", "flags"), words, threshold)
+            strangers = _pairs_apart(apart, outline, words, threshold)
         fresh = cut(strangers.join(tried, ["a", "b"], "left_anti"))
-        found = verified(fresh, known, bags, threshold)
+        likely = cut(plausible(fresh, outline, words, threshold)) if turn < rounds else fresh
+        found = verified(likely, known, bags, threshold)
         members, tried = apart.select("band", "id", "n"), tried.unionByName(fresh)
         groups = cut(components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(found)))
     return groups

@@ -59,6 +59,24 @@ def test_components_match_union_find(spark):
     assert {r.id: r.root for r in found} == {x: root(x) for e in edges if e[0] != e[1] for x in e}
 
 
+def test_outlines_rule_out_unlike_pairs_before_their_texts_move(spark, monkeypatch):
+    rng = random.Random(9)
+    base = words(rng, 80)
+    texts = [base, f"{base} tail", *(words(rng, 80) for _ in range(6)), "", "short"]
+    known = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    rows = known.selectExpr("id", "explode(array(1L, 2L)) as band")
+    compared, verified = [], linking.verified
+
+    def counted(pairs, *rest):
+        compared.extend(tuple(r) for r in pairs.collect())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(linking, "verified", counted)
+    found = linking.link(rows, lambda ids: known.join(ids, "id"), near_duplicates.word_run_bags, 0.8, 16)
+    assert {tuple(r) for r in found.collect()} == {(0, 0), (1, 0)}
+    assert compared == [(1, 0)]
+
+
 def test_no_link_of_a_crowded_bucket_is_missed(spark, monkeypatch):
     monkeypatch.setattr(linking, "SLICE_MEMBERS", 16)
     rng = random.Random(6)
