@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from riskloom.plans import features as fs
@@ -61,3 +63,37 @@ def test_range_scan_pages(spark, base_dir):
     everything = fs.feature_range_scan(spark, base_dir).collect()
     assert [tuple(r) for r in first + second] == [tuple(r) for r in everything[:10]]
     assert fs.feature_range_scan(spark, base_dir, offset=len(everything)).count() == 0
+
+
+def test_only_predictions_within_the_span_of_a_feature_are_looked_up(spark, monkeypatch):
+    stored = """
+        company_id string, feature_name string, feature_ts timestamp_ntz, feature_value double,
+        ttl_seconds int, written_at timestamp_ntz
+    """
+    day = lambda d: None if d is None else datetime(2024, 1, d)
+    log = [
+        ("a", "ends", 3, 1.0, 86400), ("a", "ends", 5, 2.0, 86400), ("a", "stays", 4, 3.0, None),
+        ("a", "untimed", None, 4.0, 86400), (None, "ends", 3, 5.0, None),
+    ]
+    compacted = spark.createDataFrame([(c, f, day(d), v, ttl, day(9)) for c, f, d, v, ttl in log], stored)
+    times = {"p2": 2, "p3": 3, "p6": 6, "p8": 8, "none": None}
+    spine = spark.createDataFrame(
+        [(p, "a", day(d)) for p, d in times.items()] + [("lost", None, day(8))],
+        "prediction_id string, company_id string, prediction_ts timestamp_ntz",
+    )
+    looked_up, lookup = [], fs.latest_at_or_before
+
+    def counted(left, *rest, **named):
+        looked_up.extend((r.prediction_id, r.feature_name) for r in left.collect())
+        return lookup(left, *rest, **named)
+
+    monkeypatch.setattr(fs, "latest_at_or_before", counted)
+    found = fs.vectors_as_of(spine, compacted, "prediction_id", "prediction_ts")
+    values = {(r.prediction_id, r.feature_name): r.value for r in found.collect()}
+    # A value without a time counts as earlier than all others and never expires.
+    assert values == {(p, "untimed"): 4.0 for p in ("p2", "p3", "p6", "p8")} | {
+        ("p3", "ends"): 1.0, ("p6", "ends"): 2.0, ("p6", "stays"): 3.0, ("p8", "stays"): 3.0,
+    }
+    assert {p for p, f in looked_up if f == "ends"} == {"p3", "p6", "none"}
+    assert {p for p, f in looked_up if f == "stays"} == {"p6", "p8", "none"}
+    assert {p for p, f in looked_up if f == "untimed"} == set(times)
