op6_language_id: look filter answers up per byte instead of computing them at every position

Symptom: Language detection spent most of its CPU time in Python, 366 seconds per GB.
Evidence: Nearly all of it was the network's forward pass (8.1 of 9.4 s in a single-process profile). It multiplied the same 256 byte embeddings with the filters at every position of the text, in arrays of several MB that do not fit a processor's cache.
Fix: Each filter answers all 256 byte values once per call and the positions look that up, 16,384 positions at a time. Sums run in the same order; the scores of 4,000 documents were equal to the last bit. Networks with several ids per position work as before.
Effect: at 0.6 GB of input CPU 418 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2335 -> 1022 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 83 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 243 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Positions whose filter answers are held at once, few enough to stay in a processor's cache.
+POSITIONS_AT_ONCE = 16_384
+
 
 class TextConvNet:
     """``features``: number of feature ids; ``groups``: ids per position; ``widths``: filter widths."""
@@ -43,11 +46,40 @@ class TextConvNet:
             answer += part
         return answer
 
+    def _looked_up_tops(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Maximum of every filter in each text, if a position has one id.
+
+        The filters answer every id once; the positions only look that up.
+        """
+        blank, none = len(self.p["embed"]), np.zeros((1, self.filters), np.float32)
+        answers = {
+            w: [np.concatenate([self.p["embed"] @ part, none]) for part in self.p[f"filter{w}"]] for w in self.widths
+        }
+        tops, first = np.empty((len(at) - 1, len(self.widths) * self.filters), np.float32), 0
+        while first < len(tops):
+            end = max(first + 1, int(np.searchsorted(at, at[first] + POSITIONS_AT_ONCE, "right")) - 1)
+            piece, begin = ids[at[first] : at[end]].astype(np.intp), at[first : end + 1] - at[first]
+            for i, w in enumerate(self.widths):
+                found = np.tile(self.p[f"bias{w}"], (len(piece), 1))
+                for k, answer in enumerate(answers[w]):
+                    seen = np.append(piece[k:], np.full(min(k, len(piece)), blank))
+                    # A filter that would leave the text sees blanks instead.
+                    for left in range(1, k + 1):
+                        seen[np.maximum(begin[1:] - left, begin[:-1])] = blank
+                    found += np.take(answer, seen, axis=0)
+                tops[first:end, i * self.filters : (i + 1) * self.filters] = np.maximum.reduceat(found, begin[:-1], axis=0)
+            first = end
+        return tops
+
     def scores(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Logits, texts x classes. ``at`` holds the first position of each text and the end; no text is empty."""
-        rows = self._embed(ids)
-        tops = [np.maximum.reduceat(self._maps(rows, len(ids), at, w), at[:-1], axis=0) for w in self.widths]
-        return np.maximum(np.concatenate(tops, axis=1), 0) @ self.p["out"] + self.p["out_bias"]
+        if self.groups == 1:
+            tops = self._looked_up_tops(ids[:, 0], at)
+        else:
+            rows = self._embed(ids)
+            maps = [self._maps(rows, len(ids), at, w) for w in self.widths]
+            tops = np.concatenate([np.maximum.reduceat(m, at[:-1], axis=0) for m in maps], axis=1)
+        return np.maximum(tops, 0) @ self.p["out"] + self.p["out_bias"]
 
     def _gradients(self, ids, at, labels, weights) -> dict:
         n, size = len(ids), np.diff(at)

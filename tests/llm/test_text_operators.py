@@ -27,6 +27,7 @@ from riskloom.llm import (
     toxicity,
     vector_search,
 )
+from riskloom.llm.textcnn import TextConvNet
 from riskloom.llm.tokenizer_files import tokenizer_file
 
 ODD_TEXTS = [None, "", " ", "\n\n", "x", "É ß 日本", "word " * 3000, "a" * 5001, "same line here\nsame line here"]
@@ -59,6 +60,19 @@ def test_components_match_union_find(spark):
     assert {r.id: r.root for r in found} == {x: root(x) for e in edges if e[0] != e[1] for x in e}
 
 
+def test_network_over_single_ids_looks_filter_answers_up(monkeypatch):
+    monkeypatch.setattr("riskloom.llm.textcnn.POSITIONS_AT_ONCE", 50)
+    rng = np.random.default_rng(3)
+    net = TextConvNet(256, 1, 3, widths=(2, 3, 4), filters=8, size=8)
+    at = np.cumsum([0, 1, 2, 3, 4, 120, 1, 49, 50, 7, 1])
+    ids = rng.integers(0, 256, (at[-1], 1)).astype(np.uint8)
+    rows = net._embed(ids)
+    tops = [np.maximum.reduceat(net._maps(rows, len(ids), at, w), at[:-1], axis=0) for w in net.widths]
+    expected = np.maximum(np.concatenate(tops, axis=1), 0) @ net.p["out"] + net.p["out_bias"]
+    monkeypatch.delattr(TextConvNet, "_maps")
+    np.testing.assert_allclose(net.scores(ids, at), expected, rtol=1e-5, atol=1e-7)
+
+
 def test_outlines_rule_out_unlike_pairs_before_their_texts_move(spark, monkeypatch):
     rng = random.Random(9)
     base = words(rng, 80)
